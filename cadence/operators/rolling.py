@@ -41,6 +41,8 @@ def rolling_stats(
     end_day: Column | str | None = None,
     start_day: Column | str | None = None,
     require_rows_in: int | None = None,
+    approximate: bool = False,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Trailing-window statistics for every date, optionally per key.
 
@@ -56,6 +58,12 @@ def rolling_stats(
         start_day: first date reported; defaults to the earliest day.
         require_rows_in: keep only dates whose window of this lookback holds
             a row; defaults to the longest lookback.
+        approximate: use ``percentile_approx`` sketches instead of exact
+            percentiles. Each window then needs memory bounded by the sketch
+            size, not by its number of distinct values; the rank error is at
+            most ``1 / accuracy`` of the window and the result is always one of
+            the window's values. Counts stay exact.
+        accuracy: sketch accuracy for the approximate mode.
 
     Returns:
         ``date, *keys`` then, for each lookback N, ``count_N`` (bigint) and
@@ -72,12 +80,14 @@ def rolling_stats(
         raise ValueError("require_rows_in must be one of the lookbacks")
     probs = F.array(*[F.lit(float(p)) for p in percentiles])
 
-    counted = (
-        rows.select(F.col(day).alias("_day"), *[F.col(k) for k in keys], F.col(value).alias("_v"))
-        .where(F.col("_day").isNotNull())
-        .groupBy("_day", *keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    projected = rows.select(F.col(day).alias("_day"), *[F.col(k) for k in keys], F.col(value).alias("_v")).where(
+        F.col("_day").isNotNull()
     )
+    if approximate:
+        # Sketches take no weights, so rows are expanded one by one.
+        counted = projected.withColumn("_n", F.lit(1).cast("bigint"))
+    else:
+        counted = projected.groupBy("_day", *keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
 
     bound_cols = []
     if end_day is None:
@@ -101,15 +111,20 @@ def rolling_stats(
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"),
     ).withColumn("_age", F.datediff("date", "_day"))
 
+    def pct(v: Column) -> Column:
+        if approximate:
+            return F.percentile_approx(v.cast("double"), probs, accuracy).cast("array<double>")
+        return F.percentile(v, probs, F.col("_n"))
+
     aggs = []
     for n in lookbacks:
         inside = F.col("_age") <= F.lit(n)
         if n == longest:
             aggs.append(F.sum("_n").alias(f"count_{n}"))
-            aggs.append(F.percentile(F.col("_v"), probs, F.col("_n")).alias(f"pct_{n}"))
+            aggs.append(pct(F.col("_v")).alias(f"pct_{n}"))
         else:
             aggs.append(F.sum(F.when(inside, F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}"))
-            aggs.append(F.percentile(F.when(inside, F.col("_v")), probs, F.col("_n")).alias(f"pct_{n}"))
+            aggs.append(pct(F.when(inside, F.col("_v"))).alias(f"pct_{n}"))
     out = expanded.groupBy("date", *keys).agg(*aggs)
     if required != longest:
         out = out.where(F.col(f"count_{required}") > 0)

@@ -2,29 +2,67 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+S, L, TS, I, B = StringType(), LongType(), TimestampType(), IntegerType(), BooleanType()
+
+
+def _struct(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+def _array_of(*fields: tuple[str, DataType]) -> ArrayType:
+    return ArrayType(_struct(*fields), True)
+
 
 # The stored pull-request table: one nested row per merged pull request.
-PULL_REQUEST_DDL = (
-    "id STRING, title STRING, author STRUCT<login: STRING, typename: STRING>, url STRING, "
-    "createdAt TIMESTAMP, mergedAt TIMESTAMP, additions BIGINT, deletions BIGINT, "
-    "firstCommittedAt TIMESTAMP, number BIGINT, repository STRUCT<nameWithOwner: STRING>, "
-    "baseRefName STRING, headRefName STRING, reviews STRUCT<totalCount: BIGINT>, "
-    "labelNames ARRAY<STRING>"
+PULL_REQUEST_SCHEMA = _struct(
+    ("id", S),
+    ("title", S),
+    ("author", _struct(("login", S), ("typename", S))),
+    ("url", S),
+    ("createdAt", TS),
+    ("mergedAt", TS),
+    ("additions", L),
+    ("deletions", L),
+    ("firstCommittedAt", TS),
+    ("number", L),
+    ("repository", _struct(("nameWithOwner", S))),
+    ("baseRefName", S),
+    ("headRefName", S),
+    ("reviews", _struct(("totalCount", L))),
+    ("labelNames", ArrayType(S, True)),
 )
-PULL_REQUEST_SCHEMA = StructType.fromDDL(PULL_REQUEST_DDL)
 PULL_REQUEST_COLUMNS = [f.name for f in PULL_REQUEST_SCHEMA.fields]
 
 # A pull-request node as the search API returns it.
-RAW_NODE_DDL = (
-    "id STRING, title STRING, author STRUCT<__typename: STRING, login: STRING>, url STRING, "
-    "number BIGINT, repository STRUCT<nameWithOwner: STRING>, createdAt TIMESTAMP, "
-    "mergedAt TIMESTAMP, additions BIGINT, deletions BIGINT, "
-    "commits STRUCT<nodes: ARRAY<STRUCT<commit: STRUCT<authoredDate: TIMESTAMP>>>>, "
-    "baseRefName STRING, headRefName STRING, reviews STRUCT<totalCount: BIGINT>, "
-    "labels STRUCT<nodes: ARRAY<STRUCT<name: STRING>>>"
+RAW_NODE_SCHEMA = _struct(
+    ("id", S),
+    ("title", S),
+    ("author", _struct(("__typename", S), ("login", S))),
+    ("url", S),
+    ("number", L),
+    ("repository", _struct(("nameWithOwner", S))),
+    ("createdAt", TS),
+    ("mergedAt", TS),
+    ("additions", L),
+    ("deletions", L),
+    ("commits", _struct(("nodes", _array_of(("commit", _struct(("authoredDate", TS))))))),
+    ("baseRefName", S),
+    ("headRefName", S),
+    ("reviews", _struct(("totalCount", L))),
+    ("labels", _struct(("nodes", _array_of(("name", S))))),
 )
-RAW_NODE_SCHEMA = StructType.fromDDL(RAW_NODE_DDL)
 
 # JSON kind each known field path of a raw node must have (or be null).
 # 'time' is a string holding an ISO-8601 instant.
@@ -57,26 +95,18 @@ RAW_NODE_KINDS = {
     "labels.nodes[].name": "string",
 }
 
-TEAM_DDL = "name STRING, repositories STRUCT<nodes: ARRAY<STRUCT<nameWithOwner: STRING>>>"
-TEAM_SCHEMA = StructType.fromDDL(TEAM_DDL)
-
-ALLOWLIST_DDL = "teamName STRING"
-BRIDGE_DDL = "teamName STRING, repositoryNameWithOwner STRING"
+TEAM_SCHEMA = _struct(("name", S), ("repositories", _struct(("nodes", _array_of(("nameWithOwner", S))))))
 
-PR_PAGES_DDL = (
-    "page_id BIGINT, run_id BIGINT, fetch_id BIGINT, slice_start TIMESTAMP, slice_end TIMESTAMP, "
-    "page_no INT, fetched_at TIMESTAMP, body STRING"
+PR_PAGES_SCHEMA = _struct(
+    ("page_id", L), ("run_id", L), ("fetch_id", L), ("slice_start", TS), ("slice_end", TS),
+    ("page_no", I), ("fetched_at", TS), ("body", S),
 )
-PR_PAGES_SCHEMA = StructType.fromDDL(PR_PAGES_DDL)
 
-TEAM_PAGES_DDL = "page_id BIGINT, fetch_id BIGINT, page_no INT, fetched_at TIMESTAMP, body STRING"
-TEAM_PAGES_SCHEMA = StructType.fromDDL(TEAM_PAGES_DDL)
+TEAM_PAGES_SCHEMA = _struct(("page_id", L), ("fetch_id", L), ("page_no", I), ("fetched_at", TS), ("body", S))
 
-IMPORT_RUNS_DDL = (
-    "run_id BIGINT, requested_at TIMESTAMP, start_date STRING, end_date STRING, "
-    "use_reindex_table STRING"
+IMPORT_RUNS_SCHEMA = _struct(
+    ("run_id", L), ("requested_at", TS), ("start_date", S), ("end_date", S), ("use_reindex_table", S),
 )
-IMPORT_RUNS_SCHEMA = StructType.fromDDL(IMPORT_RUNS_DDL)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -159,3 +159,22 @@ def duplicate_pull_request_report(spark: SparkSession, folder: str) -> DataFrame
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.column_null_profile(_prs(spark, folder))
+
+
+def rolling_stats(spark: SparkSession, folder: str, lookbacks=(7, 28, 90), percentiles=(0.1, 0.5, 0.9),
+                  end_day=None) -> DataFrame:
+    """Generic trailing-window statistics of human lead hours, one column per lookback and percentile."""
+    from pyspark.sql import functions as F
+
+    from cadence.functions.columns import is_human, lead_hours, utc_day
+    from cadence.operators.rolling import rolling_stats as rolling
+
+    rows = _prs(spark, folder).where(is_human()).select(utc_day("mergedAt").alias("day"), lead_hours().alias("hours"))
+    stats = rolling(rows, "day", "hours", lookbacks=lookbacks, percentiles=percentiles, end_day=end_day,
+                    require_rows_in=min(lookbacks))
+    cols = ["date"]
+    for n in sorted(lookbacks):
+        cols.append(F.col(f"count_{n}").alias(f"rows_{n}d"))
+        for i, p in enumerate(percentiles):
+            cols.append(F.col(f"pct_{n}")[i].alias(f"p{round(p * 100):02d}_{n}d"))
+    return stats.select(*cols).orderBy(F.desc("date"))

@@ -1,6 +1,6 @@
 """Declared schemas of the stored tables and of the raw API nodes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -110,17 +110,34 @@ IMPORT_RUNS_SCHEMA = _struct(
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns in order, cast to their declared types.
+    """Select the declared columns in order, fitted to their declared types.
 
-    Tables written by other tools may carry timestamps without a zone or
-    narrower integers; casting here keeps every plan on one schema. Columns
-    the frame lacks come out as typed NULLs.
+    Tables written by other tools may carry timestamps without a zone,
+    narrower integers or extra nested fields; fitting here keeps every plan
+    on one schema. Columns or nested fields the frame lacks come out as
+    typed NULLs; extra nested fields are dropped.
     """
-    present = set(df.columns)
+    present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(_fit(F.col(field.name), present[field.name], field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+def _fit(col: Column, have: DataType, want: DataType) -> Column:
+    if have == want:
+        return col
+    if isinstance(want, StructType) and isinstance(have, StructType):
+        inner = {f.name: f.dataType for f in have.fields}
+        parts = [
+            (_fit(col.getField(f.name), inner[f.name], f.dataType) if f.name in inner
+             else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in want.fields
+        ]
+        return F.when(col.isNotNull(), F.struct(*parts))
+    if isinstance(want, ArrayType) and isinstance(have, ArrayType) and isinstance(want.elementType, StructType):
+        return F.transform(col, lambda x: _fit(x, have.elementType, want.elementType))
+    return col.cast(want)

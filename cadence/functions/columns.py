@@ -61,10 +61,12 @@ def _div(num: Column, den: int) -> Column:
 def is_human(author: str | Column = "author") -> Column:
     """True when the author type is known and is not exactly 'Bot'.
 
-    A NULL author or type is not human: such rows fail the bot test.
+    A NULL author or type is not human: such rows fail the bot test. The
+    expression is never NULL and stays a plain conjunction, so both terms
+    are pushed into the Parquet scan as nested-field filters.
     """
     typename = _c(author).getField("typename")
-    return F.coalesce(typename.isNotNull() & (typename != F.lit(BOT_TYPENAME)), F.lit(False))
+    return typename.isNotNull() & (typename != F.lit(BOT_TYPENAME))
 
 
 def repo_owner(name: str | Column) -> Column:
@@ -88,7 +90,9 @@ def label_match(labels: str | Column = "labelNames") -> Column:
 
 
 def branch_match(base: str | Column = "baseRefName") -> Column:
-    return F.coalesce(_c(base).isin(*RELEASE_BRANCHES), F.lit(False))
+    # NULL only for a NULL branch, which filters and conditional counts treat
+    # as false; left bare so the scan can prune by branch.
+    return _c(base).isin(*RELEASE_BRANCHES)
 
 
 def is_release(
@@ -96,7 +100,11 @@ def is_release(
     labels: str | Column = "labelNames",
     base: str | Column = "baseRefName",
 ) -> Column:
-    """Exact release rule: release branch and (release title or release label). Bots count."""
+    """Exact release rule: release branch and (release title or release label). Bots count.
+
+    NULL for a NULL branch (not a release in filters and counts); the branch
+    term is pushed into the Parquet scan.
+    """
     return branch_match(base) & (title_match(title) | label_match(labels))
 
 
@@ -108,7 +116,7 @@ def release_match(
     """'title', 'label' or 'both' for a release, NULL otherwise."""
     t, lab = title_match(title), label_match(labels)
     return (
-        F.when(~branch_match(base), F.lit(None).cast("string"))
+        F.when(~F.coalesce(branch_match(base), F.lit(False)), F.lit(None).cast("string"))
         .when(t & lab, F.lit("both"))
         .when(t, F.lit("title"))
         .when(lab, F.lit("label"))

@@ -3,9 +3,11 @@
 * Bot-author classifier: logistic regression (Spark MLlib) over per-login
   behaviour, trained on logins whose type is known, to flag accounts
   registered as users that behave like automation.
-* Lead-time regression: gradient-boosted trees (Spark MLlib) predicting
-  log lead time from size, reviews, repository, branch and author type,
-  trained on earlier merges and scored on the latest ones.
+* Lead-time regression: a ridge-regularised linear model (Spark MLlib)
+  predicting log lead time from size, reviews, and one-hot repository,
+  branch and author type, trained on earlier merges and scored on the
+  latest ones. Sparse one-hot features keep it cheap with many
+  repositories; deep tree ensembles overfit the repository index here.
 * Lead-time forecast: per-team linear trends (``regr_slope`` and
   ``regr_intercept`` aggregates) over the recent daily 28-day series,
   extended a few weeks ahead.
@@ -102,9 +104,9 @@ def regression_rows(prs: DataFrame) -> DataFrame:
     hours = lead_seconds() / F.lit(3600.0)
     return prs.where(F.col("firstCommittedAt").isNotNull()).select(
         "id", "mergedAt",
-        F.coalesce(F.col("repository.nameWithOwner"), F.lit("")).alias("repo"),
-        F.coalesce(F.col("baseRefName"), F.lit("")).alias("base"),
-        F.coalesce(F.col("author.typename"), F.lit("")).alias("typename"),
+        F.coalesce(F.col("repository.nameWithOwner"), F.lit("(none)")).alias("repo"),
+        F.coalesce(F.col("baseRefName"), F.lit("(none)")).alias("base"),
+        F.coalesce(F.col("author.typename"), F.lit("(none)")).alias("typename"),
         F.log1p(F.greatest(F.col("additions") + F.col("deletions"), F.lit(0))).alias("log_size"),
         F.coalesce(F.col("reviews.totalCount"), F.lit(0)).cast("double").alias("reviews"),
         F.log1p(F.greatest(F.col("additions"), F.lit(0))).alias("log_additions"),
@@ -114,27 +116,28 @@ def regression_rows(prs: DataFrame) -> DataFrame:
     )
 
 
-def lead_time_regression(prs: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFrame:
+def lead_time_regression(prs: DataFrame, holdout: float = 0.2, reg: float = 0.1) -> DataFrame:
     """Predicted lead time of the latest merges from a model trained on the earlier ones.
 
     Rows merged before the (1 - holdout) quantile of merge time train a
-    gradient-boosted tree model of log(1 + hours); the later rows are
-    scored. Returns id, merge day, actual and predicted hours and the
-    absolute error.
+    linear model of log(1 + hours); the later rows are scored. Returns id,
+    merge day, actual and predicted hours and the absolute error.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
 
     rows = regression_rows(prs)
     cut = rows.agg(F.percentile_approx(F.unix_seconds("mergedAt"), 1.0 - holdout).alias("_cut"))
     split = rows.crossJoin(F.broadcast(cut)).withColumn("_train", F.unix_seconds("mergedAt") < F.col("_cut"))
     train, test = split.where("_train"), split.where(~F.col("_train"))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in REGRESSION_CATEGORIES]
-    pipeline = Pipeline(stages=indexers + [
-        VectorAssembler(inputCols=[f"{c}_idx" for c in REGRESSION_CATEGORIES] + REGRESSION_NUMERIC,
-                        outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=30, maxDepth=5, maxBins=512, seed=seed),
+    cats = REGRESSION_CATEGORIES
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
+                      handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + REGRESSION_NUMERIC, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
     ])
     model = pipeline.fit(train)
     predicted = F.expm1(F.col("prediction"))

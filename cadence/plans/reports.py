@@ -89,7 +89,7 @@ def lead_time_anomalies(prs: DataFrame) -> DataFrame:
 
 def release_near_misses(prs: DataFrame) -> DataFrame:
     """Rows that look like releases under loose matching but fail the exact rule."""
-    return prs.where(~is_release()).where(loose_release()).select(
+    return prs.where(~F.coalesce(is_release(), F.lit(False))).where(loose_release()).select(
         "id", "mergedAt", "title", "baseRefName", "labelNames"
     )
 

@@ -44,8 +44,13 @@ def quarantine(spark: SparkSession, pages: DataFrame, path: str) -> None:
                "body").write.mode("overwrite").parquet(path)
 
 
+def staged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of ``folder`` parsed once into a staging table (see ``stage_pages``)."""
+    return P.stage_pages(_pages(spark, folder), new_work_dir(spark, "parsed-pages"))
+
+
 def validate_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     quarantine(spark, pages, new_work_dir(spark, "quarantine"))
     return ingest.validate_pr_pages(pages)
 
@@ -126,7 +131,7 @@ def load_range(spark: SparkSession, pages: DataFrame, path: str, start, end, org
 
 def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                          end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     path = working_copy(spark, folder)
     return load_range(spark, pages, path, start, end, org)
 
@@ -134,7 +139,7 @@ def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_
 def reindex_and_promote(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
     """Backfill the range into a fresh staging table, then promote it into the live table."""
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     live = working_copy(spark, folder)
     staging = new_work_dir(spark, "pull_requests_reindex")
     load_range(spark, pages, staging, start, end, org)
@@ -194,7 +199,7 @@ def append_with_schema_evolution(spark: SparkSession, folder: str, org: str = DE
 
 def apply_import_runs(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
     """Replay the recorded import requests of ``folder`` into a working copy of its tables."""
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     live = working_copy(spark, folder)
     staging = new_work_dir(spark, "pull_requests_reindex")
     state = new_work_dir(spark, "import-runs-state")
@@ -210,7 +215,7 @@ def daily_refresh(spark: SparkSession, folder: str, day: dt.date | None = None)
     from cadence.operators.teams import teams_repositories_relation
     from cadence.plans import marts
 
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     day = day or (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1))
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)

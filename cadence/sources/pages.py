@@ -10,7 +10,7 @@ known field of every node is either null or of its declared JSON kind.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import repo_owner
@@ -50,23 +50,29 @@ def _get(v: Column, path: str) -> Column:
     return F.try_variant_get(v, f"$.{path}", "variant") if path else v
 
 
+_KIND_PATTERN = {
+    "string": r"^(VOID|STRING)$",
+    "integer": r"^(VOID|BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$",
+    "object": r"^(VOID$|OBJECT)",
+    "array": r"^(VOID$|ARRAY)",
+}
+
+
 def _kind_ok(v: Column, kind: str) -> Column:
-    """True when v is missing, JSON null, or of the declared kind."""
-    s = F.schema_of_variant(v)
-    absent = v.isNull() | (s == F.lit("VOID"))
-    if kind == "string":
-        good = s == F.lit("STRING")
-    elif kind == "integer":
-        good = _is_integer(v)
-    elif kind == "object":
-        good = s.startswith("OBJECT")
-    elif kind == "array":
-        good = s.startswith("ARRAY")
-    elif kind == "time":
-        good = (s == F.lit("STRING")) & F.try_variant_get(v, "$", "timestamp").isNotNull()
-    else:
+    """True when v is missing, JSON null, or of the declared kind.
+
+    The value's type is computed once per check (``schema_of_variant``) and
+    matched with one pattern, so checks inside array lambdas, where Spark
+    does not share common subexpressions, stay cheap.
+    """
+    s = F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
+    if kind == "time":
+        is_time = F.try_variant_get(v, "$", "timestamp").isNotNull()
+        verdict = F.element_at(F.create_map(F.lit("VOID"), F.lit(True), F.lit("STRING"), is_time), s)
+        return F.coalesce(verdict, F.lit(False))
+    if kind not in _KIND_PATTERN:
         raise ValueError(kind)
-    return absent | good
+    return s.rlike(_KIND_PATTERN[kind])
 
 
 def _as_array(v: Column) -> Column:
@@ -103,10 +109,10 @@ def _elements_ok(inner: dict[str, str]):
 
 
 def _wrapped(v: Column, path: str) -> Column:
-    """The value at path, at the top level or else under a 'data' wrapper."""
-    top, data = _get(v, path), _get(v, f"data.{path}")
-    return F.when(F.schema_of_variant(top).startswith("ARRAY"), top).when(
-        F.schema_of_variant(data).startswith("ARRAY"), data
+    """The array at path, at the top level or else under a 'data' wrapper (NULL if neither)."""
+    return F.coalesce(
+        F.try_variant_get(v, f"$.{path}", "array<variant>"),
+        F.try_variant_get(v, f"$.data.{path}", "array<variant>"),
     )
 
 
@@ -133,8 +139,9 @@ def parse_pages(pages: DataFrame, nodes_path: str, page_info_path: str, node_che
     ``node_count`` and ``has_next_page`` to every page row."""
     v = F.try_parse_json(F.col("body"))
     parsed = pages.withColumn("_v", v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    nodes = _as_array(_wrapped(F.col("_v"), nodes_path))
+    # Valid JSON whose first character is '{' is an object.
+    is_object = F.col("_v").isNotNull() & F.col("body").rlike(r"^\s*\{")
+    nodes = _wrapped(F.col("_v"), nodes_path)
     parsed = parsed.withColumn("_nodes", F.when(is_object, nodes))
     if node_check is None:
         fields_ok = F.lit(True)
@@ -154,34 +161,68 @@ def parse_pages(pages: DataFrame, nodes_path: str, page_info_path: str, node_che
     )
 
 
+STAGED_NODES = "_typed_nodes"
+
+
 def parse_pr_pages(pages: DataFrame) -> DataFrame:
+    """Parsed search pages; a frame written by ``stage_pages`` is already parsed."""
+    if STAGED_NODES in pages.columns:
+        return pages
     return parse_pages(pages, PR_NODES_PATH, PR_PAGE_INFO_PATH, node_fields_ok)
 
 
+def stage_pages(pages: DataFrame, path: str) -> DataFrame:
+    """Parse every landed search page once and write the result to ``path``.
+
+    The written table keeps the page columns, the status, node count and
+    hasNextPage, the body of unusable pages (for quarantine) and the nodes of
+    usable pages as typed structs. Jobs that both quarantine and load read
+    it instead of parsing the bodies twice; the write also cuts lineage.
+    """
+    parsed = parse_pr_pages(pages)
+    typed = F.transform(F.col("_nodes"), lambda n: F.variant_get(n, "$", RAW_NODE_SCHEMA.simpleString()))
+    meta = [c for c in pages.columns if c != "body"]
+    parsed.select(
+        *meta, "status", "node_count", "has_next_page",
+        F.when(F.col("status") != OK, F.col("body")).alias("body"),
+        F.when(F.col("status") == OK, typed).alias(STAGED_NODES),
+    ).write.mode("overwrite").parquet(path)
+    return pages.sparkSession.read.parquet(path)
+
+
 def classify_pr_pages(pages: DataFrame) -> DataFrame:
     """Per page: status, node count and hasNextPage (set for 'ok' pages), and whether a
-    later copy of the same fetch page is 'ok' (``recovered``)."""
+    later copy of the same fetch page is 'ok' (``recovered``).
+
+    ``recovered`` comes from a window over (fetch_id, page_no) of the small
+    status rows, so each body is parsed once.
+    """
     parsed = parse_pr_pages(pages).select(
         "page_id", "fetch_id", "page_no", "fetched_at", "status", "node_count", "has_next_page"
     )
-    later_ok = (
-        parsed.where(F.col("status") == OK)
-        .groupBy("fetch_id", "page_no")
-        .agg(F.max("fetched_at").alias("_last_ok"))
-    )
-    return (
-        parsed.join(later_ok, ["fetch_id", "page_no"], "left")
-        .select(
-            "page_id", "status", "node_count", "has_next_page",
-            F.coalesce(F.col("_last_ok") > F.col("fetched_at"), F.lit(False)).alias("recovered"),
-        )
+    same_page = Window.partitionBy("fetch_id", "page_no")
+    last_ok = F.max(F.when(F.col("status") == OK, F.col("fetched_at"))).over(same_page)
+    return parsed.select(
+        "page_id", "status", "node_count", "has_next_page",
+        F.coalesce(last_ok > F.col("fetched_at"), F.lit(False)).alias("recovered"),
     )
 
 
+def usable_nodes(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Explode the nodes of usable pages of a parsed page frame.
+
+    The status test sits inside the generator rather than in a filter: a
+    filter on ``status`` would be pushed below the projection and evaluate
+    the parse and the type checks a second time.
+    """
+    return parsed.select(*keep, F.explode(F.when(F.col("status") == OK, F.col("_nodes"))).alias("_node"))
+
+
 def pr_nodes(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "fetched_at")) -> DataFrame:
     """One row per node of every usable page, in the raw API shape, with page columns ``keep``."""
-    parsed = parse_pr_pages(pages).where(F.col("status") == OK)
-    exploded = parsed.select(*keep, F.explode("_nodes").alias("_node"))
+    if STAGED_NODES in pages.columns:
+        return pages.select(*keep, F.explode(STAGED_NODES).alias("_n")).select(*keep, "_n.*")
+    exploded = usable_nodes(parse_pr_pages(pages), keep)
     node = F.variant_get(F.col("_node"), "$", RAW_NODE_SCHEMA.simpleString())
     return exploded.select(*keep, node.alias("_n")).select(*keep, "_n.*")
 
@@ -252,8 +293,7 @@ def parse_team_pages(pages: DataFrame) -> DataFrame:
 
 def team_nodes(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "fetch_id", "page_no")) -> DataFrame:
     """One row per team node of every usable team page: name and uncapped repository list."""
-    parsed = parse_team_pages(pages).where(F.col("status") == OK)
-    exploded = parsed.select(*keep, F.explode("_nodes").alias("_node"))
+    exploded = usable_nodes(parse_team_pages(pages), keep)
     repos = F.try_variant_get(F.col("_node"), "$.repositories.nodes", "array<struct<nameWithOwner: string>>")
     return exploded.select(
         *keep,

@@ -15,9 +15,13 @@ Plan, chosen for scale:
    ``explode(sequence(day, least(day + N, end)))``. A trailing window is a
    range join of calendar and rows; the expansion replaces Spark's
    nested-loop plan for an inequality join with a fan-out of at most N + 1.
-3. One grouped aggregate per (date, keys) computes every lookback at once:
-   conditional sums for counts and ``percentile(value, p, multiplicity)``,
-   whose partial aggregation merges value->count maps before the shuffle.
+3. One pass per (date, keys) computes every lookback at once: conditional
+   sums for counts, and exact percentiles from a sort of the window's
+   values (running sums of multiplicities locate the two ranks around
+   p * (n - 1)). The sort spills, so a hot window need not fit in memory.
+   Spark's ``percentile(value, p, multiplicity)`` aggregate is available
+   as ``method="hash"``, and ``percentile_approx`` sketches as
+   ``approximate=True``.
 
 The end day is a scalar (a one-row aggregate cross-joined as a broadcast),
 so the whole result stays one lazy plan.
@@ -27,7 +31,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +47,7 @@ def rolling_stats(
     require_rows_in: int | None = None,
     approximate: bool = False,
     accuracy: int = 10_000,
+    method: str = "sort",
 ) -> DataFrame:
     """Trailing-window statistics for every date, optionally per key.
 
@@ -64,6 +69,12 @@ def rolling_stats(
             most ``1 / accuracy`` of the window and the result is always one of
             the window's values. Counts stay exact.
         accuracy: sketch accuracy for the approximate mode.
+        method: how exact percentiles are found. ``"sort"`` (default) sorts
+            each (date, keys) window by value and reads the two ranks that
+            bracket p * (n - 1) from running sums of multiplicities; the sort
+            spills to disk, so no window has to fit in memory. ``"hash"``
+            uses Spark's ``percentile`` aggregate, whose buffer is an
+            in-memory map of the window's distinct values.
 
     Returns:
         ``date, *keys`` then, for each lookback N, ``count_N`` (bigint) and
@@ -111,6 +122,9 @@ def rolling_stats(
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"),
     ).withColumn("_age", F.datediff("date", "_day"))
 
+    if not approximate and method == "sort":
+        return _sorted_percentiles(expanded, keys, lookbacks, longest, required, list(percentiles))
+
     def pct(v: Column) -> Column:
         if approximate:
             return F.percentile_approx(v.cast("double"), probs, accuracy).cast("array<double>")
@@ -131,6 +145,60 @@ def rolling_stats(
     return out
 
 
+def _sorted_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[int], longest: int,
+                        required: int, probs: list[float]) -> DataFrame:
+    """Exact interpolated percentiles from one sort per (date, keys) window.
+
+    Rows carry a multiplicity ``_n``. For lookback N, a row holds the
+    positions [before, before + m) of the window's sorted non-NULL values,
+    where m is its multiplicity inside N and ``before`` the running sum of
+    multiplicities of smaller values. The value at position k is the row
+    whose range holds k; a percentile interpolates between positions
+    floor(p * (n - 1)) and ceil(p * (n - 1)). The window and the grouping
+    share the (date, keys) partitioning, so there is one shuffle.
+    """
+    group = ["date", *keys]
+    cols = []
+    for n in lookbacks:
+        inside = F.col("_age") <= F.lit(n)
+        cols.append(F.when(inside, F.col("_n")).otherwise(F.lit(0)).alias(f"_c{n}"))
+        cols.append(F.when(inside & F.col("_v").isNotNull(), F.col("_n")).otherwise(F.lit(0)).alias(f"_m{n}"))
+    rows = expanded.select(*group, "_v", *cols)
+    whole = Window.partitionBy(*group)
+    running = whole.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = rows.select(
+        *group, "_v", *[F.col(f"_c{n}") for n in lookbacks], *[F.col(f"_m{n}") for n in lookbacks],
+        *[F.sum(f"_m{n}").over(running).alias(f"_end{n}") for n in lookbacks],
+        *[F.sum(f"_m{n}").over(whole).alias(f"_tot{n}") for n in lookbacks],
+    )
+    aggs = []
+    for n in lookbacks:
+        aggs.append(F.sum(f"_c{n}").alias(f"count_{n}"))
+        tot, end, m = F.col(f"_tot{n}"), F.col(f"_end{n}"), F.col(f"_m{n}")
+        start = end - m
+        for i, p in enumerate(probs):
+            h = F.lit(p) * (tot - F.lit(1)).cast("double")
+            for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+                holds = (m > 0) & (start <= k) & (k < end)
+                aggs.append(F.max(F.when(holds, F.col("_v"))).alias(f"_{side}{n}_{i}"))
+            aggs.append(F.max(h - F.floor(h)).alias(f"_f{n}_{i}"))
+    out = ranked.groupBy(*group).agg(*aggs)
+    result = [F.col(c) for c in group]
+    for n in lookbacks:
+        result.append(F.col(f"count_{n}"))
+        parts = []
+        for i in range(len(probs)):
+            lo, hi, frac = (F.col(f"_lo{n}_{i}").cast("double"), F.col(f"_hi{n}_{i}").cast("double"),
+                            F.col(f"_f{n}_{i}"))
+            parts.append(lo + frac * (hi - lo))
+        result.append(F.when(F.col(f"_lo{n}_0").isNull(), F.lit(None).cast("array<double>"))
+                      .otherwise(F.array(*parts)).alias(f"pct_{n}"))
+    out = out.select(*result)
+    if required != longest:
+        out = out.where(F.col(f"count_{required}") > 0)
+    return out
+
+
 def _as_date(value: Column | str) -> Column:
     if isinstance(value, Column):
         return value.cast("date")

@@ -114,6 +114,15 @@ def working_copy(spark: SparkSession, folder: str, name: str = "pull_requests")
     return path
 
 
+# The stored table after deleting the default range, and the NDJSON round
+# trip, stated in DuckDB SQL over the given tables.
+DELETE_MERGED_RANGE_SQL = f"""
+SELECT * FROM pull_requests
+WHERE mergedAt IS NULL OR mergedAt < TIMESTAMPTZ '{DEFAULT_START}' OR mergedAt > TIMESTAMPTZ '{DEFAULT_END}'
+"""
+EXPORT_PULL_REQUESTS_NDJSON_SQL = "SELECT * FROM pull_requests"
+
+
 def delete_merged_range(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END) -> DataFrame:
     prepare(spark)

@@ -69,7 +69,10 @@ def rolling_stats(
             most ``1 / accuracy`` of the window and the result is always one of
             the window's values. Counts stay exact.
         accuracy: sketch accuracy for the approximate mode.
-        method: how exact percentiles are found. ``"sort"`` (default) sorts
+        method: how exact percentiles are found. ``"distributed"`` range-
+            partitions each window's values so that a window holding a large
+            share of all rows is split across tasks (see
+            ``cadence.operators.quantiles``). ``"sort"`` (default) sorts
             each (date, keys) window by value and reads the two ranks that
             bracket p * (n - 1) from running sums of multiplicities; the sort
             spills to disk, so no window has to fit in memory. ``"hash"``
@@ -124,6 +127,8 @@ def rolling_stats(
 
     if not approximate and method == "sort":
         return _sorted_percentiles(expanded, keys, lookbacks, longest, required, list(percentiles))
+    if not approximate and method == "distributed":
+        return _distributed_percentiles(expanded, keys, lookbacks, longest, required, list(percentiles))
 
     def pct(v: Column) -> Column:
         if approximate:
@@ -199,6 +204,27 @@ def _sorted_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[in
     return out
 
 
+def _distributed_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[int], longest: int,
+                             required: int, probs: list[float]) -> DataFrame:
+    """Counts by one grouped aggregate; percentiles by ``weighted_percentiles``,
+    which splits a hot (date, keys) window across tasks."""
+    from cadence.operators.quantiles import weighted_percentiles
+
+    group = ["date", *keys]
+    inside = {n: F.col("_age") <= F.lit(n) for n in lookbacks}
+    counts = expanded.groupBy(*group).agg(
+        *[F.sum(F.when(inside[n], F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}") for n in lookbacks]
+    )
+    if required != longest:
+        counts = counts.where(F.col(f"count_{required}") > 0)
+    weights = {f"pct_{n}": F.when(inside[n], F.col("_n")).otherwise(F.lit(0)) for n in lookbacks}
+    pcts = weighted_percentiles(expanded, group, "_v", weights, probs)
+    cols = [*group]
+    for n in lookbacks:
+        cols += [f"count_{n}", f"pct_{n}"]
+    return counts.join(pcts, group, "left").select(*cols)
+
+
 def _as_date(value: Column | str) -> Column:
     if isinstance(value, Column):
         return value.cast("date")

@@ -26,6 +26,7 @@ from cadence.functions.columns import (
     week_start,
 )
 from cadence.functions.text import loose_release
+from cadence.operators.quantiles import gaps_between, grouped_percentiles, join_null_safe
 from cadence.operators.rolling import rolling_stats
 from cadence.operators.sizing import broadcast_if_small
 from cadence.operators.teams import attach_teams, flatten_team_repositories
@@ -39,10 +40,6 @@ def _repo() -> Column:
     return F.col("repository.nameWithOwner")
 
 
-def _median(c: Column) -> Column:
-    return F.percentile(c, F.lit(0.5))
-
-
 # ---------------------------------------------------------------- per row
 
 
@@ -125,11 +122,17 @@ def daily_merge_counts(prs: DataFrame) -> DataFrame:
 
 def coding_and_review_time(prs: DataFrame) -> DataFrame:
     """Monthly medians of coding time (first commit to opening) and review time (opening to merge)."""
-    return prs.where(is_human()).groupBy(month_start("mergedAt").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        (_median(lead_seconds("firstCommittedAt", "createdAt")) / HOUR).alias("coding_median_hours"),
-        (_median(lead_seconds("createdAt", "mergedAt")) / HOUR).alias("review_median_hours"),
+    base = prs.where(is_human()).select(
+        month_start("mergedAt").alias("month"),
+        lead_seconds("firstCommittedAt", "createdAt").alias("coding"),
+        lead_seconds("createdAt", "mergedAt").alias("review"),
     )
+    counts = base.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+    coding = grouped_percentiles(base, ["month"], "coding", [0.5], "_c")
+    review = grouped_percentiles(base, ["month"], "review", [0.5], "_r")
+    out = join_null_safe(join_null_safe(counts, coding, ["month"], "left"), review, ["month"], "left")
+    return out.select("month", "rows", (F.col("_c")[0] / HOUR).alias("coding_median_hours"),
+                      (F.col("_r")[0] / HOUR).alias("review_median_hours"))
 
 
 SIZE_CLASSES = ((10, "XS"), (100, "S"), (1000, "M"), (10000, "L"))
@@ -145,50 +148,56 @@ def size_class(size: Column) -> Column:
 
 def lead_time_by_pr_size(prs: DataFrame) -> DataFrame:
     """Median and upper-quartile lead time by change-size class."""
-    pcts = F.percentile(lead_seconds(), F.array(F.lit(0.5), F.lit(0.75)))
-    return (
-        prs.where(is_human())
-        .groupBy(size_class(F.col("additions") + F.col("deletions")).alias("size_class"))
-        .agg(F.count(F.lit(1)).alias("rows"), pcts.alias("_p"))
-        .select("size_class", "rows", (F.col("_p")[0] / HOUR).alias("median_lead_hours"),
-                (F.col("_p")[1] / HOUR).alias("p75_lead_hours"))
+    base = prs.where(is_human()).select(
+        size_class(F.col("additions") + F.col("deletions")).alias("size_class"), lead_seconds().alias("lead")
     )
+    counts = base.groupBy("size_class").agg(F.count(F.lit(1)).alias("rows"))
+    pcts = grouped_percentiles(base, ["size_class"], "lead", [0.5, 0.75], "_p")
+    return join_null_safe(counts, pcts, ["size_class"], "left").select(
+        "size_class", "rows", (F.col("_p")[0] / HOUR).alias("median_lead_hours"),
+        (F.col("_p")[1] / HOUR).alias("p75_lead_hours"))
 
 
 def review_count_vs_lead_time(prs: DataFrame) -> DataFrame:
     """Median lead time by number of reviews received."""
-    return prs.where(is_human()).groupBy(F.col("reviews.totalCount").alias("review_count")).agg(
-        F.count(F.lit(1)).alias("rows"), (_median(lead_seconds()) / HOUR).alias("median_lead_hours")
-    )
+    base = prs.where(is_human()).select(F.col("reviews.totalCount").alias("review_count"), lead_seconds().alias("lead"))
+    counts = base.groupBy("review_count").agg(F.count(F.lit(1)).alias("rows"))
+    pcts = grouped_percentiles(base, ["review_count"], "lead", [0.5], "_p")
+    return join_null_safe(counts, pcts, ["review_count"], "left").select(
+        "review_count", "rows", (F.col("_p")[0] / HOUR).alias("median_lead_hours"))
 
 
 def lead_time_by_author(prs: DataFrame) -> DataFrame:
     """Per human author: rows, distinct repositories, median and p90 whole-hour lead time."""
-    pcts = F.percentile(lead_hours(), F.array(F.lit(0.5), F.lit(0.9)))
-    return (
-        prs.where(is_human())
-        .groupBy(F.col("author.login").alias("login"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(_repo()).alias("repositories"), pcts.alias("_p"))
-        .select("login", "rows", "repositories", F.col("_p")[0].alias("median_lead_hours"),
-                F.col("_p")[1].alias("p90_lead_hours"))
+    base = prs.where(is_human()).select(
+        F.col("author.login").alias("login"), _repo().alias("repo"), lead_hours().alias("hours")
     )
+    counts = base.groupBy("login").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("repo").alias("repositories"))
+    pcts = grouped_percentiles(base, ["login"], "hours", [0.5, 0.9], "_p")
+    return join_null_safe(counts, pcts, ["login"], "left").select(
+        "login", "rows", "repositories", F.col("_p")[0].alias("median_lead_hours"),
+        F.col("_p")[1].alias("p90_lead_hours"))
 
 
 def time_between_releases(prs: DataFrame) -> DataFrame:
-    """Per repository: releases, median and longest gap between consecutive release instants."""
+    """Per repository: releases, median and longest gap between consecutive release instants.
+
+    Gaps come from a lag over range partitions (``gaps_between``), so a
+    repository with most of the releases is still spread over many tasks.
+    """
     instants = prs.where(is_release()).select(_repo().alias("repositoryNameWithOwner"), "mergedAt").distinct()
-    w = Window.partitionBy("repositoryNameWithOwner").orderBy("mergedAt")
-    gaps = instants.withColumn("_gap", lead_seconds(F.lag("mergedAt").over(w), F.col("mergedAt")))
-    return (
-        gaps.groupBy("repositoryNameWithOwner")
-        .agg(
-            F.count(F.lit(1)).alias("releases"),
-            (_median(F.col("_gap")) / HOUR).alias("median_gap_hours"),
-            (F.max("_gap") / HOUR).alias("max_gap_hours"),
-            F.max("mergedAt").alias("last_release"),
-        )
-        .where(F.col("releases") >= 2)
+    gaps = gaps_between(instants, ["repositoryNameWithOwner"], "mergedAt").withColumn(
+        "_gap", lead_seconds(F.col("_prev"), F.col("mergedAt"))
     )
+    stats = gaps.groupBy("repositoryNameWithOwner").agg(
+        F.count(F.lit(1)).alias("releases"),
+        (F.max("_gap") / HOUR).alias("max_gap_hours"),
+        F.max("mergedAt").alias("last_release"),
+    ).where(F.col("releases") >= 2)
+    median = grouped_percentiles(gaps, ["repositoryNameWithOwner"], "_gap", [0.5], "_p")
+    return join_null_safe(stats, median, ["repositoryNameWithOwner"], "left").select(
+        "repositoryNameWithOwner", "releases", (F.col("_p")[0] / HOUR).alias("median_gap_hours"),
+        "max_gap_hours", "last_release")
 
 
 def first_time_contributors(prs: DataFrame) -> DataFrame:
@@ -253,13 +262,18 @@ def label_usage_monthly(prs: DataFrame) -> DataFrame:
 
 def org_delivery_summary_monthly(prs: DataFrame) -> DataFrame:
     """Monthly human merges, their median lead time, releases and release days."""
-    rel = is_release()
-    return prs.groupBy(month_start("mergedAt").alias("month")).agg(
-        F.count_if(is_human()).alias("merged_prs"),
-        (_median(F.when(is_human(), lead_seconds())) / HOUR).alias("median_lead_hours"),
-        F.count_if(rel).alias("releases"),
-        F.count_distinct(F.when(rel, utc_day("mergedAt"))).alias("release_days"),
+    base = prs.select(
+        month_start("mergedAt").alias("month"), is_human().alias("_h"), is_release().alias("_r"),
+        utc_day("mergedAt").alias("_day"), lead_seconds().alias("_lead"),
+    )
+    counts = base.groupBy("month").agg(
+        F.count_if("_h").alias("merged_prs"),
+        F.count_if("_r").alias("releases"),
+        F.count_distinct(F.when(F.col("_r"), F.col("_day"))).alias("release_days"),
     )
+    median = grouped_percentiles(base.where("_h"), ["month"], "_lead", [0.5], "_p")
+    return join_null_safe(counts, median, ["month"], "left").select(
+        "month", "merged_prs", (F.col("_p")[0] / HOUR).alias("median_lead_hours"), "releases", "release_days")
 
 
 def release_frequency_weekly(prs: DataFrame) -> DataFrame:
@@ -443,12 +457,14 @@ def monthly_team_summary(prs: DataFrame, bridge: DataFrame) -> DataFrame:
         "teamName", month_start("mergedAt").alias("month"), is_human().alias("_h"), is_release().alias("_r"),
         lead_hours().alias("_hours"), F.col("author.login").alias("_login"),
     )
-    return paired.groupBy("teamName", "month").agg(
+    counts = paired.groupBy("teamName", "month").agg(
         F.count_if("_h").alias("merged_prs"),
         F.count_if("_r").alias("releases"),
-        _median(F.when(F.col("_h"), F.col("_hours"))).alias("median_lead_hours"),
         F.count_distinct(F.when(F.col("_h"), F.col("_login"))).alias("authors"),
     )
+    median = grouped_percentiles(paired.where("_h"), ["teamName", "month"], "_hours", [0.5], "_p")
+    return join_null_safe(counts, median, ["teamName", "month"], "left").select(
+        "teamName", "month", "merged_prs", "releases", F.col("_p")[0].alias("median_lead_hours"), "authors")
 
 
 def repository_ownership_coverage(prs: DataFrame, bridge: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def test_methods_match_brute_force(spark, data):
     df = spark.createDataFrame(rows, "day date, k string, v long")
     lookbacks, probs = [3, 10], [0.25, 0.5, 0.9]
     want = brute(rows, lookbacks, probs, 3)
-    for method in ("sort", "hash"):
+    for method in ("sort", "hash", "distributed"):
         got = {}
         for r in rolling_stats(df, "day", "v", keys=["k"], lookbacks=lookbacks, percentiles=probs,
                                require_rows_in=3, method=method).collect():
@@ -64,3 +64,27 @@ def test_methods_match_brute_force(spark, data):
                     assert gp is None
                 else:
                     assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(gp, wp))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", None]), st.integers(0, 500)), min_size=1,
+                max_size=300))
+def test_split_groups_match_plain_computation(spark, data):
+
+
+    from cadence.operators.quantiles import gaps_between, grouped_percentiles
+
+    df = spark.createDataFrame(data, "g string, t long")
+    got = {r["g"]: r["p"] for r in grouped_percentiles(df, ["g"], "t", [0.0, 0.37, 0.5, 1.0], "p").collect()}
+    want = {}
+    for g in {g for g, _ in data}:
+        vals = [t for gg, t in data if gg == g]
+        want[g] = [interpolate(vals, p) for p in (0.0, 0.37, 0.5, 1.0)]
+    assert set(got) == set(want)
+    for g in want:
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got[g], want[g]))
+    prev = {(r["g"], r["t"]): r["_prev"] for r in gaps_between(df.distinct(), ["g"], "t").collect()}
+    for g in want:
+        ordered = sorted({t for gg, t in data if gg == g})
+        for i, t in enumerate(ordered):
+            assert prev[(g, t)] == (ordered[i - 1] if i else None)

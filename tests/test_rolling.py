@@ -70,8 +70,6 @@ def test_methods_match_brute_force(spark, data):
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", None]), st.integers(0, 500)), min_size=1,
                 max_size=300))
 def test_split_groups_match_plain_computation(spark, data):
-
-
     from cadence.operators.quantiles import gaps_between, grouped_percentiles
 
     df = spark.createDataFrame(data, "g string, t long")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.operators.sizing import broadcast_if_small
+from cadence.session import checkpoint_root
 
 
 def weighted_percentiles(
@@ -59,9 +60,10 @@ def weighted_percentiles(
                        *[F.col(c).alias(c) if isinstance(c, str) else c.cast("bigint").alias(f"_w_{n}")
                          for n, c in weights.items()])
     base = base.where(F.col("_v").isNotNull())
-    ranged = base.repartitionByRange(n_parts, *[F.col(g) for g in group], F.col("_v")).withColumn(
-        "_pid", F.spark_partition_id()
-    )
+    # Equal values collapse to one weighted row first (partial aggregation),
+    # so a group repeating few values stays small whatever its row count.
+    counted = base.groupBy(*group, "_v").agg(*[F.sum(f"_w_{n}").alias(f"_w_{n}") for n in names])
+    ranged = _ranged(counted, group + ["_v"], n_parts)
     per_part = ranged.groupBy("_pid", *group).agg(*[F.sum(f"_w_{n}").alias(f"_pw_{n}") for n in names])
     order = Window.partitionBy(*group).orderBy("_pid")
     whole = Window.partitionBy(*group)
@@ -93,7 +95,7 @@ def weighted_percentiles(
     for c in conds[1:]:
         hit = hit | c
     picked = positioned.where(hit).groupBy(*group).agg(*aggs)
-    present = base.select(*group).distinct()
+    present = counted.select(*group).distinct()
     out = join_null_safe(present, picked, group, "left")
     result = [F.col(g) for g in group]
     for n in names:
@@ -105,6 +107,19 @@ def weighted_percentiles(
     return out.select(*result)
 
 
+def _ranged(rows: DataFrame, keys: list[str], n_parts: int) -> DataFrame:
+    """Range-partition rows by keys and tag each with its partition, checkpointed.
+
+    Range boundaries come from a sample and can differ between executions,
+    so the tagged rows are checkpointed to the shared checkpoint folder: every
+    later use, and every recomputation after a lost executor, sees the same
+    partition of each row.
+    """
+    checkpoint_root(rows.sparkSession)
+    tagged = rows.repartitionByRange(n_parts, *[F.col(k) for k in keys]).withColumn("_pid", F.spark_partition_id())
+    return tagged.checkpoint(eager=True)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on columns where NULL matches NULL (grouping keys may be NULL)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
@@ -123,24 +138,33 @@ def grouped_percentiles(rows: DataFrame, group: Sequence[str], value: str | Colu
     return weighted_percentiles(base, group, "_value", {name: F.lit(1)}, percentiles)
 
 
-def gaps_between(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """Each row with the previous ``order`` value of its group (``_prev``), NULL for the first.
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Each row with the ``carry`` columns of the previous row of its group (``_prev_{c}``).
 
-    The rows are range-partitioned by (group, order), so a large group spans
-    many tasks. Inside a partition the previous value comes from a window;
-    for a partition's first row it is the largest value of the group in the
-    preceding partitions, taken from a small per-partition table.
+    Rows are ordered by ``order`` within a group; the first row of a group
+    gets NULLs. The rows are range-partitioned by (group, order), so a large
+    group spans many tasks. Inside a partition the previous row comes from a
+    window; a partition's first row takes the last row of the group in the
+    preceding partitions, from a small per-partition table.
     """
-    group = list(group)
+    group, order, carry = list(group), list(order), list(carry)
     n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_parts, *[F.col(g) for g in group], F.col(order)).withColumn(
-        "_pid", F.spark_partition_id()
+    ranged = _ranged(rows, group + order, n_parts)
+    payload = F.struct(*[F.col(c).alias(c) for c in carry])
+    per_part = ranged.groupBy("_pid", *group).agg(
+        F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last")
     )
-    per_part = ranged.groupBy("_pid", *group).agg(F.max(order).alias("_part_max"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_part.select("_pid", *group, F.max("_part_max").over(before).alias("_carry"))
+    before = Window.partitionBy(*group).orderBy("_pid")
+    carried = per_part.select("_pid", *group, F.lag("_last").over(before).alias("_carry"))
     located = join_null_safe(ranged, broadcast_if_small(carried), ["_pid", *group])
-    local = Window.partitionBy("_pid", *group).orderBy(order)
-    return located.withColumn("_prev", F.coalesce(F.lag(order).over(local), F.col("_carry"))).drop(
-        "_pid", "_carry"
-    )
+    local = Window.partitionBy("_pid", *group).orderBy(*order)
+    first = F.row_number().over(local) == 1
+    out = located
+    for c in carry:
+        out = out.withColumn(f"_prev_{c}", F.when(first, F.col(f"_carry.{c}")).otherwise(F.lag(c).over(local)))
+    return out.drop("_pid", "_carry")
+
+
+def gaps_between(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Each row with the previous ``order`` value of its group (``_prev``), NULL for the first."""
+    return with_previous(rows, group, [order], [order]).withColumnRenamed(f"_prev_{order}", "_prev")

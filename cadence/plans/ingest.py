@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.operators.quantiles import with_previous
 from cadence.schemas import PULL_REQUEST_COLUMNS, RAW_NODE_KINDS
 from cadence.sources import pages as P
 
@@ -210,16 +211,21 @@ def reconcile_stored_with_pages(prs: DataFrame, pages: DataFrame, org: str = DEF
 
 
 def pull_request_change_history(pages: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
-    """Versions of each pull request across successive fetches, with the period each was current."""
+    """Versions of each pull request across successive fetches, with the period each was current.
+
+    A copy starts a version when its 15 values differ from the previous copy
+    in fetch order. The previous copy is found over range partitions
+    (``with_previous``), so an id fetched very many times is spread over many
+    tasks; the versions that remain are few per id and are numbered with an
+    ordinary window.
+    """
     occ = P.in_scope(
         P.normalize(P.pr_nodes(pages, ("page_id", "fetched_at")), ("page_id", "fetched_at")), org
     )
     state = F.struct(*[F.col(c) for c in PULL_REQUEST_COLUMNS])
-    w = Window.partitionBy("id").orderBy("fetched_at", "page_id")
-    marked = occ.select("id", "page_id", "fetched_at", "reviews", "labelNames", state.alias("_s")).withColumn(
-        "_new", F.coalesce(~F.lag("_s").over(w).eqNullSafe(F.col("_s")), F.lit(True))
-    )
-    starts = marked.where("_new")
+    copies = occ.select("id", "page_id", "fetched_at", "reviews", "labelNames", state.alias("_s"))
+    marked = with_previous(copies, ["id"], ["fetched_at", "page_id"], ["_s"])
+    starts = marked.where(~F.col("_prev__s").eqNullSafe(F.col("_s")))
     wv = Window.partitionBy("id").orderBy("fetched_at", "page_id")
     return starts.select(
         "id",

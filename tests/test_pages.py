@@ -94,3 +94,30 @@ def test_schema_drift_flags_string_counts(spark, folder):
             assert r["conflict"] is True
     extra = [k for k, r in report.items() if not r["declared"]]
     assert ("isDraft", "boolean") in extra or ("repository.isPrivate", "boolean") in extra
+
+
+def test_change_history(spark, folder, page_rows):
+    items = []
+    for pid, fetched, _, n in R.usable_nodes(page_rows):
+        row = R.normalize(n)
+        if R.in_scope(row, "orbitfox"):
+            items.append((row["id"], fetched, pid, tuple(str(row[c]) for c in sorted(row))))
+    items.sort()
+    want = []
+    by_id = {}
+    for pid_, fetched, page, st in items:
+        by_id.setdefault(pid_, []).append((fetched, page, st))
+    for pid_, occ in by_id.items():
+        versions = []
+        prev = None
+        for fetched, page, st in occ:
+            if st != prev:
+                versions.append((fetched, page))
+            prev = st
+        for i, (fetched, page) in enumerate(versions):
+            nxt = versions[i + 1][0] if i + 1 < len(versions) else None
+            want.append((pid_, i + 1, fetched, nxt, page))
+    got = [(r["id"], r["version"], r["valid_from"], r["valid_to"], r["page_id"])
+           for r in ingest.pull_request_change_history(tables.pr_pages(spark, folder)).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert any(v[1] > 1 for v in want)

@@ -10,7 +10,7 @@ known field of every node is either null or of its declared JSON kind.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import repo_owner
@@ -194,17 +194,21 @@ def classify_pr_pages(pages: DataFrame) -> DataFrame:
     """Per page: status, node count and hasNextPage (set for 'ok' pages), and whether a
     later copy of the same fetch page is 'ok' (``recovered``).
 
-    ``recovered`` comes from a window over (fetch_id, page_no) of the small
-    status rows, so each body is parsed once.
+    The latest usable copy per (fetch_id, page_no) is a partial aggregate
+    joined back, so many copies of one page never meet in one task. Give a
+    frame written by ``stage_pages`` to parse the bodies once.
     """
     parsed = parse_pr_pages(pages).select(
         "page_id", "fetch_id", "page_no", "fetched_at", "status", "node_count", "has_next_page"
     )
-    same_page = Window.partitionBy("fetch_id", "page_no")
-    last_ok = F.max(F.when(F.col("status") == OK, F.col("fetched_at"))).over(same_page)
-    return parsed.select(
+    last_ok = parsed.groupBy("fetch_id", "page_no").agg(
+        F.max(F.when(F.col("status") == OK, F.col("fetched_at"))).alias("_last_ok")
+    )
+    from cadence.operators.quantiles import join_null_safe
+
+    return join_null_safe(parsed, last_ok, ["fetch_id", "page_no"], "left").select(
         "page_id", "status", "node_count", "has_next_page",
-        F.coalesce(last_ok > F.col("fetched_at"), F.lit(False)).alias("recovered"),
+        F.coalesce(F.col("_last_ok") > F.col("fetched_at"), F.lit(False)).alias("recovered"),
     )
 
 

@@ -31,8 +31,6 @@ def case(spark):
         (5, 6, 15, 1, t(2024, 4, 5), body([node("f", t(2024, 3, 5))])),
         (6, 7, 16, 1, t(2024, 4, 6), body([node("g", t(2024, 3, 2, 9))])),
     ])
-    import datetime as dt
-
     requests = spark.createDataFrame([
         (1, t(2024, 4, 1), "2024-03-01", "2024-03-31T23:59:59Z", "0"),
         (2, t(2024, 4, 2), "2024-03-03T09:00:00+09:00", "2024-03-04", None),
@@ -42,7 +40,6 @@ def case(spark):
         (6, t(2024, 3, 6, 15), "", None, " 1"),
         (7, t(2024, 3, 3, 1), None, None, "1"),
     ], IMPORT_RUNS_SCHEMA)
-    assert dt
     return stored, pages, requests
 
 

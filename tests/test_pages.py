@@ -121,3 +121,73 @@ def test_change_history(spark, folder, page_rows):
            for r in ingest.pull_request_change_history(tables.pr_pages(spark, folder)).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert any(v[1] > 1 for v in want)
+
+
+def _stored_bag(rows):
+    return sorted((r["id"], r["mergedAt"], r["reviews"][0] if r["reviews"] else None,
+                   tuple(r["labelNames"] or ()), r["title"]) for r in rows)
+
+
+def test_import_and_upsert_match_reference(spark, folder, page_rows):
+    from cadence.jobs import ingest as jobs
+    from cadence.sources import store
+
+    stored = tables.pull_requests(spark, folder).collect()
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 12, 31, 23, 59, 59)
+    items, every = [], []
+    for pid, fetched, _, n in R.usable_nodes(page_rows):
+        row = R.normalize(n)
+        if R.in_scope(row, "orbitfox"):
+            every.append(((fetched, pid), row["id"], row))
+            if R.in_scope(row, "orbitfox", lo, hi):
+                items.append(((fetched, pid), row["id"], row))
+    batch = R.latest_by_id(items)
+    kept = [r for r in stored if r["mergedAt"] is None or r["mergedAt"] < lo or r["mergedAt"] > hi]
+    want = _stored_bag([r.asDict() for r in kept] + list(batch.values()))
+    got = _stored_bag(jobs.import_pull_requests(spark, folder).collect())
+    assert got == want
+
+    fetched = R.latest_by_id(every)
+    want_up = _stored_bag([r.asDict() for r in stored if r["id"] not in fetched] + list(fetched.values()))
+    path = jobs.working_copy(spark, folder)
+    from cadence.sources import pages as Pg
+
+    got_up = _stored_bag(store.upsert_by_id(spark, path, Pg.fetched_pull_requests(tables.pr_pages(spark, folder))).collect())
+    assert got_up == want_up
+
+
+def test_reconcile_matches_reference(spark, folder, page_rows):
+    stored = [r.asDict(recursive=True) for r in tables.pull_requests(spark, folder).collect()]
+    every = []
+    for pid, fetched, _, n in R.usable_nodes(page_rows):
+        row = R.normalize(n)
+        if R.in_scope(row, "orbitfox"):
+            every.append(((fetched, pid), row["id"], row))
+    fetched = R.latest_by_id(every)
+
+    def canon(r):
+        a = r["author"]
+        author = None if a is None else (tuple(a.values()) if isinstance(a, dict) else a)
+        repo = r["repository"]
+        repo = None if repo is None else (tuple(repo.values()) if isinstance(repo, dict) else repo)
+        rev = r["reviews"]
+        rev = None if rev is None else (tuple(rev.values()) if isinstance(rev, dict) else rev)
+        out = dict(r)
+        out.update(author=author, repository=repo, reviews=rev,
+                   labelNames=None if r["labelNames"] is None else tuple(r["labelNames"]))
+        return out
+
+    by_id = {}
+    for r in stored:
+        by_id.setdefault(r["id"], []).append(canon(r))
+    want = {}
+    for pid, row in fetched.items():
+        f = canon(row)
+        copies = by_id.get(pid, [])
+        changed = sorted({c for s in copies for c in f if c != "id" and s[c] != f[c]})
+        status = "missing" if not copies else ("same" if not changed else "changed")
+        want[pid] = (len(copies), status, changed)
+    got = {r["id"]: (r["stored_copies"], r["status"], list(r["changed_columns"])) for r in
+           ingest.reconcile_stored_with_pages(tables.pull_requests(spark, folder), tables.pr_pages(spark, folder)).collect()}
+    assert got == want
+    assert {v[1] for v in want.values()} >= {"same"}

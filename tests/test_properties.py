@@ -91,6 +91,27 @@ def test_approx_team_quartiles_within_rank_bounds(spark, sf001):
     assert set(approx) == set(exact)
     for key, r in approx.items():
         assert r["pr_count"] == exact[key]["pr_count"] and r["pr_count_7d"] == exact[key]["pr_count_7d"]
+    prs = tables.pull_requests(spark, sf001)
+    from cadence.operators.teams import attach_teams
+
+    paired = attach_teams(prs.where(is_human()), mart_jobs.bridge(spark, sf001)).select(
+        "teamName", utc_day("mergedAt").alias("day"), lead_hours().alias("h")).collect()
+    by_team_day = {}
+    for p in paired:
+        by_team_day.setdefault((p["teamName"], p["day"]), []).append(p["h"])
+    import datetime as dt
+
+    for (day, team), r in list(approx.items())[::53]:
+        for lookback, suffix in ((28, ""), (7, "_7d")):
+            window = [h for i in range(lookback + 1) for h in by_team_day.get((team, day - dt.timedelta(days=i)), [])
+                      if h is not None]
+            for p, name in ((0.25, "25pctile"), (0.5, "median"), (0.75, "75pctile")):
+                got = r[f"time_to_merge_hours{suffix}_{name}"]
+                if not window:
+                    assert got is None
+                    continue
+                lo, hi = _rank_bounds(window, p)
+                assert lo - 1e-9 <= got <= hi + 1e-9
 
 
 def test_approx_distinct_authors_exact_when_small(spark, sf001):

@@ -178,3 +178,11 @@ def rolling_stats(spark: SparkSession, folder: str, lookbacks=(7, 28, 90), perce
         for i, p in enumerate(percentiles):
             cols.append(F.col(f"pct_{n}")[i].alias(f"p{round(p * 100):02d}_{n}d"))
     return stats.select(*cols).orderBy(F.desc("date"))
+
+
+def merge_activity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.merge_activity_by_weekday_hour(_prs(spark, folder))
+
+
+def unreviewed_merges_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.unreviewed_merges_monthly(_prs(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Largest number of rows broadcast to every executor. Dimension tables
 # (teams, bridges, allow-lists, bounds) stay far below it; above it the
 # join falls back to a shuffle join.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

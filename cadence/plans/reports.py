@@ -878,3 +878,45 @@ w AS (SELECT i.teamName, count(*) AS pr_count, quantile_cont(hours, 0.5) AS medi
       FROM input i, last WHERE i.day BETWEEN last.d - 28 AND last.d GROUP BY i.teamName)
 SELECT teamName, pr_count, median_lead_hours, CAST(rank() OVER (ORDER BY median_lead_hours) AS INTEGER) AS rank
 FROM w WHERE n7 > 0 AND median_lead_hours IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- working patterns
+
+
+def merge_activity_by_weekday_hour(prs: DataFrame) -> DataFrame:
+    """Merged rows per UTC weekday (1 = Monday) and hour, human and bot, to see when work lands."""
+    ts = F.col("mergedAt")
+    weekday = F.pmod(F.floor(F.unix_seconds(ts) / F.lit(86400)) + F.lit(3), F.lit(7)) + F.lit(1)
+    hour = F.pmod(F.floor(F.unix_seconds(ts) / F.lit(3600)), F.lit(24))
+    return prs.where(ts.isNotNull()).groupBy(weekday.cast("int").alias("weekday"), hour.cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_human()).alias("human_rows"),
+        F.count_if(F.col("author.typename") == F.lit("Bot")).alias("bot_rows"),
+    )
+
+
+def unreviewed_merges_monthly(prs: DataFrame) -> DataFrame:
+    """Monthly human merges and the share merged with no review, a review-coverage signal."""
+    return (
+        prs.where(is_human())
+        .groupBy(month_start("mergedAt").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("merged_prs"),
+            F.count_if(F.coalesce(F.col("reviews.totalCount"), F.lit(0)) == 0).alias("unreviewed_prs"),
+        )
+        .withColumn("unreviewed_share", F.col("unreviewed_prs") / F.col("merged_prs"))
+    )
+
+
+MERGE_ACTIVITY_BY_WEEKDAY_HOUR_SQL = f"""
+SELECT CAST(isodow(timezone('UTC', mergedAt)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', mergedAt)) AS INTEGER) AS hour,
+       count(*) AS "rows", count(*) FILTER (WHERE {_H}) AS human_rows,
+       count(*) FILTER (WHERE author.typename = 'Bot') AS bot_rows
+FROM pull_requests WHERE mergedAt IS NOT NULL GROUP BY 1, 2"""
+
+UNREVIEWED_MERGES_MONTHLY_SQL = f"""
+SELECT {_MONTH} AS month, count(*) AS merged_prs,
+       count(*) FILTER (WHERE coalesce(reviews.totalCount, 0) = 0) AS unreviewed_prs,
+       count(*) FILTER (WHERE coalesce(reviews.totalCount, 0) = 0) / count(*) AS unreviewed_share
+FROM pull_requests WHERE {_H} GROUP BY 1"""

@@ -229,3 +229,30 @@ def _as_date(value: Column | str) -> Column:
     if isinstance(value, Column):
         return value.cast("date")
     return F.lit(value).cast("date")
+
+
+def date_bounds(rows: DataFrame, day: str, end_day: Column | str | None = None) -> DataFrame:
+    """One row: the first day of ``rows`` and the last (or ``end_day``, e.g. today)."""
+    out = rows.agg(F.min(day).alias("start_day"), F.max(day).alias("end_day"))
+    if end_day is not None:
+        out = out.withColumn("end_day", _as_date(end_day))
+    return out
+
+
+def date_spine(bounds: DataFrame) -> DataFrame:
+    """Every date from start_day to end_day inclusive; none when the end precedes the start."""
+    first, last = F.col("start_day"), F.col("end_day")
+    return bounds.select(F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"))
+
+
+def trailing_days(rows: DataFrame, day: str, lookback: int, end_day: Column | str | None = None) -> DataFrame:
+    """Pair each row with every date whose trailing window of ``lookback`` days holds it.
+
+    The range join ``date - lookback <= day <= date`` written as an expansion:
+    each row yields its at most lookback + 1 dates, cut at the end day.
+    """
+    bounds = date_bounds(rows, day, end_day).select("end_day")
+    last = F.least(F.date_add(F.col(day), lookback), F.col("end_day"))
+    return rows.crossJoin(F.broadcast(bounds)).select(
+        "*", F.explode(F.when(F.col(day) <= last, F.sequence(F.col(day), last))).alias("date")
+    ).drop("end_day")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cadence.jobs import marts as mart_jobs
+from cadence.jobs import operators as operator_jobs
 from cadence.jobs import reports as report_jobs
 from cadence.plans import marts, reports
 from tests.conftest import as_bag, duck
@@ -33,6 +34,17 @@ CASES = [
 ]
 
 
+CASES += [
+    (getattr(operator_jobs, name), getattr(operator_jobs, name.upper() + "_SQL"))
+    for name in (
+        "scan_nested_table teams_to_show join_team_allowlist exclude_bots filter_releases derive_columns "
+        "join_prs_to_teams date_bounds_observed date_bounds_to_today date_spine attach_scalar_bounds "
+        "join_trailing_days window_count window_median window_quartiles collapse_by_day cap_nested_lists "
+        "register_views join_long_short_windows"
+    ).split()
+] + [(operator_jobs.sort_by_date, marts.DEPLOY_COUNT_SQL)]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_matches_duckdb(spark, request, which, job, sql):

@@ -48,6 +48,7 @@ def rolling_stats(
     approximate: bool = False,
     accuracy: int = 10_000,
     method: str = "sort",
+    weight: str | None = None,
 ) -> DataFrame:
     """Trailing-window statistics for every date, optionally per key.
 
@@ -69,6 +70,8 @@ def rolling_stats(
             most ``1 / accuracy`` of the window and the result is always one of
             the window's values. Counts stay exact.
         accuracy: sketch accuracy for the approximate mode.
+        weight: optional integer column giving each row's multiplicity (rows
+            already counted per value); rows with weight 0 or less are dropped.
         method: how exact percentiles are found. ``"distributed"`` range-
             partitions each window's values so that a window holding a large
             share of all rows is split across tasks (see
@@ -94,14 +97,16 @@ def rolling_stats(
         raise ValueError("require_rows_in must be one of the lookbacks")
     probs = F.array(*[F.lit(float(p)) for p in percentiles])
 
-    projected = rows.select(F.col(day).alias("_day"), *[F.col(k) for k in keys], F.col(value).alias("_v")).where(
-        F.col("_day").isNotNull()
-    )
+    w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
+    projected = rows.select(F.col(day).alias("_day"), *[F.col(k) for k in keys], F.col(value).alias("_v"),
+                            w.alias("_w")).where(F.col("_day").isNotNull() & (F.col("_w") > 0))
     if approximate:
+        if weight is not None:
+            raise ValueError("sketched percentiles take no weights")
         # Sketches take no weights, so rows are expanded one by one.
-        counted = projected.withColumn("_n", F.lit(1).cast("bigint"))
+        counted = projected.withColumnRenamed("_w", "_n")
     else:
-        counted = projected.groupBy("_day", *keys, "_v").agg(F.count(F.lit(1)).alias("_n"))
+        counted = projected.groupBy("_day", *keys, "_v").agg(F.sum("_w").alias("_n"))
 
     bound_cols = []
     if end_day is None:

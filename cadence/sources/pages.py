@@ -61,10 +61,15 @@ _KIND_PATTERN = {
 def _kind_ok(v: Column, kind: str) -> Column:
     """True when v is missing, JSON null, or of the declared kind.
 
-    The value's type is computed once per check (``schema_of_variant``) and
-    matched with one pattern, so checks inside array lambdas, where Spark
-    does not share common subexpressions, stay cheap.
+    Objects and arrays are recognised by a strict cast (to an empty struct,
+    to an array of variants), scalars by their variant type name; neither
+    builds a type description of nested values.
     """
+    absent = v.isNull() | F.is_variant_null(v)
+    if kind == "object":
+        return absent | F.try_variant_get(v, "$", "struct<>").isNotNull()
+    if kind == "array":
+        return absent | F.try_variant_get(v, "$", "array<variant>").isNotNull()
     s = F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
     if kind == "time":
         is_time = F.try_variant_get(v, "$", "timestamp").isNotNull()
@@ -79,19 +84,31 @@ def _as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def node_fields_ok(node: Column) -> Column:
-    """True when every known field of a raw pull-request node has its declared kind."""
-    checks = []
+_TOP_FIELDS = [p for p in RAW_NODE_KINDS if "." not in p and "[]" not in p]
+_TOP_STRUCT = "struct<" + ",".join(f"`{p}`:variant" for p in _TOP_FIELDS) + ">"
+
+
+def top_level_fields(node: Column) -> Column:
+    """A node's top-level members as a struct of variants: one lookup for all of them."""
+    return F.try_variant_get(node, "$", _TOP_STRUCT)
+
+
+def node_fields_ok(top: Column) -> Column:
+    """True when every known field of a raw node (given as ``top_level_fields``) has its kind."""
+    out = F.lit(True)
     for path, kind in RAW_NODE_KINDS.items():
-        if "[]" not in path:
-            checks.append(_kind_ok(_get(node, path), kind))
+        if "[]" in path:
+            continue
+        head, _, rest = path.partition(".")
+        value = top.getField(head)
+        if rest:
+            value = _get(value, rest)
+        out = out & _kind_ok(value, kind)
     for list_path in ("commits.nodes", "labels.nodes"):
         inner = {p[len(list_path) + 3:]: k for p, k in RAW_NODE_KINDS.items() if p.startswith(list_path + "[]")}
-        elems = _as_array(_get(node, list_path))
-        checks.append(F.coalesce(F.forall(elems, _elements_ok(inner)), F.lit(True)))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
+        head, _, rest = list_path.partition(".")
+        elems = _as_array(_get(top.getField(head), rest))
+        out = out & F.coalesce(F.forall(elems, _elements_ok(inner)), F.lit(True))
     return out
 
 
@@ -146,7 +163,8 @@ def parse_pages(pages: DataFrame, nodes_path: str, page_info_path: str, node_che
     if node_check is None:
         fields_ok = F.lit(True)
     else:
-        fields_ok = F.coalesce(F.forall(F.col("_nodes"), node_check), F.lit(True))
+        tops = F.transform(F.col("_nodes"), top_level_fields)
+        fields_ok = F.coalesce(F.forall(tops, node_check), F.lit(True))
     status = (
         F.when(~is_object, F.lit(MALFORMED))
         .when(_errors_present(F.col("_v")) | F.col("_nodes").isNull(), F.lit(ERROR))

@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app: str = "cadence", shuffle_partit
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Remove checkpoint files once their data is no longer referenced.
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
     if "spark.checkpoint.dir" not in conf:
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="cadence-")

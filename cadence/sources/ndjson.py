@@ -7,6 +7,7 @@ a reader inferring types still sees every column.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.schemas import PULL_REQUEST_COLUMNS, PULL_REQUEST_SCHEMA, conform
@@ -49,9 +50,17 @@ def load_ndjson_append(spark: SparkSession, files: str, target: str) -> DataFram
     unparsable line fails the run before the target is touched. Loading no
     rows leaves the target unchanged.
     """
-    loaded = read_ndjson(spark, files, infer=True)
-    if not loaded.columns:
-        return spark.read.parquet(target) if path_exists(spark, target) else spark.createDataFrame([], PULL_REQUEST_SCHEMA)
+    try:
+        loaded = read_ndjson(spark, files, infer=True)
+    except AnalysisException as err:
+        # No file holds a line: an empty batch.
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        loaded = None
+    if loaded is None or not loaded.columns:
+        if path_exists(spark, target):
+            return conform(spark.read.parquet(target), PULL_REQUEST_SCHEMA)
+        return spark.createDataFrame([], PULL_REQUEST_SCHEMA)
     rows = conform(loaded, PULL_REQUEST_SCHEMA)
     stage = new_work_dir(spark, "stage-ndjson")
     rows.write.parquet(stage)

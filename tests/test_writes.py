@@ -155,9 +155,12 @@ def test_ndjson_round_trip_and_failfast(spark):
     assert loaded.count() == 2
     loaded = ndjson.load_ndjson_append(spark, out, target)
     assert loaded.count() == 4
-    broken = f"{fresh_dir()}/broken"
+    empty = f"{fresh_dir()}/empty"
     import os
 
+    os.makedirs(empty)
+    assert ndjson.load_ndjson_append(spark, empty, target).count() == 4
+    broken = f"{fresh_dir()}/broken"
     os.makedirs(broken)
     with open(f"{broken}/part-0.json", "w") as fh:
         fh.write(json.dumps({"id": "x"}) + "\n{not json\n")

@@ -73,8 +73,8 @@ def _kind_ok(v: Column, kind: str) -> Column:
     s = F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
     if kind == "time":
         is_time = F.try_variant_get(v, "$", "timestamp").isNotNull()
-        verdict = F.element_at(F.create_map(F.lit("VOID"), F.lit(True), F.lit("STRING"), is_time), s)
-        return F.coalesce(verdict, F.lit(False))
+        by_kind = F.element_at(F.create_map(F.lit("VOID"), F.lit(True), F.lit("STRING"), is_time), s)
+        return F.coalesce(by_kind, F.lit(False))
     if kind not in _KIND_PATTERN:
         raise ValueError(kind)
     return s.rlike(_KIND_PATTERN[kind])

@@ -1,4 +1,4 @@
-"""Page readers against the plain-Python statement, on the small and the odd tables."""
+"""Page readers against a brute-force Python version, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from cadence.plans import ingest
 from cadence.sources import tables
-from tests import reference_pages as R
+from tests import brute_pages as R
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd_dir"])
@@ -128,7 +128,7 @@ def _stored_bag(rows):
                    tuple(r["labelNames"] or ()), r["title"]) for r in rows)
 
 
-def test_import_and_upsert_match_reference(spark, folder, page_rows):
+def test_import_and_upsert_match_brute_force(spark, folder, page_rows):
     from cadence.jobs import ingest as jobs
     from cadence.sources import store
 
@@ -156,7 +156,7 @@ def test_import_and_upsert_match_reference(spark, folder, page_rows):
     assert got_up == want_up
 
 
-def test_reconcile_matches_reference(spark, folder, page_rows):
+def test_reconcile_matches_brute_force(spark, folder, page_rows):
     stored = [r.asDict(recursive=True) for r in tables.pull_requests(spark, folder).collect()]
     every = []
     for pid, fetched, _, n in R.usable_nodes(page_rows):

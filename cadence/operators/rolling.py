@@ -108,20 +108,15 @@ def rolling_stats(
     else:
         counted = projected.groupBy("_day", *keys, "_v").agg(F.sum("_w").alias("_n"))
 
-    bound_cols = []
+    # The start needs no bound: every row expands from its own day, which is
+    # never before the first day. Only a missing end day needs a pass over
+    # the rows, and it reads just their day column.
     if end_day is None:
-        bound_cols.append(F.max("_day").alias("_end"))
-    if start_day is None:
-        bound_cols.append(F.min("_day").alias("_start"))
-    if bound_cols:
-        bounds = counted.agg(*bound_cols)
-        if end_day is not None:
-            bounds = bounds.withColumn("_end", _as_date(end_day))
-        if start_day is not None:
-            bounds = bounds.withColumn("_start", _as_date(start_day))
+        bounds = projected.agg(F.max("_day").alias("_end"))
         framed = counted.crossJoin(F.broadcast(bounds))
     else:
-        framed = counted.withColumn("_end", _as_date(end_day)).withColumn("_start", _as_date(start_day))
+        framed = counted.withColumn("_end", _as_date(end_day))
+    framed = framed.withColumn("_start", F.col("_day") if start_day is None else _as_date(start_day))
 
     last = F.least(F.date_add("_day", longest), F.col("_end"))
     first = F.greatest(F.col("_day"), F.col("_start"))

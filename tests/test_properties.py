@@ -192,3 +192,26 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(baseRefName" in plan or "PushedFilters: [IsNotNull(baseRefName)" in plan
     assert "reviews" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from cadence.operators.sizing import broadcast_if_small
+
+    df = spark.range(5)
+    hinted = broadcast_if_small(df, max_rows=10)._jdf.queryExecution().logical().toString()
+    plain = broadcast_if_small(df, max_rows=3)._jdf.queryExecution().logical().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_ranking_for_a_given_day_equals_the_default(spark, sf001):
+    default = report_jobs.team_lead_time_ranking(spark, sf001).collect()
+    assert default
+    last = mart_jobs.process_time_history_by_team_name(spark, sf001).agg(F.max("date")).first()[0]
+    given = report_jobs.team_lead_time_ranking(spark, sf001, day=last).collect()
+    assert sorted(map(tuple, given)) == sorted(map(tuple, default))
+    earlier = report_jobs.team_lead_time_ranking(spark, sf001, day="2023-06-15").collect()
+    series = {r["teamName"]: r for r in mart_jobs.process_time_history_by_team_name(spark, sf001)
+              .where("date = DATE'2023-06-15'").collect()}
+    assert {r["teamName"]: (r["pr_count"], r["median_lead_hours"]) for r in earlier} == {
+        t: (r["pr_count"], r["time_to_merge_hours_median"]) for t, r in series.items()
+        if r["time_to_merge_hours_median"] is not None}

@@ -113,7 +113,7 @@ def incomplete_fetches(pages: DataFrame) -> DataFrame:
     usable ones, so no fetch's pages are gathered into one list to compare.
     """
     status = P.parse_pr_pages(pages).select(
-        "page_id", "run_id", "fetch_id", "slice_start", "slice_end", "page_no", "status", "has_next_page"
+        "page_id", "run_id", "fetch_id", "slice_start", "slice_end", "page_no", "fetched_at", "status", "has_next_page"
     )
     per_fetch = status.groupBy("fetch_id").agg(
         F.first("run_id").alias("run_id"),
@@ -121,7 +121,9 @@ def incomplete_fetches(pages: DataFrame) -> DataFrame:
         F.max("slice_end").alias("slice_end"),
         F.count(F.lit(1)).alias("pages_landed"),
         F.max("page_no").alias("_m"),
-        F.max_by(F.col("has_next_page"), F.when(F.col("status") == P.OK, F.col("page_no"))).alias("_last_next"),
+        # The last usable page's flag; among copies of that page, the latest.
+        F.max_by(F.col("has_next_page"), F.when(F.col("status") == P.OK,
+                                                F.struct("page_no", "fetched_at", "page_id"))).alias("_last_next"),
     )
     ok_pages = status.where(F.col("status") == P.OK).select("fetch_id", "page_no").distinct()
     expected = per_fetch.select("fetch_id", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("page_no"))

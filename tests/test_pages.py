@@ -191,3 +191,69 @@ def test_reconcile_matches_brute_force(spark, folder, page_rows):
            ingest.reconcile_stored_with_pages(tables.pull_requests(spark, folder), tables.pr_pages(spark, folder)).collect()}
     assert got == want
     assert {v[1] for v in want.values()} >= {"same"}
+
+
+def test_incomplete_fetches(spark, folder, page_rows):
+    fetches = {}
+    for p in page_rows:
+        fetches.setdefault(p["fetch_id"], []).append(p)
+    want = {}
+    for fid, pages in fetches.items():
+        top = max(p["page_no"] for p in pages)
+        usable = [(p, R.classify(p["body"])) for p in pages]
+        usable = [(p, c) for p, c in usable if c[0] == "ok"]
+        have = {p["page_no"] for p, _ in usable}
+        missing = [n for n in range(1, top + 1) if n not in have]
+        truncated = False
+        if usable:
+            last = max(usable, key=lambda pc: (pc[0]["page_no"], pc[0]["fetched_at"], pc[0]["page_id"]))
+            truncated = bool(last[1][2])
+        if missing or truncated:
+            want[fid] = (pages[0]["run_id"], len(pages), missing, truncated)
+    got = {r["fetch_id"]: (r["run_id"], r["pages_landed"], list(r["missing_pages"]), r["truncated"])
+           for r in ingest.incomplete_fetches(tables.pr_pages(spark, folder)).collect()}
+    assert got == want and want
+
+
+def test_team_listing_and_diff(spark, folder):
+    team_pages = [r.asDict() for r in tables.team_pages(spark, folder).collect()]
+    latest = {}
+    for p in team_pages:
+        status, nodes, has_next = R.classify(p["body"], "organization.teams.nodes", "organization.teams.pageInfo",
+                                             check=False)
+        if status != "ok":
+            continue
+        key = (p["fetch_id"], p["page_no"])
+        if key not in latest or (p["fetched_at"], p["page_id"]) > latest[key][0]:
+            latest[key] = ((p["fetched_at"], p["page_id"]), nodes, has_next)
+    by_fetch = {}
+    for (fid, no), (_, nodes, has_next) in latest.items():
+        by_fetch.setdefault(fid, {})[no] = (nodes, has_next)
+    complete = [fid for fid, pages in by_fetch.items()
+                if sorted(pages) == list(range(1, len(pages) + 1))
+                and all(pages[n][1] is True for n in range(1, len(pages)))
+                and pages[len(pages)][1] is False]
+    want = {}
+    if complete:
+        for nodes, _ in by_fetch[max(complete)].values():
+            for n in nodes:
+                repos = R._get(n, "repositories.nodes") or []
+                want[n["name"]] = [x["nameWithOwner"] for x in repos]
+    got = {r["name"]: [x["nameWithOwner"] for x in r["repositories"]["nodes"]]
+           for r in ingest.latest_complete_team_listing(tables.team_pages(spark, folder)).collect()}
+    assert got == want
+    stored = {r["name"]: {x["nameWithOwner"] for x in r["repositories"]["nodes"] or [] if x and x["nameWithOwner"]}
+              for r in tables.teams(spark, folder).collect()}
+    diff = set()
+    for name in set(stored) | set(want):
+        if name not in stored:
+            diff.add((name, "team_added", None))
+        elif name not in want:
+            diff.add((name, "team_removed", None))
+        else:
+            new = {x for x in want[name] if x}
+            diff |= {(name, "repository_added", x) for x in new - stored[name]}
+            diff |= {(name, "repository_removed", x) for x in stored[name] - new}
+    got_diff = {tuple(r) for r in ingest.team_snapshot_diff(
+        tables.teams(spark, folder), ingest.latest_complete_team_listing(tables.team_pages(spark, folder))).collect()}
+    assert got_diff == diff

@@ -257,3 +257,84 @@ def test_team_listing_and_diff(spark, folder):
     got_diff = {tuple(r) for r in ingest.team_snapshot_diff(
         tables.teams(spark, folder), ingest.latest_complete_team_listing(tables.team_pages(spark, folder))).collect()}
     assert got_diff == diff
+
+
+def _kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def test_schema_drift_report_counts(spark, folder, page_rows):
+    import json
+
+    seen = {}
+    for p in page_rows:
+        try:
+            page = json.loads(p["body"])
+        except ValueError:
+            continue
+        if not isinstance(page, dict):
+            continue
+        nodes = R._wrapped(page, "search.nodes")
+        if nodes is None:
+            continue
+        for pos, n in enumerate(nodes):
+            found = set()
+
+            def walk(value, path):
+                if path:
+                    found.add((path, _kind(value)))
+                if isinstance(value, dict):
+                    for k, v in value.items():
+                        walk(v, f"{path}.{k}" if path else k)
+                elif isinstance(value, list):
+                    for v in value:
+                        walk(v, f"{path}[]")
+
+            walk(n, "")
+            for key in found:
+                seen.setdefault(key, set()).add((p["page_id"], pos))
+    want = {k: (len(v), len({pid for pid, _ in v})) for k, v in seen.items()}
+    got = {(r["field_path"], r["json_kind"]): (r["node_count"], r["page_count"])
+           for r in ingest.schema_drift_report(tables.pr_pages(spark, folder)).collect()}
+    assert got == want
+
+
+def test_streams_end_where_batches_end(spark, folder):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from cadence.functions.columns import is_human, utc_day
+    from cadence.sources import pages as Pg
+    from cadence.streaming import pages as S
+    from tests.conftest import as_bag
+
+    pages = tables.pr_pages(spark, folder)
+    source = S.page_stream(spark, folder, "pr_pages*.parquet")
+    work = tempfile.mkdtemp(prefix="run-")
+    counts = S.daily_merge_counts_stream(spark, source, work)
+    final = Pg.fetched_pull_requests(pages)
+    assert as_bag(S.read_upserted(spark, f"{work}/pull_requests").collect()) == as_bag(final.collect())
+    want = final.groupBy(utc_day("mergedAt").alias("date")).agg(
+        F.count(F.lit(1)).alias("prs"), F.count_if(is_human()).alias("non_bot_prs"))
+    assert as_bag(counts.collect()) == as_bag(want.collect())
+    health = S.fetch_health_stream(spark, S.page_stream(spark, folder, "pr_pages*.parquet"),
+                                   tempfile.mkdtemp(prefix="run-"))
+    status = Pg.parse_pr_pages(pages).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("status") == "ok").alias("ok_pages"),
+        F.count_if(F.col("status") == "malformed").alias("malformed_pages"),
+        F.count_if(F.col("status") == "error").alias("error_pages"),
+        F.count_if(F.col("status") == "type_mismatch").alias("type_mismatch_pages"),
+        F.coalesce(F.sum("node_count"), F.lit(0)).cast("bigint").alias("nodes"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    assert as_bag(health.collect()) == as_bag(status.collect())

@@ -18,6 +18,7 @@ PAGES = [
     [(1, 1, 11, 1, t(2024, 4, 1), body([node("a", t(2024, 3, 3), reviews=1, title="Release 1"),
                                         node("b", t(2024, 3, 25), author=("dep[bot]", "Bot"))]))],
     [(2, 1, 12, 1, t(2024, 4, 2), body([node("a", t(2024, 3, 4), reviews=2)], wrap=True)),
+     # An error response, made up for the test.
      (3, 1, 13, 1, t(2024, 4, 2), '{"data": null, "errors": [{"message": "rate limited"}]}')],
     [(4, 2, 14, 1, t(2018, 1, 1), body([node("c", t(2017, 12, 31), labels=("release",)),
                                         node("a", t(2024, 3, 5), reviews=0, title="Release 0")])),

@@ -48,6 +48,7 @@ def setup(spark):
         (3, 10, 102, 1, t(2024, 4, 3), body([node("other-org", t(2024, 3, 10), repo="orbitfox-sandbox/x"),
                                             node("unmerged", None),
                                             node("no-author", t(2024, 3, 11), author=None, commits=False)])),
+        # A truncated body, made up for the test.
         (4, 10, 103, 1, t(2024, 4, 4), '{"search": {"nodes": [ {"id": '),
     ])
     return path, pages
@@ -162,6 +163,7 @@ def test_ndjson_round_trip_and_failfast(spark):
     assert ndjson.load_ndjson_append(spark, empty, target).count() == 4
     broken = f"{fresh_dir()}/broken"
     os.makedirs(broken)
+    # An unparsable line, made up for the test.
     with open(f"{broken}/part-0.json", "w") as fh:
         fh.write(json.dumps({"id": "x"}) + "\n{not json\n")
     with pytest.raises(Exception):
@@ -180,6 +182,7 @@ def test_team_listing_skips_incomplete_fetches(spark):
         team_page(1, 1, 1, True, [("a", ["r1"])], t(2024, 1, 1)),
         team_page(2, 1, 2, False, [("b", [])], t(2024, 1, 1)),
         team_page(3, 2, 1, True, [("a", ["r1", "r2"])], t(2024, 2, 1)),
+        # An error response, made up for the test.
         (4, 2, 2, t(2024, 2, 1), '{"data": null, "errors": [{"message": "timeout"}]}'),
     ]
     listing = ingest.latest_complete_team_listing(spark.createDataFrame(rows, TEAM_PAGES_SCHEMA))

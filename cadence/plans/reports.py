@@ -25,7 +25,7 @@ from cadence.functions.columns import (
     utc_day,
     week_start,
 )
-from cadence.functions.text import loose_release
+from cadence.functions.text import loose_release, loose_release_candidate
 from cadence.operators.quantiles import gaps_between, grouped_percentiles, join_null_safe
 from cadence.operators.rolling import rolling_stats
 from cadence.operators.sizing import broadcast_if_small
@@ -86,7 +86,8 @@ def lead_time_anomalies(prs: DataFrame) -> DataFrame:
 
 def release_near_misses(prs: DataFrame) -> DataFrame:
     """Rows that look like releases under loose matching but fail the exact rule."""
-    return prs.where(~F.coalesce(is_release(), F.lit(False))).where(loose_release()).select(
+    candidates = prs.where(~F.coalesce(is_release(), F.lit(False)) & loose_release_candidate())
+    return candidates.where(loose_release()).select(
         "id", "mergedAt", "title", "baseRefName", "labelNames"
     )
 

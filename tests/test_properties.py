@@ -134,10 +134,11 @@ def test_approx_distinct_authors_exact_when_small(spark, sf001):
             assert abs(got[key][0] - a) <= 0.05 * a
 
 
-def test_release_near_misses_follow_the_loose_rule(spark, sf001):
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_release_near_misses_follow_the_loose_rule(spark, request, which):
     import unicodedata
 
-    prs = tables.pull_requests(spark, sf001)
+    prs = tables.pull_requests(spark, request.getfixturevalue(which))
     got = sorted(r["id"] for r in reports.release_near_misses(prs).collect())
 
     def fold(s):

@@ -10,10 +10,12 @@ from cadence.sources import tables
 
 
 def team_repository_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams joined through shared repositories, directly or through other teams."""
     prepare(spark)
     return graphs.team_repository_clusters(tables.teams(spark, folder))
 
 
 def contributor_repository_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories grouped into components joined by shared human contributors."""
     prepare(spark)
     return graphs.contributor_repository_components(tables.pull_requests(spark, folder))

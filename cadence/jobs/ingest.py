@@ -30,10 +30,12 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per node of every usable search page, raw API shape, tagged with its page."""
     return ingest.read_pr_pages(_pages(spark, folder))
 
 
 def normalize_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node occurrence of usable pages mapped to the 15 stored columns."""
     return ingest.normalize_pull_requests(_pages(spark, folder))
 
 
@@ -50,6 +52,7 @@ def staged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every landed search page: ok, malformed, error or type_mismatch."""
     pages = staged_pages(spark, folder)
     quarantine(spark, pages, new_work_dir(spark, "quarantine"))
     return ingest.validate_pr_pages(pages)
@@ -57,19 +60,23 @@ def validate_pr_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_merged_scope(spark: SparkSession, folder: str, org: str = DEFAULT_ORG,
                         start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """One row per id of one organisation merged in [start, end], from its latest copy."""
     return ingest.filter_merged_scope(_pages(spark, folder), org, start, end)
 
 
 def read_team_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per team node of every usable team page, tagged with its fetch and page."""
     prepare(spark)
     return ingest.read_team_pages(tables.team_pages(spark, folder))
 
 
 def incomplete_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Slice fetches with a page number lacking a usable copy, or whose last usable page says more follow."""
     return ingest.incomplete_fetches(_pages(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field path seen in nodes with its JSON kinds, flagged against the declared schema."""
     pages = _pages(spark, folder)
     from cadence.session import checkpoint_root
 
@@ -78,14 +85,17 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_stored_with_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fetched id: stored copies, and whether storage misses it, matches it or differs."""
     return ingest.reconcile_stored_with_pages(tables.pull_requests(spark, folder), _pages(spark, folder))
 
 
 def pull_request_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each pull request across successive fetches, with the period each was current."""
     return ingest.pull_request_change_history(_pages(spark, folder))
 
 
 def team_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams and repositories the fresh listing adds to or removes from the stored snapshot."""
     prepare(spark)
     fresh = ingest.latest_complete_team_listing(tables.team_pages(spark, folder))
     return ingest.team_snapshot_diff(tables.teams(spark, folder), fresh)
@@ -103,6 +113,7 @@ def refresh_teams(spark: SparkSession, team_pages: DataFrame, path: str) -> Data
 
 
 def import_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a team table from the latest complete team listing, replacing it whole."""
     prepare(spark)
     return refresh_teams(spark, tables.team_pages(spark, folder), new_work_dir(spark, "teams"))
 
@@ -125,6 +136,7 @@ EXPORT_PULL_REQUESTS_NDJSON_SQL = "SELECT * FROM pull_requests"
 
 def delete_merged_range(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END) -> DataFrame:
+    """Remove rows merged in [start, end] from a working copy of the stored table."""
     prepare(spark)
     path = working_copy(spark, folder)
     empty = spark.createDataFrame([], PULL_REQUEST_SCHEMA)
@@ -140,6 +152,7 @@ def load_range(spark: SparkSession, pages: DataFrame, path: str, start, end, org
 
 def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                          end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
+    """Load one merge-time range from the landed pages into a working copy of the stored table."""
     pages = staged_pages(spark, folder)
     path = working_copy(spark, folder)
     return load_range(spark, pages, path, start, end, org)
@@ -165,12 +178,14 @@ def promote(spark: SparkSession, staging: str, live: str, start, end) -> DataFra
 
 
 def upsert_pull_requests(spark: SparkSession, folder: str, org: str = DEFAULT_ORG) -> DataFrame:
+    """Merge the latest copy of every fetched id into a working copy of the stored table."""
     pages = _pages(spark, folder)
     path = working_copy(spark, folder)
     return store.upsert_by_id(spark, path, P.fetched_pull_requests(pages, org))
 
 
 def export_pull_requests_ndjson(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the stored rows as NDJSON files and read them back with the declared schema."""
     prepare(spark)
     out = new_work_dir(spark, "export-ndjson")
     ndjson.export_ndjson(tables.pull_requests(spark, folder), out)
@@ -197,6 +212,7 @@ def newly_fetched_with_new_fields(pages: DataFrame, org: str = DEFAULT_ORG) -> D
 
 
 def append_with_schema_evolution(spark: SparkSession, folder: str, org: str = DEFAULT_ORG) -> DataFrame:
+    """Append fetched rows, with fields the API added, to a working copy of the stored table."""
     pages = _pages(spark, folder)
     path = working_copy(spark, folder)
     out = store.append_evolving(spark, path, newly_fetched_with_new_fields(pages, org))

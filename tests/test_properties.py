@@ -216,3 +216,13 @@ def test_ranking_for_a_given_day_equals_the_default(spark, sf001):
     assert {r["teamName"]: (r["pr_count"], r["median_lead_hours"]) for r in earlier} == {
         t: (r["pr_count"], r["time_to_merge_hours_median"]) for t, r in series.items()
         if r["time_to_merge_hours_median"] is not None}
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, sf001):
+    df = report_jobs.slowest_pull_requests_by_team(spark, sf001)
+    df.collect()
+    lines = _plan(df).splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(teamName" in line]
+    assert len(limits) >= 2 and exchanges
+    assert any(limit > exchanges[0] for limit in limits)

@@ -224,3 +224,8 @@ def merge_activity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFram
 def unreviewed_merges_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly human merges and the share merged with no review, a review-coverage signal."""
     return reports.unreviewed_merges_monthly(_prs(spark, folder))
+
+
+def contributor_concentration_by_team_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and UTC quarter: human merges, authors, and the busiest author's share."""
+    return reports.contributor_concentration_by_team_quarter(_prs(spark, folder), bridge(spark, folder))

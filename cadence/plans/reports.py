@@ -921,3 +921,36 @@ SELECT {_MONTH} AS month, count(*) AS merged_prs,
        count(*) FILTER (WHERE coalesce(reviews.totalCount, 0) = 0) AS unreviewed_prs,
        count(*) FILTER (WHERE coalesce(reviews.totalCount, 0) = 0) / count(*) AS unreviewed_share
 FROM pull_requests WHERE {_H} GROUP BY 1"""
+
+
+def contributor_concentration_by_team_quarter(prs: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per team and UTC quarter: human merges, authors, and the busiest author's share.
+
+    A high share means one person carries the team's changes (a bus-factor
+    signal). Rows are counted per author first; the busiest author per
+    team-quarter (ties: smallest login) comes from a window limited to one
+    row, which Spark applies before the shuffle.
+    """
+    paired = attach_teams(prs.where(is_human() & F.col("author.login").isNotNull()), bridge).select(
+        "teamName", F.trunc(utc_day("mergedAt"), "quarter").alias("quarter"), F.col("author.login").alias("login")
+    )
+    per_author = paired.groupBy("teamName", "quarter", "login").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_author.groupBy("teamName", "quarter").agg(
+        F.sum("n").alias("merged_prs"), F.count(F.lit(1)).alias("authors"))
+    top = _top_k(per_author, ["teamName", "quarter"], [F.desc("n"), F.asc("login")], 1).select(
+        "teamName", "quarter", F.col("login").alias("top_author"), F.col("n").alias("top_author_prs"))
+    return totals.join(top, ["teamName", "quarter"]).select(
+        "teamName", "quarter", F.col("merged_prs").cast("bigint"), "authors", "top_author", "top_author_prs",
+        (F.col("top_author_prs") / F.col("merged_prs")).alias("top_author_share"))
+
+
+CONTRIBUTOR_CONCENTRATION_BY_TEAM_QUARTER_SQL = f"""
+WITH p AS (SELECT teamName, CAST(date_trunc('quarter', {_DAY}) AS DATE) AS quarter, author.login AS login
+           FROM ({_PAIRED}) WHERE {_H} AND author.login IS NOT NULL),
+a AS (SELECT teamName, quarter, login, count(*) AS n FROM p GROUP BY 1, 2, 3),
+t AS (SELECT teamName, quarter, sum(n) AS merged_prs, count(*) AS authors FROM a GROUP BY 1, 2),
+top AS (SELECT teamName, quarter, login AS top_author, n AS top_author_prs FROM a
+        QUALIFY row_number() OVER (PARTITION BY teamName, quarter ORDER BY n DESC, login) = 1)
+SELECT t.teamName, t.quarter, CAST(merged_prs AS BIGINT) AS merged_prs, authors, top_author, top_author_prs,
+       top_author_prs / merged_prs AS top_author_share
+FROM t JOIN top USING (teamName, quarter)"""

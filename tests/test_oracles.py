@@ -29,7 +29,8 @@ CASES = [
         "release_frequency_by_team_weekly monthly_team_summary repository_ownership_coverage "
         "unowned_repository_activity shared_repository_report allowlist_mismatches lead_time_anomalies "
         "cap_label_lists cap_team_repositories duplicate_pull_request_report column_null_profile "
-        "team_lead_time_ranking merge_activity_by_weekday_hour unreviewed_merges_monthly"
+        "team_lead_time_ranking merge_activity_by_weekday_hour unreviewed_merges_monthly "
+        "contributor_concentration_by_team_quarter"
     ).split()
 ]
 

@@ -27,6 +27,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_upto(df: DataFrame, rows: int) -> DataFrame:
+    """Have df broadcast if it has no more than so many rows; else Spark joins it by a shuffle.
+
+    For frames of ids and single words only, whose rows have a bounded size.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

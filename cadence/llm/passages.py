@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cadence.llm.common import numbered, stored, words
+from cadence.llm.common import broadcast_upto, numbered, stored, words
 
 WINDOW = 10
-MAX_BROADCAST_TERMS = 2_000_000  # about 100 MB; a larger vocabulary is joined by a shuffle
+BROADCAST_TERMS = 2_000_000  # about 100 MB
+BROADCAST_ROWS = 4_000_000  # row numbers, about 64 MB
 LENGTH = -1  # the term under which a document's number of words is stored
 
 
@@ -41,11 +42,10 @@ def index(docs: DataFrame, id_column: str, text_column: str, terms: DataFrame) -
         ``term, row, id, at``; at counts words from 0. Under the term LENGTH,
         each document has one posting whose ``at`` is its number of words.
     """
-    terms = F.broadcast(terms) if terms.limit(MAX_BROADCAST_TERMS + 1).count() <= MAX_BROADCAST_TERMS else terms
     rows = numbered(docs, "row").select("row", F.col(id_column).alias("id"), words(F.col(text_column).cast("string")).alias("w"))
     # The first entry is no word; it carries the length.
     places = rows.select("row", "id", F.size("w").alias("n"), F.posexplode(F.concat(F.array(F.lit("")), "w")).alias("at", "word"))
-    return stored(places.join(terms, "word").select(
+    return stored(places.join(broadcast_upto(terms, BROADCAST_TERMS), "word").select(
         "term", "row", "id", F.when(F.col("term") == LENGTH, F.col("n")).otherwise(F.col("at") - 1).alias("at")), "postings")
 
 
@@ -74,7 +74,9 @@ def occurrences(postings: DataFrame, wanted: DataFrame) -> DataFrame:
 
     others = likely.where("length > 2").join(ranked.where("rank > 2").select("passage_id", "offset", "term"), "passage_id").select(
         "passage_id", "length", "row", "start", "term", (F.col("start") + F.col("offset")).alias("at"))
-    near = postings.join(likely.select("row").distinct(), "row", "left_semi").select("row", "term", "at")
+    # Frequent words have most of the postings; only those of documents that may hold a passage are moved.
+    rows = broadcast_upto(likely.where("length > 2").select("row").distinct(), BROADCAST_ROWS)
+    near = postings.join(rows, "row", "left_semi").select("row", "term", "at")
     agreed = others.join(near, ["row", "term", "at"]).groupBy("passage_id", "length", "row", "start").count()
     columns = ["passage_id", "row", "start", "length"]
     return likely.where("length <= 2").select(columns).unionByName(agreed.where("count = length - 2").select(columns))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cadence.llm.common import stored
 
 MAX_TEXTS = 8_000
-FEATURES = 4_000
+FEATURES = 2_000
 SMOOTHING = 50  # words added to a text's length, so that one word in a short text does not decide
 RATE = 50.0
 STEMS = (4, 5, 6, 7)  # first letters of a word that are features of their own
@@ -156,9 +156,12 @@ def train(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TE
                                         F.max(F.abs("change")).alias("change"))
             .where("n >= 3 or change > 0")
             .orderBy(F.desc(F.col("change") > 0), F.desc(F.abs(F.sqrt("in_toxic") - F.sqrt("in_clean"))), "feature").limit(n_features))
-    table = rows.join(F.broadcast(best.select("feature")), "feature").toPandas()
+    names = [r["feature"] for r in best.select("feature").collect()]
+    places = labelled.sparkSession.createDataFrame(list(enumerate(names)), "col int, feature string")
+    table = rows.join(F.broadcast(places), "feature").select(
+        "id", F.col("toxic").cast("byte").alias("toxic"), "col", *(F.col(c).cast("float").alias(c) for c in ("rate", "change"))).toPandas()
     ids, row = np.unique(table["id"].to_numpy(), return_inverse=True)
-    names, col = np.unique(table["feature"].to_numpy().astype(str), return_inverse=True)
+    col = table["col"].to_numpy()
     y = np.zeros(len(ids))
     y[row] = table["toxic"]
     # Texts without any chosen feature count for the offset.

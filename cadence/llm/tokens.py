@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from cadence.llm.common import worker_store
 
-REMEMBERED = 1_000_000  # words; then a worker starts anew, so its memory stays bounded
+REMEMBERED = 500_000  # words; then a worker starts anew, so its memory stays bounded
 GROUP = 200  # texts looked up at once
 
 # Letters, and punctuation other than the apostrophe, that every Unicode version puts in the same class.

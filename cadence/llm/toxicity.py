@@ -35,7 +35,7 @@ FEATURES = 2_000
 SMOOTHING = 50  # words added to a text's length, so that one word in a short text does not decide
 RATE = 50.0
 STEMS = (4, 5, 6, 7)  # first letters of a word that are features of their own
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 # Terms that stand for each other: a mention of one group is as neutral as of any other in its row.
 IDENTITY_TERMS = (
@@ -82,27 +82,42 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total + self.bias, -50, 50))))
 
 
-def _sparse(batches: Iterator[pa.RecordBatch], twin: dict[str, str]) -> Iterator[pa.RecordBatch]:
-    """For each labelled text, its features' rates; and by how much they change in the counterfactual text."""
+def rates(text: str | None, twin: dict[str, str]) -> tuple[Counter, Counter]:
+    """How often each feature occurs for the text's length, and how much less it would in the counterfactual text."""
+    text = (text or "").lower()
+    n, rate, change = len(text.split()), Counter(), Counter()
+    for word, count in Counter(_WORD.findall(text)).items():
+        value = count * RATE / (n + SMOOTHING)
+        for f in features(word):
+            rate[f] += value
+        if word in twin:
+            for sign, term in ((1, word), (-1, twin[word])):
+                for f in features(term):
+                    change[f] += sign * value
+    return rate, change
+
+
+def _features(batches: Iterator[pa.RecordBatch], twin: dict[str, str]) -> Iterator[pa.RecordBatch]:
+    """A row for each text and feature: the text's label and whether an identity term takes part."""
+    for batch in batches:
+        for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            rate, change = rates(text, twin)
+            names = list(rate.keys() | change.keys())
+            yield pa.RecordBatch.from_arrays([pa.array([toxic] * len(names), pa.int32()), pa.array(names, pa.string()),
+                                              pa.array([name in change for name in names], pa.bool_())], ["toxic", "feature", "identity"])
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], twin: dict[str, str], place: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """A row for each text: its label and what it has of the chosen features."""
     for batch in batches:
         out = []
-        for row in batch.to_pylist():
-            text = (row["text"] or "").lower()
-            n, words = len(text.split()), Counter(_WORD.findall(text))
-            rate, change = Counter(), Counter()
-            for word, count in words.items():
-                value = count * RATE / (n + SMOOTHING)
-                for f in features(word):
-                    rate[f] += value
-                    if word in twin:
-                        change[f] += value
-                if word in twin:
-                    for f in features(twin[word]):
-                        change[f] -= value
-            out += [(row["id"], row["toxic"], f, rate[f], change[f]) for f in rate.keys() | change.keys()]
-        columns = list(zip(*out)) or [()] * 5
-        types = [pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "toxic", "feature", "rate", "change"])
+        for toxic, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            rate, change = rates(text, twin)
+            names = [f for f in rate.keys() | change.keys() if f in place]
+            out.append((toxic, [place[f] for f in names], [rate[f] for f in names], [change[f] for f in names]))
+        types = [pa.int32(), pa.list_(pa.int32()), pa.list_(pa.float32()), pa.list_(pa.float32())]
+        columns = zip(*out) if out else [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["toxic", "cols", "rate", "change"])
 
 
 def _solve(x: tuple, change: tuple, y: np.ndarray, n_features: int, penalty: float, fairness: float, steps: int = 400) -> np.ndarray:
@@ -142,34 +157,27 @@ def train(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TE
 
     Without any labelled text, every score is 0.5 less a little, so nothing is called toxic.
     """
-    known = labelled.select(F.col("id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text"),
-                            F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
-    twin = swaps(groups)
-    rows = stored(known.mapInArrow(lambda batches: _sparse(batches, twin),
-                                   "id bigint, toxic int, feature string, rate double, change double"), "toxicity-features")
-    totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.countDistinct("id").alias("n")).collect()}
+    known = stored(labelled.select(F.col("id").cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic"),
+                                   F.col("text").cast("string").alias("text")).where("toxic in (0, 1)")
+                   .orderBy(F.xxhash64("id"), "id").limit(max_texts), "labelled-texts").repartition(8 * (1 + max_texts // MAX_TEXTS))
+    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not totals:
         return ToxicityModel({}, -1e-6)
-    share = lambda label: F.sum((F.col("toxic") == label).cast("int")) / totals.get(label, 1)
+    twin = swaps(groups)
+    rows = known.mapInArrow(lambda batches: _features(batches, twin), "toxic int, feature string, identity boolean")
+    share = lambda label: F.sqrt(F.sum((F.col("toxic") == label).cast("int")) / totals.get(label, 1))
     # Features that are much more frequent in one class; identity terms always take part.
-    best = (rows.groupBy("feature").agg(F.count("*").alias("n"), share(1).alias("in_toxic"), share(0).alias("in_clean"),
-                                        F.max(F.abs("change")).alias("change"))
-            .where("n >= 3 or change > 0")
-            .orderBy(F.desc(F.col("change") > 0), F.desc(F.abs(F.sqrt("in_toxic") - F.sqrt("in_clean"))), "feature").limit(n_features))
+    best = (rows.groupBy("feature").agg(F.count("*").alias("n"), F.abs(share(1) - share(0)).alias("apart"), F.max("identity").alias("identity"))
+            .where("n >= 3 or identity").orderBy(F.desc("identity"), F.desc("apart"), "feature").limit(n_features))
     names = [r["feature"] for r in best.select("feature").collect()]
-    places = labelled.sparkSession.createDataFrame(list(enumerate(names)), "col int, feature string")
-    table = rows.join(F.broadcast(places), "feature").select(
-        "id", F.col("toxic").cast("byte").alias("toxic"), "col", *(F.col(c).cast("float").alias(c) for c in ("rate", "change"))).toPandas()
-    ids, row = np.unique(table["id"].to_numpy(), return_inverse=True)
-    col = table["col"].to_numpy()
-    y = np.zeros(len(ids))
-    y[row] = table["toxic"]
-    # Texts without any chosen feature count for the offset.
-    rest = [totals.get(label, 0) - int((y == label).sum()) for label in (0, 1)]
-    y = np.concatenate([y, np.zeros(max(rest[0], 0)), np.ones(max(rest[1], 0))])
-    changed = table["change"].to_numpy() != 0
-    w = _solve((row, col, table["rate"].to_numpy()), (row[changed], col[changed], table["change"].to_numpy()[changed]),
-               y, len(names), penalty, fairness)
+    place = {name: i for i, name in enumerate(names)}
+    table = known.mapInArrow(lambda batches: _chosen(batches, twin, place),
+                             "toxic int, cols array<int>, rate array<float>, change array<float>").toPandas()
+    row = np.repeat(np.arange(len(table)), table["cols"].map(len))
+    flat = lambda name, kind: np.concatenate([np.zeros(0), *table[name]]).astype(kind)
+    col, rate, change = flat("cols", int), flat("rate", float), flat("change", float)
+    changed = change != 0
+    w = _solve((row, col, rate), (row[changed], col[changed], change[changed]), table["toxic"].to_numpy(float), len(names), penalty, fairness)
     return ToxicityModel({name: float(v) for name, v in zip(names, w) if abs(v) > 1e-9}, float(w[-1]))
 
 

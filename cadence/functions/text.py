@@ -52,7 +52,7 @@ def loose_release(title: str = "title", base: str = "baseRefName", labels: str =
     return _loose_release(F.col(title), F.col(base), F.col(labels))
 
 
-_PLAIN = r"^[\x20-\x7e]*$"
+_PLAIN = r"\A[\x20-\x7e]*\z"
 
 
 def _plain(c: Column) -> Column:

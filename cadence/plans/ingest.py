@@ -144,7 +144,7 @@ def incomplete_fetches(pages: DataFrame) -> DataFrame:
 _DECLARED_JSON_KIND = {"string": "string", "time": "string", "integer": "number", "object": "object", "array": "array"}
 
 
-def schema_drift_report(pages: DataFrame, max_depth: int = 32) -> DataFrame:
+def schema_drift_report(pages: DataFrame) -> DataFrame:
     """Every field path seen in nodes with its JSON kinds, flagged against the declared schema.
 
     Nodes are walked level by level: objects expand to their members
@@ -156,7 +156,7 @@ def schema_drift_report(pages: DataFrame, max_depth: int = 32) -> DataFrame:
     nodes = parsed.select("page_id", F.posexplode("_nodes").alias("_pos", "_val"))
     level = nodes.select("page_id", "_pos", F.lit("").alias("_path"), "_val", P.json_kind(F.col("_val")).alias("_kind"))
     found = []
-    for _ in range(max_depth):
+    while True:
         objects = level.where(F.col("_kind") == "object").select(
             "page_id", "_pos", "_path",
             F.explode(F.try_variant_get(F.col("_val"), "$", "map<string,variant>")).alias("_key", "_child"),

@@ -205,7 +205,7 @@ def first_time_contributors(prs: DataFrame) -> DataFrame:
     """Each human author's first merge: when, where, and its month."""
     first = F.min(F.struct(F.col("mergedAt"), _repo().alias("repo")))
     return (
-        prs.where(is_human() & F.col("author.login").isNotNull())
+        prs.where(is_human() & F.col("author.login").isNotNull() & F.col("mergedAt").isNotNull())
         .groupBy(F.col("author.login").alias("login"))
         .agg(first.alias("_f"))
         .select("login", F.col("_f.mergedAt").alias("first_merged_at"), F.col("_f.repo").alias("first_repository"),
@@ -491,32 +491,18 @@ def repository_ownership_coverage(prs: DataFrame, bridge: DataFrame) -> DataFram
     )
 
 
-SMALL_DISTINCT = 64
+def approx_distinct_authors_by_team_month(prs: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Distinct human authors per team and month.
 
-
-def approx_distinct_authors_by_team_month(prs: DataFrame, bridge: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct human authors per team and month: a sketch, exact for small groups.
-
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) gives the
-    estimate in bounded memory. Groups whose estimate is below
-    SMALL_DISTINCT are recounted exactly from their own rows, which are few
-    by definition, so small counts carry no estimation error.
+    Rows are first counted per author, so a team with a large share of all
+    rows is summed before the shuffle and the count is exact at every size.
     """
     paired = attach_teams(prs.where(is_human() & F.col("author.login").isNotNull()), bridge).select(
         "teamName", month_start("mergedAt").alias("month"), F.col("author.login").alias("login")
     )
-    sketched = paired.groupBy("teamName", "month").agg(
-        F.approx_count_distinct("login", rsd).alias("_est"), F.count(F.lit(1)).alias("rows")
-    )
-    small = sketched.where(F.col("_est") < SMALL_DISTINCT).select("teamName", "month")
-    exact = (
-        paired.join(small, ["teamName", "month"], "left_semi")
-        .groupBy("teamName", "month")
-        .agg(F.count_distinct("login").alias("_exact"))
-    )
-    return sketched.join(exact, ["teamName", "month"], "left").select(
-        "teamName", "month", F.coalesce("_exact", "_est").cast("bigint").alias("authors"), "rows"
-    )
+    per_author = paired.groupBy("teamName", "month", "login").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_author.groupBy("teamName", "month").agg(
+        F.count(F.lit(1)).alias("authors"), F.sum("_rows").alias("rows"))
 
 
 # ---------------------------------------------------------------- ownership

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -29,7 +28,7 @@ def build_session(master: str = "local[*]", app: str = "cadence", shuffle_partit
     # Remove checkpoint files once their data is no longer referenced.
     conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     conf.update(extra or {})
-    if "spark.checkpoint.dir" not in conf:
+    if "spark.checkpoint.dir" not in conf and master.startswith("local"):
         conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="cadence-")
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -55,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
+        if not current and not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = current.rsplit("/", 1)[0] if current else tempfile.mkdtemp(prefix="cadence-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
@@ -64,11 +65,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path.replace("file://", "")) if is_local_path(path) else False

@@ -41,9 +41,8 @@ def json_kind(v: Column) -> Column:
     )
 
 
-def _is_integer(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+# A date, or a date and time with an optional offset.
+_ISO_TIME = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
 
 
 def _get(v: Column, path: str) -> Column:
@@ -72,12 +71,13 @@ def _kind_ok(v: Column, kind: str) -> Column:
         return absent | F.try_variant_get(v, "$", "array<variant>").isNotNull()
     s = F.coalesce(F.schema_of_variant(v), F.lit("VOID"))
     if kind == "time":
-        is_time = F.try_variant_get(v, "$", "timestamp").isNotNull()
+        is_time = F.try_variant_get(v, "$", "timestamp").isNotNull() & F.try_variant_get(v, "$", "string").rlike(_ISO_TIME)
         by_kind = F.element_at(F.create_map(F.lit("VOID"), F.lit(True), F.lit("STRING"), is_time), s)
         return F.coalesce(by_kind, F.lit(False))
     if kind not in _KIND_PATTERN:
         raise ValueError(kind)
-    return s.rlike(_KIND_PATTERN[kind])
+    fits = absent | F.try_variant_get(v, "$", "bigint").isNotNull() if kind == "integer" else F.lit(True)
+    return s.rlike(_KIND_PATTERN[kind]) & fits
 
 
 def _as_array(v: Column) -> Column:

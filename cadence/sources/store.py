@@ -27,7 +27,8 @@ PARTITION = "merge_month"
 
 
 def merge_month(ts: str | Column = "mergedAt") -> Column:
-    return F.date_format(utc_day(ts), "yyyy-MM")
+    """The partition of a row; rows without a merge time have one of their own."""
+    return F.coalesce(F.date_format(utc_day(ts), "yyyy-MM"), F.lit("none"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

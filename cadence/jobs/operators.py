@@ -111,19 +111,19 @@ def join_trailing_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_count(spark: SparkSession, folder: str) -> DataFrame:
     """Daily 28-day trailing count of human-authored rows."""
-    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=[0.5])
+    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=[])
     return stats.select("date", F.col("count_28").alias("pr_count"))
 
 
 def window_median(spark: SparkSession, folder: str) -> DataFrame:
     """Daily 28-day trailing exact median of human lead seconds."""
-    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=[0.5])
+    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=[0.5], bucket=marts.HOUR)
     return stats.select("date", F.col("pct_28")[0].alias("median_lead_seconds"))
 
 
 def window_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Daily 28-day trailing exact quartiles of human lead seconds."""
-    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=marts.QUARTILES)
+    stats = R.rolling_stats(_human_days(spark, folder), "day", "lead_seconds", percentiles=marts.QUARTILES, bucket=marts.HOUR)
     return stats.select("date", *[F.col("pct_28")[i].alias(n) for i, n in enumerate(("p25", "median", "p75"))])
 
 

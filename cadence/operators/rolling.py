@@ -15,13 +15,15 @@ Plan, chosen for scale:
    ``explode(sequence(day, least(day + N, end)))``. A trailing window is a
    range join of calendar and rows; the expansion replaces Spark's
    nested-loop plan for an inequality join with a fan-out of at most N + 1.
-3. One pass per (date, keys) computes every lookback at once: conditional
-   sums for counts, and exact percentiles from a sort of the window's
-   values (running sums of multiplicities locate the two ranks around
-   p * (n - 1)). The sort spills, so a hot window need not fit in memory.
-   Spark's ``percentile(value, p, multiplicity)`` aggregate is available
-   as ``method="hash"``, and ``percentile_approx`` sketches as
-   ``approximate=True``.
+3. Locate each wanted rank from running sums of multiplicities over the
+   window's sorted values.
+
+Fine-grained values, such as seconds, hardly collapse in step 1. With
+``bucket`` the first three steps see only whole buckets of values. They tell
+which bucket holds a wanted rank, and only that bucket's values are then read
+from the window's days. So a window costs as much as it has buckets and the
+bucket has distinct values, however many rows it covers, and the result stays
+exact.
 
 The end day is a scalar (a one-row aggregate cross-joined as a broadcast),
 so the whole result stays one lazy plan.
@@ -29,11 +31,13 @@ so the whole result stays one lazy plan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SKETCH_SIZE = 1000  # of a KLL sketch: rank errors stay near 0.3 % of the window
+
 
 def rolling_stats(
     rows: DataFrame,
@@ -46,9 +50,8 @@ def rolling_stats(
     start_day: Column | str | None = None,
     require_rows_in: int | None = None,
     approximate: bool = False,
-    accuracy: int = 10_000,
-    method: str = "sort",
     weight: str | None = None,
+    bucket: int | None = None,
 ) -> DataFrame:
     """Trailing-window statistics for every date, optionally per key.
 
@@ -58,29 +61,21 @@ def rolling_stats(
         value: numeric column summarised by the percentiles (NULLs skipped).
         keys: grouping columns; windows are computed per key combination.
         lookbacks: window lengths N; each window covers N + 1 dates.
-        percentiles: probabilities in [0, 1].
+        percentiles: probabilities in [0, 1]; none for counts alone.
         end_day: last date reported; defaults to the latest day over all rows
             (all keys together). A date literal string or a Column.
         start_day: first date reported; defaults to the earliest day.
         require_rows_in: keep only dates whose window of this lookback holds
             a row; defaults to the longest lookback.
-        approximate: use ``percentile_approx`` sketches instead of exact
-            percentiles. Each window then needs memory bounded by the sketch
-            size, not by its number of distinct values; the rank error is at
-            most ``1 / accuracy`` of the window and the result is always one of
-            the window's values. Counts stay exact.
-        accuracy: sketch accuracy for the approximate mode.
+        approximate: summarise each day in a sketch and merge the sketches of
+            a window, for whole-number values. A percentile is then one of the
+            window's values, with a rank error well under 1 % of the window.
+            Counts stay exact.
         weight: optional integer column giving each row's multiplicity (rows
             already counted per value); rows with weight 0 or less are dropped.
-        method: how exact percentiles are found. ``"distributed"`` range-
-            partitions each window's values so that a window holding a large
-            share of all rows is split across tasks (see
-            ``cadence.operators.quantiles``). ``"sort"`` (default) sorts
-            each (date, keys) window by value and reads the two ranks that
-            bracket p * (n - 1) from running sums of multiplicities; the sort
-            spills to disk, so no window has to fit in memory. ``"hash"``
-            uses Spark's ``percentile`` aggregate, whose buffer is an
-            in-memory map of the window's distinct values.
+        bucket: width of the value buckets in which ranks are located first.
+            Worth it for values with many distinct ones a day; the result is
+            the same.
 
     Returns:
         ``date, *keys`` then, for each lookback N, ``count_N`` (bigint) and
@@ -95,80 +90,93 @@ def rolling_stats(
     required = longest if require_rows_in is None else int(require_rows_in)
     if required not in lookbacks:
         raise ValueError("require_rows_in must be one of the lookbacks")
-    probs = F.array(*[F.lit(float(p)) for p in percentiles])
+    if approximate and weight is not None:
+        raise ValueError("sketched percentiles take no weights")
 
     w = F.lit(1).cast("bigint") if weight is None else F.col(weight).cast("bigint")
     projected = rows.select(F.col(day).alias("_day"), *[F.col(k) for k in keys], F.col(value).alias("_v"),
                             w.alias("_w")).where(F.col("_day").isNotNull() & (F.col("_w") > 0))
+
+    def expanded(counted: DataFrame) -> DataFrame:
+        """Each row once for every date whose longest window holds it, with its age there."""
+        # The start needs no bound: every row expands from its own day, which is
+        # never before the first day. Only a missing end day needs a pass over
+        # the rows, and it reads just their day column.
+        if end_day is None:
+            framed = counted.crossJoin(F.broadcast(projected.agg(F.max("_day").alias("_end"))))
+        else:
+            framed = counted.withColumn("_end", _as_date(end_day))
+        first = F.col("_day") if start_day is None else F.greatest("_day", _as_date(start_day))
+        last = F.least(F.date_add("_day", longest), F.col("_end"))
+        return framed.select(*counted.columns, F.explode(F.when(first <= last, F.sequence(first, last))).alias("date")
+                             ).withColumn("_age", F.datediff("date", "_day"))
+
+    group, probs = ["date", *keys], [float(p) for p in percentiles]
     if approximate:
-        if weight is not None:
-            raise ValueError("sketched percentiles take no weights")
-        # Sketches take no weights, so rows are expanded one by one.
-        counted = projected.withColumnRenamed("_w", "_n")
+        daily = projected.groupBy("_day", *keys).agg(
+            F.sum("_w").alias("_n"), F.kll_sketch_agg_bigint(F.col("_v").cast("bigint"), SKETCH_SIZE).alias("_s"))
+        out = _sketched(expanded(daily), group, lookbacks, probs)
+    elif not probs:
+        out = _counted(expanded(projected.groupBy("_day", *keys).agg(F.sum("_w").alias("_n"))), group, lookbacks)
     else:
         counted = projected.groupBy("_day", *keys, "_v").agg(F.sum("_w").alias("_n"))
+        if bucket is None:
+            located = _located(expanded(counted), group, lookbacks, probs)
+            out = _interpolated(located, group, lookbacks, probs, lambda n, i, side: F.col(f"_{side}{n}_{i}.value"))
+        else:
+            cell = F.floor(F.col("_v") / bucket)
+            coarse = counted.groupBy("_day", *keys, cell.alias("_v")).agg(F.sum("_n").alias("_n"))
+            located = _located(expanded(coarse), group, lookbacks, probs, merge=True)
+            out = _refined(located, counted.withColumn("_cell", cell), keys, lookbacks, probs)
+    return out if required == longest else out.where(F.col(f"count_{required}") > 0)
 
-    # The start needs no bound: every row expands from its own day, which is
-    # never before the first day. Only a missing end day needs a pass over
-    # the rows, and it reads just their day column.
-    if end_day is None:
-        bounds = projected.agg(F.max("_day").alias("_end"))
-        framed = counted.crossJoin(F.broadcast(bounds))
-    else:
-        framed = counted.withColumn("_end", _as_date(end_day))
-    framed = framed.withColumn("_start", F.col("_day") if start_day is None else _as_date(start_day))
-
-    last = F.least(F.date_add("_day", longest), F.col("_end"))
-    first = F.greatest(F.col("_day"), F.col("_start"))
-    expanded = framed.select(
-        "_day", *keys, "_v", "_n",
-        F.explode(F.when(first <= last, F.sequence(first, last))).alias("date"),
-    ).withColumn("_age", F.datediff("date", "_day"))
-
-    if not approximate and method == "sort":
-        return _sorted_percentiles(expanded, keys, lookbacks, longest, required, list(percentiles))
-    if not approximate and method == "distributed":
-        return _distributed_percentiles(expanded, keys, lookbacks, longest, required, list(percentiles))
-
-    def pct(v: Column) -> Column:
-        if approximate:
-            return F.percentile_approx(v.cast("double"), probs, accuracy).cast("array<double>")
-        return F.percentile(v, probs, F.col("_n"))
 
-    aggs = []
-    for n in lookbacks:
-        inside = F.col("_age") <= F.lit(n)
-        if n == longest:
-            aggs.append(F.sum("_n").alias(f"count_{n}"))
-            aggs.append(pct(F.col("_v")).alias(f"pct_{n}"))
-        else:
-            aggs.append(F.sum(F.when(inside, F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}"))
-            aggs.append(pct(F.when(inside, F.col("_v"))).alias(f"pct_{n}"))
-    out = expanded.groupBy("date", *keys).agg(*aggs)
-    if required != longest:
-        out = out.where(F.col(f"count_{required}") > 0)
-    return out
+def _inside(n: int) -> Column:
+    return F.col("_age") <= F.lit(n)
+
+
+def _counted(expanded: DataFrame, group: list[str], lookbacks: list[int]) -> DataFrame:
+    """Counts alone."""
+    none = F.lit(None).cast("array<double>")
+    counts = expanded.groupBy(*group).agg(
+        *[F.sum(F.when(_inside(n), F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}") for n in lookbacks])
+    return counts.select(*group, *[c for n in lookbacks for c in (F.col(f"count_{n}"), none.alias(f"pct_{n}"))])
 
 
-def _sorted_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[int], longest: int,
-                        required: int, probs: list[float]) -> DataFrame:
-    """Exact interpolated percentiles from one sort per (date, keys) window.
+def _sketched(expanded: DataFrame, group: list[str], lookbacks: list[int], probs: list[float]) -> DataFrame:
+    """Counts, and percentiles from the merged sketches of a window's days."""
+    merged = expanded.groupBy(*group).agg(*[c for n in lookbacks for c in (
+        F.sum(F.when(_inside(n), F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}"),
+        F.kll_merge_agg_bigint(F.when(_inside(n), F.col("_s"))).alias(f"_s{n}"))])
+    ranks = F.array(*[F.lit(p) for p in probs])
+    found = lambda n: F.when(F.kll_sketch_get_n_bigint(f"_s{n}") > 0,
+                             F.kll_sketch_get_quantile_bigint(F.col(f"_s{n}"), ranks).cast("array<double>"))
+    return merged.select(*group, *[c for n in lookbacks for c in (F.col(f"count_{n}"), found(n).alias(f"pct_{n}"))])
+
+
+def _located(expanded: DataFrame, group: list[str], lookbacks: list[int], probs: list[float],
+             merge: bool = False) -> DataFrame:
+    """Counts of each window, and the values at the two ranks around each percentile.
 
     Rows carry a multiplicity ``_n``. For lookback N, a row holds the
     positions [before, before + m) of the window's sorted non-NULL values,
     where m is its multiplicity inside N and ``before`` the running sum of
-    multiplicities of smaller values. The value at position k is the row
-    whose range holds k; a percentile interpolates between positions
-    floor(p * (n - 1)) and ceil(p * (n - 1)). The window and the grouping
-    share the (date, keys) partitioning, so there is one shuffle.
+    multiplicities of smaller values. The value at position k is that of the
+    row whose range holds k. The window and the grouping share the (date,
+    keys) partitioning, so there is one shuffle.
+
+    Returns, for each lookback N and percentile i, ``count_N``, ``_totN`` (non-NULL
+    values), and ``_loN_i`` and ``_hiN_i`` as ``struct<value, before>``. With
+    ``merge``, a value is one row for all its days, so ``before`` counts
+    smaller values only.
     """
-    group = ["date", *keys]
     cols = []
     for n in lookbacks:
-        inside = F.col("_age") <= F.lit(n)
-        cols.append(F.when(inside, F.col("_n")).otherwise(F.lit(0)).alias(f"_c{n}"))
-        cols.append(F.when(inside & F.col("_v").isNotNull(), F.col("_n")).otherwise(F.lit(0)).alias(f"_m{n}"))
+        cols.append(F.when(_inside(n), F.col("_n")).otherwise(F.lit(0)).alias(f"_c{n}"))
+        cols.append(F.when(_inside(n) & F.col("_v").isNotNull(), F.col("_n")).otherwise(F.lit(0)).alias(f"_m{n}"))
     rows = expanded.select(*group, "_v", *cols)
+    if merge:
+        rows = rows.groupBy(*group, "_v").agg(*[F.sum(f"_{x}{n}").alias(f"_{x}{n}") for n in lookbacks for x in "cm"])
     whole = Window.partitionBy(*group)
     running = whole.orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = rows.select(
@@ -178,51 +186,67 @@ def _sorted_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[in
     )
     aggs = []
     for n in lookbacks:
-        aggs.append(F.sum(f"_c{n}").alias(f"count_{n}"))
-        tot, end, m = F.col(f"_tot{n}"), F.col(f"_end{n}"), F.col(f"_m{n}")
-        start = end - m
+        aggs += [F.sum(f"_c{n}").alias(f"count_{n}"), F.max(f"_tot{n}").alias(f"_tot{n}")]
+        end, m = F.col(f"_end{n}"), F.col(f"_m{n}")
+        before = end - m
         for i, p in enumerate(probs):
-            h = F.lit(p) * (tot - F.lit(1)).cast("double")
-            for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
-                holds = (m > 0) & (start <= k) & (k < end)
-                aggs.append(F.max(F.when(holds, F.col("_v"))).alias(f"_{side}{n}_{i}"))
-            aggs.append(F.max(h - F.floor(h)).alias(f"_f{n}_{i}"))
-    out = ranked.groupBy(*group).agg(*aggs)
+            for side, k in _ranks(n, p).items():
+                holds = (m > 0) & (before <= k) & (k < end)
+                found = F.struct(F.col("_v").alias("value"), before.alias("before"))
+                aggs.append(F.max(F.when(holds, found)).alias(f"_{side}{n}_{i}"))
+    return ranked.groupBy(*group).agg(*aggs)
+
+
+def _ranks(n: int, p: float) -> dict[str, Column]:
+    """The positions between which a percentile of lookback n lies."""
+    h = F.lit(p) * (F.col(f"_tot{n}") - F.lit(1)).cast("double")
+    return {"lo": F.floor(h), "hi": F.ceil(h)}
+
+
+def _interpolated(located: DataFrame, group: list[str], lookbacks: list[int], probs: list[float],
+                  value: Callable[[int, int, str], Column]) -> DataFrame:
+    """The operator's result columns from the values at each percentile's two ranks."""
     result = [F.col(c) for c in group]
     for n in lookbacks:
-        result.append(F.col(f"count_{n}"))
         parts = []
-        for i in range(len(probs)):
-            lo, hi, frac = (F.col(f"_lo{n}_{i}").cast("double"), F.col(f"_hi{n}_{i}").cast("double"),
-                            F.col(f"_f{n}_{i}"))
-            parts.append(lo + frac * (hi - lo))
-        result.append(F.when(F.col(f"_lo{n}_0").isNull(), F.lit(None).cast("array<double>"))
-                      .otherwise(F.array(*parts)).alias(f"pct_{n}"))
-    out = out.select(*result)
-    if required != longest:
-        out = out.where(F.col(f"count_{required}") > 0)
-    return out
+        for i, p in enumerate(probs):
+            h = F.lit(p) * (F.col(f"_tot{n}") - F.lit(1)).cast("double")
+            lo, hi = value(n, i, "lo").cast("double"), value(n, i, "hi").cast("double")
+            parts.append(lo + (h - F.floor(h)) * (hi - lo))
+        result += [F.col(f"count_{n}"), F.when(F.col(f"_tot{n}") > 0, F.array(*parts)).alias(f"pct_{n}")]
+    return located.select(*result)
 
 
-def _distributed_percentiles(expanded: DataFrame, keys: list[str], lookbacks: list[int], longest: int,
-                             required: int, probs: list[float]) -> DataFrame:
-    """Counts by one grouped aggregate; percentiles by ``weighted_percentiles``,
-    which splits a hot (date, keys) window across tasks."""
-    from cadence.operators.quantiles import weighted_percentiles
+def _refined(located: DataFrame, counted: DataFrame, keys: list[str], lookbacks: list[int], probs: list[float]) -> DataFrame:
+    """Replace located buckets by the exact values at the wanted ranks.
 
+    Args:
+        located: the result of ``_located`` on buckets.
+        counted: ``_day, *keys, _v, _n`` and the bucket ``_cell`` of each value.
+    """
     group = ["date", *keys]
-    inside = {n: F.col("_age") <= F.lit(n) for n in lookbacks}
-    counts = expanded.groupBy(*group).agg(
-        *[F.sum(F.when(inside[n], F.col("_n")).otherwise(F.lit(0))).alias(f"count_{n}") for n in lookbacks]
-    )
-    if required != longest:
-        counts = counts.where(F.col(f"count_{required}") > 0)
-    weights = {f"pct_{n}": F.when(inside[n], F.col("_n")).otherwise(F.lit(0)) for n in lookbacks}
-    pcts = weighted_percentiles(expanded, group, "_v", weights, probs)
-    cols = [*group]
-    for n in lookbacks:
-        cols += [f"count_{n}", f"pct_{n}"]
-    return counts.join(pcts, group, "left").select(*cols)
+    kept = [c for n in lookbacks for c in (f"count_{n}", f"_tot{n}")]
+    wanted = [F.struct(F.lit(n).alias("n"), k.alias("rank"), F.col(f"_{side}{n}_{i}.value").alias("cell"),
+                       F.col(f"_{side}{n}_{i}.before").alias("before"))
+              for n in lookbacks for i, p in enumerate(probs) for side, k in _ranks(n, p).items()]
+    each = located.select(*group, F.struct(*kept).alias("_kept"), F.explode(F.array_distinct(F.array(*wanted))).alias("_w"))
+    days = each.select("*", F.explode(F.sequence(F.date_sub("date", F.col("_w.n")), F.col("date"))).alias("_on"))
+    values = counted.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_day", "_cell", "_v", "_n")
+    same = (F.col("_on") == F.col("_day")) & (F.col("_w.cell") == F.col("_cell"))
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    # A left join: windows without any value keep their counts.
+    found = days.join(values, same, "left").groupBy(*group, "_kept", "_w", "_v").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"))
+    running = Window.partitionBy(*group, "_kept", "_w").orderBy(F.col("_v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    end = F.col("_w.before") + F.sum("_n").over(running)
+    placed = found.select(*group, "_kept", "_w", "_v", "_n", end.alias("_end"))
+    holds = (F.col("_end") - F.col("_n") <= F.col("_w.rank")) & (F.col("_w.rank") < F.col("_end"))
+    at = {(n, i, side): F.max(F.when(holds & (F.col("_w.n") == n) & (F.col("_w.rank") == k), F.col("_v")))
+          for n in lookbacks for i, p in enumerate(probs) for side, k in _ranks(n, p).items()}
+    flat = placed.select("*", *[F.col(f"_kept.{c}") for c in kept])
+    picked = flat.groupBy(*group, *kept).agg(*[c.alias(f"_{side}{n}_{i}") for (n, i, side), c in at.items()])
+    return _interpolated(picked, group, lookbacks, probs, lambda n, i, side: F.col(f"_{side}{n}_{i}"))
 
 
 def _as_date(value: Column | str) -> Column:

@@ -22,6 +22,7 @@ from cadence.schemas import PULL_REQUEST_COLUMNS
 LOOKBACK_DAYS = 28
 SHORT_LOOKBACK_DAYS = 7
 QUARTILES = (0.25, 0.5, 0.75)
+HOUR = 3600  # seconds
 
 
 def _as_of(as_of: dt.date | str | Column | None) -> Column:
@@ -35,7 +36,7 @@ def _as_of(as_of: dt.date | str | Column | None) -> Column:
 def process_time_history(prs: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Daily trailing count and median lead time of pull requests by human authors."""
     rows = prs.where(is_human()).select(utc_day("mergedAt").alias("day"), lead_seconds().alias("lead"))
-    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5])
+    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], bucket=HOUR)
     return stats.select(
         "date",
         F.col(f"count_{lookback}").alias("pr_count"),
@@ -47,7 +48,7 @@ def deploy_count(prs: DataFrame, as_of: dt.date | str | Column | None = None,
                  lookback: int = LOOKBACK_DAYS) -> DataFrame:
     """Daily trailing count and median lead time of releases, up to as_of (default today)."""
     rows = prs.where(is_release()).select(utc_day("mergedAt").alias("day"), lead_seconds().alias("lead"))
-    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], end_day=_as_of(as_of))
+    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], end_day=_as_of(as_of), bucket=HOUR)
     return stats.select(
         "date",
         F.col(f"count_{lookback}").alias("deploy_count"),

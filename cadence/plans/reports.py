@@ -347,25 +347,25 @@ def process_time_history_quartiles(prs: DataFrame, approximate: bool = False) ->
     ).orderBy(F.desc("date"))
 
 
-def approx_process_time_history(prs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_process_time_history(prs: DataFrame) -> DataFrame:
     """Daily 28-day count (exact) and median lead time (bounded rank error)."""
     rows = prs.where(is_human()).select(utc_day("mergedAt").alias("day"), lead_seconds().alias("lead"))
     n = LOOKBACK_DAYS
-    stats = rolling_stats(rows, "day", "lead", lookbacks=[n], percentiles=[0.5], approximate=True, accuracy=accuracy)
+    stats = rolling_stats(rows, "day", "lead", lookbacks=[n], percentiles=[0.5], approximate=True)
     return stats.select(
         "date", F.col(f"count_{n}").alias("pr_count"),
         (F.col(f"pct_{n}")[0] / HOUR).alias("process_time_hour_median"),
     ).orderBy(F.desc("date"))
 
 
-def approx_process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per team, daily 28-day and 7-day exact counts and sketched quartiles of whole-hour lead time."""
     paired = attach_teams(prs.where(is_human()), bridge).select(
         "teamName", utc_day("mergedAt").alias("day"), lead_hours().alias("hours")
     )
     long_, short = LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
     stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[short, long_],
-                          percentiles=QUARTILES, require_rows_in=short, approximate=True, accuracy=accuracy)
+                          percentiles=QUARTILES, require_rows_in=short, approximate=True)
     return stats.select(
         "date",
         "teamName",

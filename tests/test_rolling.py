@@ -46,15 +46,15 @@ row = st.tuples(st.integers(0, 40), st.sampled_from(["a", "b"]), st.one_of(st.no
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(row, min_size=1, max_size=40))
-def test_methods_match_brute_force(spark, data):
+def test_windows_match_brute_force(spark, data):
     rows = [(BASE + dt.timedelta(days=d), k, v) for d, k, v in data]
     df = spark.createDataFrame(rows, "day date, k string, v long")
     lookbacks, probs = [3, 10], [0.25, 0.5, 0.9]
     want = brute(rows, lookbacks, probs, 3)
-    for method in ("sort", "hash", "distributed"):
+    for bucket in (None, 7):
         got = {}
         for r in rolling_stats(df, "day", "v", keys=["k"], lookbacks=lookbacks, percentiles=probs,
-                               require_rows_in=3, method=method).collect():
+                               require_rows_in=3, bucket=bucket).collect():
             got[(r["date"], r["k"])] = [(r[f"count_{n}"], r[f"pct_{n}"]) for n in lookbacks]
         assert set(got) == set(want)
         for key, expected in want.items():

@@ -1,9 +1,9 @@
 """Entry points for page reading, loading and table maintenance.
 
-Jobs that change a table never write into ``folder``: they first copy the
-stored table into a new table location under the session's
-``spark.checkpoint.dir`` and apply their change there, returning the
-result read back. The range jobs default to calendar year 2024 (UTC).
+Jobs that change a table never write into ``folder``. By default their
+result goes to a new table location under the session's
+``spark.checkpoint.dir`` and is read back; jobs that run again and again
+take the location of a table to keep up to date. The range jobs default to calendar year 2024 (UTC).
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def read_team_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """Slice fetches with a page number lacking a usable copy, or whose last usable page says more follow."""
-    return ingest.incomplete_fetches(_pages(spark, folder))
+    return ingest.incomplete_fetches(staged_pages(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,13 +118,28 @@ def import_teams(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_teams(spark, tables.team_pages(spark, folder), new_work_dir(spark, "teams"))
 
 
-def working_copy(spark: SparkSession, folder: str, name: str = "pull_requests") -> str:
-    """Copy a stored table of ``folder`` into a new month-partitioned table location."""
-    path = new_work_dir(spark, name)
-    store.write_stored(tables.read_table(spark, folder, name), path)
+def working_copy(spark: SparkSession, folder: str, path: str | None = None) -> str:
+    """The location of a month-partitioned table that jobs may change.
+
+    A table that ``path`` already holds is kept as it is. Otherwise the stored
+    pull requests of ``folder`` are copied there, or to a new location.
+    """
+    path = path or new_work_dir(spark, "pull_requests")
+    if not store.path_exists(spark, path):
+        store.write_stored(tables.pull_requests(spark, folder), path, mode="error")
     return path
 
 
+def _with_range(spark: SparkSession, folder: str, batch: DataFrame, start, end, table: str | None = None) -> DataFrame:
+    """The stored rows with a merge-time range replaced by batch: in a kept table, or written once to a new one."""
+    if table is not None:
+        return store.replace_range(spark, working_copy(spark, folder, table), batch, start, end)
+    path = new_work_dir(spark, "pull_requests")
+    kept = store.outside_range(tables.pull_requests(spark, folder), start, end)
+    store.write_stored(kept.select(*PULL_REQUEST_COLUMNS).unionByName(batch.select(*PULL_REQUEST_COLUMNS)), path)
+    return store.read_stored(spark, path)
+
+
 # The stored table after deleting the default range, and the NDJSON round
 # trip, stated in DuckDB SQL over the given tables.
 DELETE_MERGED_RANGE_SQL = f"""
@@ -135,12 +150,10 @@ EXPORT_PULL_REQUESTS_NDJSON_SQL = "SELECT * FROM pull_requests"
 
 
 def delete_merged_range(spark: SparkSession, folder: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END) -> DataFrame:
-    """Remove rows merged in [start, end] from a working copy of the stored table."""
+                        end: str = DEFAULT_END, table: str | None = None) -> DataFrame:
+    """Remove rows merged in [start, end] from the table at ``table``, or from a new copy of the stored one."""
     prepare(spark)
-    path = working_copy(spark, folder)
-    empty = spark.createDataFrame([], PULL_REQUEST_SCHEMA)
-    return store.replace_range(spark, path, empty, start, end)
+    return _with_range(spark, folder, spark.createDataFrame([], PULL_REQUEST_SCHEMA), start, end, table)
 
 
 def load_range(spark: SparkSession, pages: DataFrame, path: str, start, end, org: str = DEFAULT_ORG) -> DataFrame:
@@ -151,21 +164,23 @@ def load_range(spark: SparkSession, pages: DataFrame, path: str, start, end, org
 
 
 def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_START,
-                         end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
-    """Load one merge-time range from the landed pages into a working copy of the stored table."""
+                         end: str = DEFAULT_END, org: str = DEFAULT_ORG, table: str | None = None) -> DataFrame:
+    """Load one merge-time range from the landed pages.
+
+    With ``table``, the table there is updated in place, and created from the
+    stored one on first use. Otherwise the result goes to a new location.
+    """
     pages = staged_pages(spark, folder)
-    path = working_copy(spark, folder)
-    return load_range(spark, pages, path, start, end, org)
+    quarantine(spark, pages, new_work_dir(spark, "quarantine"))
+    return _with_range(spark, folder, P.fetched_pull_requests(pages, org, start, end), start, end, table)
 
 
 def reindex_and_promote(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
     """Backfill the range into a fresh staging table, then promote it into the live table."""
     pages = staged_pages(spark, folder)
-    live = working_copy(spark, folder)
     staging = new_work_dir(spark, "pull_requests_reindex")
-    load_range(spark, pages, staging, start, end, org)
-    return promote(spark, staging, live, start, end)
+    return _with_range(spark, folder, load_range(spark, pages, staging, start, end, org), start, end)
 
 
 def promote(spark: SparkSession, staging: str, live: str, start, end) -> DataFrame:
@@ -179,7 +194,7 @@ def promote(spark: SparkSession, staging: str, live: str, start, end) -> DataFra
 
 def upsert_pull_requests(spark: SparkSession, folder: str, org: str = DEFAULT_ORG) -> DataFrame:
     """Merge the latest copy of every fetched id into a working copy of the stored table."""
-    pages = _pages(spark, folder)
+    pages = staged_pages(spark, folder)
     path = working_copy(spark, folder)
     return store.upsert_by_id(spark, path, P.fetched_pull_requests(pages, org))
 
@@ -222,13 +237,19 @@ def append_with_schema_evolution(spark: SparkSession, folder: str, org: str = DE
                       F.col("isDraft").cast("boolean"))
 
 
-def apply_import_runs(spark: SparkSession, folder: str, batch_size: int | None = None) -> DataFrame:
-    """Replay the recorded import requests of ``folder`` into a working copy of its tables."""
+def apply_import_runs(spark: SparkSession, folder: str, batch_size: int | None = None, work: str | None = None,
+                      stop_after: int | None = None) -> DataFrame:
+    """Replay the recorded import requests of ``folder``.
+
+    The live table, the staging table and the list of finished requests lie
+    under ``work``, a new location by default. A later call with the same
+    ``work`` goes on after the last finished request.
+    """
     pages = staged_pages(spark, folder)
-    live = working_copy(spark, folder)
-    staging = new_work_dir(spark, "pull_requests_reindex")
-    state = new_work_dir(spark, "import-runs-state")
-    return runs.replay_import_runs(spark, tables.import_runs(spark, folder), pages, live, staging, state, batch_size)
+    work = work or new_work_dir(spark, "import-runs")
+    live = working_copy(spark, folder, f"{work}/pull_requests")
+    return runs.replay_import_runs(spark, tables.import_runs(spark, folder), pages, live, f"{work}/pull_requests_reindex",
+                                   f"{work}/state", batch_size, stop_after)
 
 
 def daily_refresh(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
@@ -253,10 +274,10 @@ def daily_refresh(spark: SparkSession, folder: str, day: dt.date | None = None)
     results = {
         "teams_repositories_relation": bridge,
         "process_time_history": marts.process_time_history(prs),
-        "deploy_count": marts.deploy_count(prs, day),
+        "deploy_count": marts.deploy_count(prs, end.date()),
         "process_time_by_team_name": marts.process_time_by_team_name(prs, bridge),
         "process_time_history_by_team_name": marts.process_time_history_by_team_name(prs, bridge),
-        "deploy_count_by_team_name": marts.deploy_count_by_team_name(prs, bridge, day),
+        "deploy_count_by_team_name": marts.deploy_count_by_team_name(prs, bridge, end.date()),
     }
     counts = []
     for name, df in results.items():

@@ -95,7 +95,7 @@ def weighted_percentiles(
     for c in conds[1:]:
         hit = hit | c
     picked = positioned.where(hit).groupBy(*group).agg(*aggs)
-    present = counted.select(*group).distinct()
+    present = per_part.select(*group).distinct()
     out = join_null_safe(present, picked, group, "left")
     result = [F.col(g) for g in group]
     for n in names:

@@ -69,7 +69,7 @@ def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
     chosen = complete.agg(F.max("fetch_id").alias("fetch_id"))
     chosen_pages = latest.join(F.broadcast(chosen), "fetch_id").select("page_id")
     nodes = P.team_nodes(team_pages, ("page_id",))
-    return nodes.join(F.broadcast(chosen_pages), "page_id", "left_semi").select(
+    return nodes.join(chosen_pages, "page_id", "left_semi").select(
         "name", F.coalesce("repositories", F.struct(F.array().cast("array<struct<nameWithOwner:string>>")
                                                     .alias("nodes"))).alias("repositories")
     )

@@ -4,9 +4,9 @@
   behaviour, trained on logins whose type is known, to flag accounts
   registered as users that behave like automation.
 * Lead-time regression: a ridge-regularised linear model (Spark MLlib)
-  predicting log lead time from size, reviews, and one-hot repository,
+  predicting log lead time from size, reviews, and hashed repository,
   branch and author type, trained on earlier merges and scored on the
-  latest ones. Sparse one-hot features keep it cheap with many
+  latest ones. Hashed features keep it cheap with many
   repositories; deep tree ensembles overfit the repository index here.
 * Lead-time forecast: per-team linear trends (``regr_slope`` and
   ``regr_intercept`` aggregates) over the recent daily 28-day series,
@@ -15,10 +15,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import is_release, lead_hours, lead_seconds, utc_day
+from cadence.functions.columns import lead_hours, lead_seconds, utc_day
 
 # Patterns of automated changes: dependency bumps and generated branches.
 AUTOMATION_TITLE = r"^(Bump |Update dependency |chore\(deps\)|\[Snyk\]|Auto-?merge)"
@@ -66,11 +66,12 @@ def login_behaviour(prs: DataFrame) -> DataFrame:
     )
 
 
-def bot_author_classifier(prs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def bot_author_classifier(prs: DataFrame, threshold: float = 0.5, held_out: Column | None = None) -> DataFrame:
     """Per login: known type, probability of being automation, and whether the bot filter misses it.
 
     Trained on logins typed 'Bot' or 'User'; every login is scored. A login
     is flagged when it is not typed 'Bot' yet scores at least ``threshold``.
+    Logins for which ``held_out`` is true are scored but not learnt from.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -81,6 +82,8 @@ def bot_author_classifier(prs: DataFrame, threshold: float = 0.5) -> DataFrame:
     labelled = feats.where(F.col("typename").isin("Bot", "User")).withColumn(
         "label", (F.col("typename") == "Bot").cast("double")
     )
+    if held_out is not None:
+        labelled = labelled.where(~held_out)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=LOGIN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
@@ -124,20 +127,16 @@ def lead_time_regression(prs: DataFrame, holdout: float = 0.2, reg: float = 0.1)
     merge day, actual and predicted hours and the absolute error.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher
     from pyspark.ml.regression import LinearRegression
 
     rows = regression_rows(prs)
     cut = rows.agg(F.percentile_approx(F.unix_seconds("mergedAt"), 1.0 - holdout).alias("_cut"))
     split = rows.crossJoin(F.broadcast(cut)).withColumn("_train", F.unix_seconds("mergedAt") < F.col("_cut"))
     train, test = split.where("_train"), split.where(~F.col("_train"))
-    cats = REGRESSION_CATEGORIES
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=cats, outputCols=[f"{c}_idx" for c in cats], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in cats] + REGRESSION_NUMERIC, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0),
+        FeatureHasher(inputCols=REGRESSION_CATEGORIES + REGRESSION_NUMERIC, outputCol="features", numFeatures=1 << 16),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="l-bfgs"),
     ])
     model = pipeline.fit(train)
     predicted = F.expm1(F.col("prediction"))
@@ -148,15 +147,21 @@ def lead_time_regression(prs: DataFrame, holdout: float = 0.2, reg: float = 0.1)
     )
 
 
-def linear_forecast(series: DataFrame, keys: list[str], value: str, fit_days: int, horizon_weeks: int) -> DataFrame:
+def linear_forecast(series: DataFrame, keys: list[str], value: str, fit_days: int, horizon_weeks: int,
+                    last_day: DataFrame | None = None) -> DataFrame:
     """Extend each key's recent daily series linearly, one point per week ahead.
 
     The trend is fitted over the last ``fit_days`` days of each key's series
     with the ``regr_slope`` and ``regr_intercept`` aggregates, in one grouped
-    pass; x is the day number relative to the key's last day.
+    pass; x is the day number relative to the last day. That is each key's
+    own, or the one in ``last_day`` (one row, ``_last``) for all keys; keys
+    without a value in the days before it get no forecast.
     """
-    last = series.groupBy(*keys).agg(F.max("date").alias("_last"))
-    recent = series.join(last, keys).where(F.col("date") > F.date_sub("_last", fit_days)).withColumn(
+    if last_day is None:
+        dated = series.join(series.groupBy(*keys).agg(F.max("date").alias("_last")), keys)
+    else:
+        dated = series.crossJoin(F.broadcast(last_day)).where(F.col("date") <= F.col("_last"))
+    recent = dated.where(F.col("date") > F.date_sub("_last", fit_days)).withColumn(
         "_x", F.datediff("date", "_last").cast("double")
     )
     fits = recent.where(F.col(value).isNotNull()).groupBy(*keys, "_last").agg(
@@ -176,21 +181,25 @@ def linear_forecast(series: DataFrame, keys: list[str], value: str, fit_days: in
 
 
 def lead_time_forecast(prs: DataFrame, bridge: DataFrame, fit_days: int = 90, horizon_weeks: int = 4) -> DataFrame:
-    """Per allow-listed team: 28-day median lead time and release count forecast weeks ahead."""
+    """Per allow-listed team: 28-day median lead time and release count forecast weeks ahead.
+
+    All forecasts start from the last merge day of the data. The release
+    series has no row for a day without releases in its window; here such a
+    day counts 0.
+    """
     from cadence.plans.marts import deploy_count_by_team_name, process_time_history_by_team_name
 
     lead = process_time_history_by_team_name(prs, bridge).select(
         "teamName", "date", F.col("time_to_merge_hours_median").alias("v")
     )
-    releases = deploy_count_by_team_name(prs, bridge, as_of=None).select(
-        "teamName", "date", F.col("deploy_count").cast("double").alias("v")
-    )
-    # The release series may run past the last release; fit on days with releases.
-    rel_last = prs.where(is_release()).agg(F.max(utc_day("mergedAt")).alias("_d"))
-    releases = releases.join(F.broadcast(rel_last), F.col("date") <= F.col("_d")).drop("_d")
-    out_lead = linear_forecast(lead, ["teamName"], "v", fit_days, horizon_weeks).withColumn(
+    counts = deploy_count_by_team_name(prs, bridge).select("teamName", "date", F.col("deploy_count").cast("double").alias("v"))
+    last = prs.agg(F.max(utc_day("mergedAt")).alias("_last"))
+    days = F.explode(F.sequence(F.date_sub("_last", fit_days - 1), F.col("_last"))).alias("date")
+    every = counts.select("teamName").distinct().crossJoin(F.broadcast(last)).select("teamName", days)
+    releases = every.join(counts, ["teamName", "date"], "left").na.fill(0.0, ["v"])
+    out_lead = linear_forecast(lead, ["teamName"], "v", fit_days, horizon_weeks, last).withColumn(
         "metric", F.lit("median_lead_hours_28d"))
-    out_rel = linear_forecast(releases, ["teamName"], "v", fit_days, horizon_weeks).withColumn(
+    out_rel = linear_forecast(releases, ["teamName"], "v", fit_days, horizon_weeks, last).withColumn(
         "metric", F.lit("release_count_28d"))
     both = out_lead.unionByName(out_rel)
     return both.select("teamName", "metric", "horizon_week", "forecast_date",

@@ -407,16 +407,11 @@ def team_lead_time_ranking(prs: DataFrame, bridge: DataFrame, day: dt.date | str
         "teamName", utc_day("mergedAt").alias("day"), lead_hours().alias("hours")
     )
     long_, short = LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
-    if day is not None:
-        target = F.lit(str(day)).cast("date")
-        paired = paired.where(F.col("day").between(F.date_sub(target, long_), target))
-        stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[short, long_],
-                              percentiles=[0.5], require_rows_in=short, end_day=target, start_day=target)
-    else:
-        stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[short, long_],
-                              percentiles=[0.5], require_rows_in=short)
-        last = stats.agg(F.max("date").alias("_last"))
-        stats = stats.join(F.broadcast(last), F.col("date") == F.col("_last")).drop("_last")
+    day = day or paired.agg(F.max("day")).first()[0]
+    target = F.lit(None if day is None else str(day)).cast("date")
+    paired = paired.where(F.col("day").between(F.date_sub(target, long_), target))
+    stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[short, long_],
+                          percentiles=[0.5], require_rows_in=short, end_day=target, start_day=target)
     ranked = stats.select(
         "teamName", F.col(f"count_{long_}").alias("pr_count"), F.col(f"pct_{long_}")[0].alias("median_lead_hours")
     ).where(F.col("median_lead_hours").isNotNull())
@@ -570,7 +565,7 @@ def duplicate_pull_request_report(prs: DataFrame) -> DataFrame:
     max and non-NULL counts), never a collected list of copies.
     """
     dup_ids = prs.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-    rows = prs.join(broadcast_if_small(dup_ids.select("_id")), prs["id"] == F.col("_id"), "left_semi")
+    rows = prs.join(dup_ids.select("_id"), prs["id"] == F.col("_id"), "left_semi")
     versions = rows.groupBy(*PULL_REQUEST_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions")]
     for c in PULL_REQUEST_COLUMNS:

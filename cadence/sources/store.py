@@ -46,8 +46,13 @@ def read_stored(spark: SparkSession, path: str, merge_schema: bool = False) -> D
 
 
 def write_stored(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as a stored table partitioned by merge month."""
-    df.withColumn(PARTITION, merge_month()).write.mode(mode).partitionBy(PARTITION).parquet(path)
+    """Write rows as a stored table partitioned by merge month.
+
+    Rows are rebalanced by month first, so a month gets as many files as its
+    size asks for and not one from every task.
+    """
+    rows = df.withColumn(PARTITION, merge_month()).hint("rebalance", F.col(PARTITION))
+    rows.write.mode(mode).partitionBy(PARTITION).parquet(path)
 
 
 def _months(start: dt.datetime, end: dt.datetime) -> tuple[str, str]:
@@ -91,6 +96,12 @@ def _swap(spark: SparkSession, path: str, staged_path: str, months_before: set[s
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{PARTITION}={month}")
 
 
+def outside_range(rows: DataFrame, start, end) -> DataFrame:
+    """The rows not merged in [start, end], those without a merge time among them."""
+    merged = F.col("mergedAt")
+    return rows.where(merged.isNull() | (merged < _ts(to_instant(start))) | (merged > _ts(to_instant(end))))
+
+
 def replace_range(spark: SparkSession, path: str, batch: DataFrame, start, end) -> DataFrame:
     """Replace the rows merged in [start, end] (both inclusive) with ``batch``.
 
@@ -112,8 +123,7 @@ def replace_range(spark: SparkSession, path: str, batch: DataFrame, start, end)
     current = spark.read.parquet(path)
     touched = current.where(F.col(PARTITION).between(m_lo, m_hi))
     months_before = {r[0] for r in touched.select(PARTITION).distinct().collect()}
-    keep = F.col("mergedAt").isNull() | (F.col("mergedAt") < _ts(lo)) | (F.col("mergedAt") > _ts(hi))
-    survivors = conform(touched.where(keep), PULL_REQUEST_SCHEMA)
+    survivors = conform(outside_range(touched, lo, hi), PULL_REQUEST_SCHEMA)
     write_stored(survivors.unionByName(batch), stage)
     _swap(spark, path, stage, months_before, PULL_REQUEST_SCHEMA)
     return read_stored(spark, path)

@@ -53,8 +53,9 @@ def pages_df(spark, pages: list[tuple]):
     return spark.createDataFrame(rows, PR_PAGES_SCHEMA)
 
 
-def stored_row(pid: str, merged: dt.datetime | None, reviews: int = 0, repo: str = "orbitfox/app") -> tuple:
-    return (pid, "Stored", ("bob", "User"), "u", merged, merged, 1, 1, merged, 1, (repo,), "main", "h",
+def stored_row(pid: str, merged: dt.datetime | None, reviews: int = 0, repo: str = "orbitfox/app",
+               title: str = "Stored") -> tuple:
+    return (pid, title, ("bob", "User"), "u", merged, merged, 1, 1, merged, 1, (repo,), "main", "h",
             (reviews,), ["old"])
 
 

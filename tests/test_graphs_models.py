@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.plans import graphs, models
 from cadence.sources import tables
+from tests.builders import stored_df, stored_row, t
 
 
 class UnionFind:
@@ -98,12 +99,14 @@ def test_linear_forecast_recovers_a_line(spark):
 
 def test_bot_classifier_separates_held_out_logins(spark, sf001):
     prs = tables.pull_requests(spark, sf001)
-    feats = models.login_behaviour(prs).where(F.col("typename").isin("Bot", "User"))
-    scored = models.bot_author_classifier(prs).join(feats.select("login"), "login")
-    rows = scored.collect()
-    correct = sum((r["bot_probability"] >= 0.5) == (r["typename"] == "Bot") for r in rows)
-    majority = max(sum(r["typename"] == "Bot" for r in rows), sum(r["typename"] == "User" for r in rows))
-    assert correct >= majority
+    held_out = F.crc32(F.col("login").cast("binary")) % 2 == 0
+    rows = models.bot_author_classifier(prs, held_out=held_out).where(held_out & F.col("typename").isin("Bot", "User")).collect()
+    bots = [r["bot_probability"] for r in rows if r["typename"] == "Bot"]
+    users = [r["bot_probability"] for r in rows if r["typename"] == "User"]
+    assert bots and users
+    # Unseen bots rank above unseen users nearly always, which no constant answer achieves.
+    ranked = sum((b > u) + (b == u) / 2 for b in bots for u in users) / (len(bots) * len(users))
+    assert ranked > 0.9
     assert all(0.0 <= r["bot_probability"] <= 1.0 for r in rows)
 
 
@@ -124,4 +127,17 @@ def test_regression_beats_the_training_mean(spark, sf001):
 
     model_err = sum(err(r["predicted_lead_hours"], r["lead_hours"]) for r in rows) / len(rows)
     base_err = sum(err(math.expm1(mean_log), r["lead_hours"]) for r in rows) / len(rows)
-    assert model_err <= base_err * 1.05
+    assert model_err < base_err
+
+
+def test_forecasts_start_from_one_day_and_count_days_without_releases(spark):
+    # One team stopped releasing two months before the last merge.
+    last = dt.date(2024, 6, 30)
+    rows = [stored_row(f"a{i}", t(2024, 4, 1 + i), title="Release 1", repo="orbitfox/a") for i in range(20)]
+    rows += [stored_row("end", t(2024, 6, 30), repo="orbitfox/b")]
+    bridge = spark.createDataFrame([("A", "orbitfox/a"), ("B", "orbitfox/b")], "teamName string, repositoryNameWithOwner string")
+    out = models.lead_time_forecast(stored_df(spark, rows), bridge, fit_days=30, horizon_weeks=2).collect()
+    found = {(r["teamName"], r["metric"], r["horizon_week"]): r for r in out}
+    assert {r["forecast_date"] for r in out} == {last + dt.timedelta(days=7), last + dt.timedelta(days=14)}
+    assert found["A", "release_count_28d", 1]["forecast"] == 0.0
+    assert ("A", "median_lead_hours_28d", 1) not in found and ("B", "median_lead_hours_28d", 1) in found

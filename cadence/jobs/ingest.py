@@ -175,6 +175,28 @@ def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_
     return _with_range(spark, folder, P.fetched_pull_requests(pages, org, start, end), start, end, table)
 
 
+def scheduled_daily_import(spark: SparkSession, folder: str, first_day: str = "2024-12-01", as_of: str = "2025-01-01",
+                           table: str | None = None, record: str | None = None, org: str = DEFAULT_ORG) -> DataFrame:
+    """Load every UTC day from first_day to the day before as_of that the record of loaded days lacks.
+
+    The table and the record are kept between calls and start at new locations
+    by default; an absent table starts as the stored one. Days are recorded
+    once they are loaded, so a call after a stop loads them again, with the
+    same result. The table is as if each day had been loaded on its own.
+    """
+    prepare(spark)
+    table, record = working_copy(spark, folder, table), record or new_work_dir(spark, "loaded-days")
+    first, end = dt.date.fromisoformat(first_day), dt.date.fromisoformat(as_of)
+    done = {r["day"] for r in spark.read.parquet(record).collect()} if store.path_exists(spark, record) else set()
+    missing = [day for day in (first + dt.timedelta(days=i) for i in range((end - first).days)) if day not in done]
+    if missing:
+        pages = staged_pages(spark, folder)
+        quarantine(spark, pages, new_work_dir(spark, "quarantine"))
+        store.replace_days(spark, table, P.fetched_by_day(pages, missing, org), missing)
+        spark.createDataFrame([(day,) for day in missing], "day date").coalesce(1).write.mode("append").parquet(record)
+    return store.read_stored(spark, table)
+
+
 def reindex_and_promote(spark: SparkSession, folder: str, start: str = DEFAULT_START,
                         end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
     """Backfill the range into a fresh staging table, then promote it into the live table."""

@@ -42,8 +42,8 @@ def read_team_pages(team_pages: DataFrame) -> DataFrame:
     return P.team_nodes(team_pages)
 
 
-def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
-    """Teams of the newest fetch whose usable pages run 1..n with no gap.
+def complete_team_fetches(team_pages: DataFrame) -> DataFrame:
+    """The pages of every complete team fetch: ``fetch_id, page_id, fetched_at``.
 
     Pages repeated within a fetch count once (latest usable copy). A fetch is
     complete when pages 1..n are all present, every page but n reports a
@@ -52,8 +52,8 @@ def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
     parsed = P.parse_team_pages(team_pages).where(F.col("status") == P.OK)
     latest = (
         parsed.groupBy("fetch_id", "page_no")
-        .agg(F.max_by(F.struct("page_id", "has_next_page"), F.struct("fetched_at", "page_id")).alias("_p"))
-        .select("fetch_id", "page_no", "_p.page_id", "_p.has_next_page")
+        .agg(F.max_by(F.struct("page_id", "has_next_page", "fetched_at"), F.struct("fetched_at", "page_id")).alias("_p"))
+        .select("fetch_id", "page_no", "_p.*")
     )
     fetches = latest.groupBy("fetch_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -66,8 +66,13 @@ def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
         (F.col("_lo") == 1) & (F.col("_n") == F.col("_hi")) & (F.col("_last_next") == F.lit(False))
         & (F.col("_stops") == 1)
     )
-    chosen = complete.agg(F.max("fetch_id").alias("fetch_id"))
-    chosen_pages = latest.join(F.broadcast(chosen), "fetch_id").select("page_id")
+    return latest.join(complete.select("fetch_id"), "fetch_id").select("fetch_id", "page_id", "fetched_at")
+
+
+def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
+    """Teams of the newest complete fetch."""
+    pages = complete_team_fetches(team_pages)
+    chosen_pages = pages.join(pages.agg(F.max("fetch_id").alias("fetch_id")), "fetch_id").select("page_id")
     nodes = P.team_nodes(team_pages, ("page_id",))
     return nodes.join(chosen_pages, "page_id", "left_semi").select(
         "name", F.coalesce("repositories", F.struct(F.array().cast("array<struct<nameWithOwner:string>>")
@@ -75,6 +80,27 @@ def latest_complete_team_listing(team_pages: DataFrame) -> DataFrame:
     )
 
 
+def repository_ownership_history(team_pages: DataFrame) -> DataFrame:
+    """Periods in which each team listed each repository, one row per pair and unbroken run of complete fetches.
+
+    ``valid_to`` is the time of the first complete fetch without the pair,
+    NULL while the newest one still lists it.
+    """
+    pages = complete_team_fetches(team_pages)
+    # One row per fetch: a listing of all teams is fetched about once a day.
+    in_order = Window.orderBy("fetch_id")
+    fetches = pages.groupBy("fetch_id").agg(F.min("fetched_at").alias("at")).select(
+        "fetch_id", "at", F.row_number().over(in_order).alias("_no"), F.lead("at").over(in_order).alias("next_at"))
+    listed = P.team_nodes(team_pages, ("page_id",)).join(pages.select("page_id", "fetch_id"), "page_id").select(
+        "fetch_id", F.col("name").alias("teamName"), F.explode("repositories.nodes.nameWithOwner").alias("repositoryNameWithOwner"))
+    pair = ["teamName", "repositoryNameWithOwner"]
+    owned = listed.dropna(subset=pair).distinct().join(fetches, "fetch_id")
+    run = F.col("_no") - F.row_number().over(Window.partitionBy(*pair).orderBy("_no"))
+    return owned.withColumn("_run", run).groupBy(*pair, "_run").agg(
+        F.min("fetch_id").alias("first_fetch_id"), F.min_by("at", "_no").alias("valid_from"), F.max_by("next_at", "_no").alias("valid_to"),
+    ).drop("_run")
+
+
 def team_snapshot_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Teams and repositories the fresh listing adds to or removes from the stored snapshot."""
     old_names = stored.select(F.col("name").alias("_old")).distinct()

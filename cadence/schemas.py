@@ -108,6 +108,12 @@ IMPORT_RUNS_SCHEMA = _struct(
     ("run_id", L), ("requested_at", TS), ("start_date", S), ("end_date", S), ("use_reindex_table", S),
 )
 
+FIXES_SCHEMA = _struct(("fix_id", L), ("repositoryNameWithOwner", S), ("landedAt", TS), ("kind", S), ("fixedPullRequestId", S))
+
+PR_REVIEWS_SCHEMA = _struct(
+    ("review_id", L), ("pullRequestId", S), ("reviewer", _struct(("login", S), ("typename", S))), ("state", S), ("submittedAt", TS),
+)
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns in order, fitted to their declared types.

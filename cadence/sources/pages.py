@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import repo_owner
+from cadence.functions.columns import repo_owner, utc_day
 from cadence.schemas import PULL_REQUEST_COLUMNS, RAW_NODE_KINDS, RAW_NODE_SCHEMA
 
 OK, MALFORMED, ERROR, TYPE_MISMATCH = "ok", "malformed", "error", "type_mismatch"
@@ -306,6 +306,23 @@ def fetched_pull_requests(pages: DataFrame, org: str = "orbitfox", start=None, e
     return latest.select(*PULL_REQUEST_COLUMNS, *(["fetched_at", "page_id"] if keep_order else []))
 
 
+def fetched_by_day(pages: DataFrame, days: list, org: str = "orbitfox") -> DataFrame:
+    """What one load per UTC day, oldest first, leaves of the pages: the 15 columns.
+
+    Each day's load takes the latest copy of every id merged from its midnight
+    to the next, both included. A row at the midnight between two loaded days
+    is left by the later load alone.
+    """
+    nodes = in_scope(normalize(pr_nodes(pages, ("page_id", "fetched_at")), ("page_id", "fetched_at")), org)
+    day = utc_day("mergedAt")
+    midnight = F.unix_micros("mergedAt") % 86_400_000_000 == 0
+    loads = F.array_compact(F.array(day, F.when(midnight, F.date_sub(day, 1))))
+    each = nodes.withColumn("_load", F.explode(loads)).where(F.col("_load").isin(days))
+    best = F.max_by(F.struct(*PULL_REQUEST_COLUMNS), F.struct("fetched_at", "page_id"))
+    latest = each.groupBy("_load", "id").agg(best.alias("_b")).select("_load", "_b.*")
+    return latest.where((utc_day("mergedAt") == F.col("_load")) | ~utc_day("mergedAt").isin(days)).select(*PULL_REQUEST_COLUMNS)
+
+
 # ---------------------------------------------------------------- team pages
 
 

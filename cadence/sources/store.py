@@ -15,6 +15,7 @@ is assumed; the swap is not atomic across months.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,18 +115,36 @@ def replace_range(spark: SparkSession, path: str, batch: DataFrame, start, end)
     if lo > hi:
         return read_stored(spark, path)
     batch = batch.select(*PULL_REQUEST_COLUMNS)
-    stage = new_work_dir(spark, "stage-range")
     if not path_exists(spark, path):
+        stage = new_work_dir(spark, "stage-range")
         write_stored(batch, stage)
         write_stored(read_staged(spark, stage).drop(PARTITION), path)
         return read_stored(spark, path)
-    m_lo, m_hi = _months(lo, hi)
-    current = spark.read.parquet(path)
-    touched = current.where(F.col(PARTITION).between(m_lo, m_hi))
+    _rewrite(spark, path, batch, *_months(lo, hi), kept=lambda rows: outside_range(rows, lo, hi))
+    return read_stored(spark, path)
+
+
+def _rewrite(spark: SparkSession, path: str, batch: DataFrame, first: str, last: str, kept: Callable[[DataFrame], DataFrame]) -> None:
+    """Rewrite the months from first to last: the rows that ``kept`` leaves of them, and the batch."""
+    touched = spark.read.parquet(path).where(F.col(PARTITION).between(first, last))
     months_before = {r[0] for r in touched.select(PARTITION).distinct().collect()}
-    survivors = conform(outside_range(touched, lo, hi), PULL_REQUEST_SCHEMA)
-    write_stored(survivors.unionByName(batch), stage)
+    stage = new_work_dir(spark, "stage-range")
+    write_stored(conform(kept(touched), PULL_REQUEST_SCHEMA).unionByName(batch), stage)
     _swap(spark, path, stage, months_before, PULL_REQUEST_SCHEMA)
+
+
+def within_days(days: list[dt.date]) -> Column:
+    """Whether a row was merged on one of the UTC days, or at the midnight that ends one."""
+    day = utc_day("mergedAt")
+    midnight = F.unix_micros("mergedAt") % 86_400_000_000 == 0
+    return F.coalesce(day.isin(days) | (midnight & F.date_sub(day, 1).isin(days)), F.lit(False))
+
+
+def replace_days(spark: SparkSession, path: str, batch: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Replace the rows merged on the given UTC days, both midnights included, in one rewrite of their months."""
+    ends = [min(days), max(days) + dt.timedelta(days=1)]
+    _rewrite(spark, path, batch.select(*PULL_REQUEST_COLUMNS), *(d.strftime("%Y-%m") for d in ends),
+             kept=lambda rows: rows.where(~within_days(days)))
     return read_stored(spark, path)
 
 

@@ -19,6 +19,8 @@ DECLARED = {
     "pr_pages": schemas.PR_PAGES_SCHEMA,
     "team_pages": schemas.TEAM_PAGES_SCHEMA,
     "import_runs": schemas.IMPORT_RUNS_SCHEMA,
+    "fixes": schemas.FIXES_SCHEMA,
+    "pr_reviews": schemas.PR_REVIEWS_SCHEMA,
 }
 
 

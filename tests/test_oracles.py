@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from cadence.jobs import delivery as delivery_jobs
 from cadence.jobs import marts as mart_jobs
 from cadence.jobs import operators as operator_jobs
 from cadence.jobs import reports as report_jobs
-from cadence.plans import marts, reports
+from cadence.plans import delivery, marts, reports
 from tests.conftest import as_bag, duck
 
 CASES = [
@@ -45,6 +46,14 @@ CASES += [
     ).split()
 ] + [(operator_jobs.sort_by_date, marts.DEPLOY_COUNT_SQL)]
 
+CASES += [
+    (getattr(delivery_jobs, name), getattr(delivery, name.upper() + "_SQL"))
+    for name in (
+        "change_failure_rate time_to_restore delivery_scorecard_by_team open_pull_requests_by_team release_contents "
+        "release_train_gaps review_turnaround"
+    ).split()
+]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])

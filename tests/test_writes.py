@@ -193,3 +193,47 @@ def test_team_listing_skips_incomplete_fetches(spark):
     written = jobs.refresh_teams(spark, spark.createDataFrame(rows[2:], TEAM_PAGES_SCHEMA), path)
     assert empty.count() == 0 and written.count() == 0
     assert written.columns == ["name", "repositories"]
+
+
+def test_missing_days_load_as_one_load_per_day(spark):
+    folder = fresh_dir()
+    # "moved" was merged on two days; the midnights belong to the days on both sides.
+    stored_df(spark, [stored_row("old", t(2024, 3, 1, 5)), stored_row("edge", t(2024, 3, 4)), stored_row("later", t(2024, 3, 5, 1)),
+                      stored_row("none", None), stored_row("twice", t(2024, 2, 1)), stored_row("twice", t(2024, 2, 1))]
+              ).write.parquet(f"{folder}/pull_requests.parquet")
+    pages = pages_df(spark, [
+        (1, 1, 1, 1, t(2024, 4, 1), body([node("moved", t(2024, 3, 1, 9)), node("mid", t(2024, 3, 2)), node("c", t(2024, 3, 3, 4))])),
+        (2, 1, 2, 1, t(2024, 4, 2), body([node("moved", t(2024, 3, 3)), node("last", t(2024, 3, 4)), node("out", t(2024, 3, 4, 2))])),
+    ])
+    pages.write.parquet(f"{folder}/pr_pages.parquet")
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+
+    reference = f"{fresh_dir()}/table"
+    store.write_stored(spark.read.parquet(f"{folder}/pull_requests.parquet"), reference)
+    for day in days:
+        jobs.load_range(spark, pages, reference, day, day + dt.timedelta(days=1))
+    want = rows_of(store.read_stored(spark, reference))
+
+    once = jobs.scheduled_daily_import(spark, folder, "2024-03-01", "2024-03-04")
+    assert rows_of(once) == want
+    kept = {"table": f"{fresh_dir()}/table", "record": f"{fresh_dir()}/days"}
+    for as_of in ("2024-03-01", "2024-03-02", "2024-03-04", "2024-03-04"):
+        out = jobs.scheduled_daily_import(spark, folder, "2024-03-01", as_of, **kept)
+    assert rows_of(out) == want
+    assert sorted(r["day"] for r in spark.read.parquet(kept["record"]).collect()) == days
+
+
+def test_ownership_periods(spark):
+    def page(page_id, fetch, no, more, teams):
+        nodes = [{"name": name, "repositories": {"nodes": [{"nameWithOwner": r} for r in repos]}} for name, repos in teams]
+        text = json.dumps({"organization": {"teams": {"nodes": nodes, "pageInfo": {"endCursor": "c", "hasNextPage": more}}}})
+        return page_id, fetch, no, t(2024, 1, fetch, no), text
+
+    pages = spark.createDataFrame([
+        page(1, 1, 1, True, [("a", ["o/x", "o/x", None])]), page(2, 1, 2, False, [("b", ["o/y"])]),
+        page(3, 2, 1, True, [("a", [])]),  # its second page is missing
+        page(4, 3, 1, False, [("a", ["o/x"])]), page(5, 4, 1, False, [("b", ["o/y"])]), page(6, 5, 1, False, [("a", ["o/x"]), ("b", ["o/y"])]),
+    ], TEAM_PAGES_SCHEMA)
+    at = lambda fetch: dt.datetime(2024, 1, fetch, 1)
+    got = sorted((tuple(r) for r in ingest.repository_ownership_history(pages).collect()), key=lambda r: (r[0], r[2]))
+    assert got == [("a", "o/x", 1, at(1), at(4)), ("a", "o/x", 5, at(5), None), ("b", "o/y", 1, at(1), at(3)), ("b", "o/y", 4, at(4), None)]

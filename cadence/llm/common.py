@@ -15,6 +15,16 @@ from cadence.session import new_work_dir
 # in A-Z only before they are split.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+SPLITS = "spark.sql.leafNodeDefaultParallelism"
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """The name, with underscores added until df has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once as Parquet in the shared checkpoint folder and read it back.
@@ -48,9 +58,15 @@ def words(text: Column) -> Column:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Number the rows of a stored table.
 
-    The number depends only on the table's files, so two scans of the same
-    table agree; ids that repeat or are missing do not matter.
+    The number depends only on how the table's files are split, so two scans of
+    the same table agree; ids that repeat or are missing do not matter. Spark
+    splits small tables by the number of cores, which changes when executors
+    come and go. The session therefore keeps the number it has now, unless it
+    was given one.
     """
+    spark = df.sparkSession
+    if spark.conf.get(SPLITS, None) is None:
+        spark.conf.set(SPLITS, str(spark.sparkContext.defaultParallelism))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 

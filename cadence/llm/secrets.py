@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cadence.llm.common import numbered, stored
+from cadence.llm.common import numbered, stored, unused
 
 REACH = 200  # characters between the starts of two parts of one credential
 
@@ -125,7 +125,7 @@ def redacted(docs: DataFrame, text_column: str, length_column: str | None = None
     Overlapping findings become one mark. Where ``length_column`` is given, it
     takes the new length of a changed text.
     """
-    name = "secret_row"
+    name, cut, last = (unused(docs, c) for c in ("secret_row", "secret_pieces", "secret_last"))
     _, spans = secret_spans(docs.select(text_column), text_column, text_column)
     order = Window.partitionBy("row").orderBy("start", "end")
     before = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -135,12 +135,12 @@ def redacted(docs: DataFrame, text_column: str, length_column: str | None = None
     ends = spans.groupBy("row").agg(F.max("end").alias("last"))
     cuts = kept.groupBy("row").agg(F.sort_array(F.collect_list("piece")).alias("pieces")).join(ends, "row")
     text = F.col(text_column)
-    pieces = F.transform("secret_pieces", lambda p: F.substring(text, p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")))
-    tail = F.substring(text, F.col("secret_last").cast("int") + 1, F.char_length(text))
+    pieces = F.transform(cut, lambda p: F.substring(text, p["from"].cast("int") + 1, (p["to"] - p["from"]).cast("int")))
+    tail = F.substring(text, F.col(last).cast("int") + 1, F.char_length(text))
     new = F.concat(F.array_join(pieces, mark), F.lit(mark), tail)
     joined = numbered(docs, name).join(
-        cuts.select(F.col("row").alias(name), F.col("pieces").alias("secret_pieces"), F.col("last").alias("secret_last")), name, "left")
-    changed = F.col("secret_pieces").isNotNull()
+        cuts.select(F.col("row").alias(name), F.col("pieces").alias(cut), F.col("last").alias(last)), name, "left")
+    changed = F.col(cut).isNotNull()
     out = joined.withColumn(text_column, F.when(changed, new).otherwise(text))
     if length_column is not None:
         out = out.withColumn(length_column, F.when(changed, F.char_length(text_column).cast(docs.schema[length_column].dataType))

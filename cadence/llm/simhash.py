@@ -13,6 +13,11 @@ share; comparing two nodes adds up the differences in bits that no node above
 them has compared yet, and the pair is dropped with everything below it as
 soon as the sum exceeds d. The search is exact.
 
+A group that many fingerprints fall into is cut up once more: its members still
+differ in few of the bits left, so they agree on two of d + 2 blocks of those.
+At d = 2 such a smaller group has 16 free bits and thus no more than 65,536
+members, whatever the corpus holds.
+
 Copies of one text share one fingerprint, so a group of copies costs one entry
 however large it is. A group's links leave as a spanning forest, never as all
 pairs.
@@ -36,7 +41,7 @@ from cadence.llm.components import components
 SEED = 42
 FAN = 16  # members of a tree node
 PAIRS = 1 << 20  # node pairs compared at once
-ROWS = 1 << 19  # rows gathered before a search; a longer group is still searched whole
+ROWS = 1 << 19  # rows gathered before a search; groups that are likely to be longer are cut up
 
 
 def fingerprint(text: bytes | None, width: int = 3) -> int:
@@ -69,13 +74,18 @@ def gray_rank(bits: Column) -> Column:
     return bits
 
 
-def block_masks(distance: int) -> list[int]:
-    """A mask for each pair of the distance + 2 blocks that the 64 bits are cut into, as signed integers."""
-    blocks = distance + 2
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    block = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(block, 2)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def block_masks(distance: int, fixed: int = 0) -> list[int]:
+    """A mask for each pair of the distance + 2 blocks that the bits outside ``fixed`` are cut into, together with those in it."""
+    free = [bit for bit in range(64) if not fixed >> bit & 1]
+    edges = [len(free) * i // (distance + 2) for i in range(distance + 3)]
+    blocks = [sum(1 << bit for bit in free[lo:hi]) for lo, hi in zip(edges, edges[1:])]
+    return [fixed | a | b for a, b in combinations(blocks, 2)]
+
+
+def _keys(masks: list[int], first: int) -> Column:
+    """The group of a fingerprint under each mask; groups of different masks have different parts, counted from first."""
+    signed = (m - (1 << 64) if m >> 63 else m for m in masks)
+    return F.array(*(F.struct(F.lit(first + i).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(signed)))
 
 
 def forest(n: int, a: np.ndarray, b: np.ndarray, label: np.ndarray | None = None) -> np.ndarray:
@@ -170,13 +180,29 @@ def _groups(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
         yield _search(held, distance)
 
 
-def near_links(distinct: DataFrame, distance: int) -> DataFrame:
+def grouped(distinct: DataFrame, distance: int, large: int = ROWS) -> DataFrame:
+    """``fingerprint, part, key``: the groups in which each fingerprint meets all that are near it.
+
+    Groups that seem to have more than about ``large`` members, judged by a
+    share of all fingerprints, are cut up. Either way every link is found.
+    """
+    masks = block_masks(distance)
+    groups = distinct.select("fingerprint", F.explode(_keys(masks, 0)).alias("to")).select("fingerprint", "to.part", "to.key")
+    share = max(1, large // 512)
+    crowded = groups.where(F.pmod(F.xxhash64("fingerprint"), F.lit(share)) == 0).groupBy("part", "key").count().where(
+        F.col("count") > large // share).select("part", "key", F.lit(True).alias("crowded"))
+    own = F.array(F.struct("part", "key"))
+    smaller = own
+    for part, mask in enumerate(masks):
+        smaller = F.when(F.col("part") == part, _keys(block_masks(distance, mask), (part + 1) * len(masks))).otherwise(smaller)
+    to = F.explode(F.when(F.col("crowded"), smaller).otherwise(own)).alias("to")
+    return groups.join(stored(crowded, "crowded-groups"), ["part", "key"], "left").select("fingerprint", to).select("fingerprint", "to.part", "to.key")
+
+
+def near_links(distinct: DataFrame, distance: int, large: int = ROWS) -> DataFrame:
     """Links ``a, b`` that join all distinct fingerprints within distance bits of each other."""
-    bits = F.col("fingerprint")
-    keys = F.array(*(F.struct(F.lit(i).alias("part"), bits.bitwiseAND(F.lit(mask)).alias("key"))
-                     for i, mask in enumerate(block_masks(distance))))
-    groups = (distinct.select("fingerprint", F.explode(keys).alias("to"))
-              .select("to.part", "to.key", "fingerprint", gray_rank(bits).alias("rank"))
+    groups = (grouped(distinct, distance, large)
+              .select("part", "key", "fingerprint", gray_rank(F.col("fingerprint")).alias("rank"))
               .repartition("part", "key").sortWithinPartitions("part", "key", "rank")
               .select("part", "key", "fingerprint"))
     return groups.mapInArrow(partial(_groups, distance=distance), "a bigint, b bigint")

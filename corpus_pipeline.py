@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import jobs, passages, secrets, simhash, toxicity
-from cadence.llm.common import numbered, stored
+from cadence.llm.common import numbered, stored, unused
 from cadence.session import new_work_dir
 from cadence.sources.tables import read_table
 
@@ -19,12 +19,13 @@ from cadence.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier doesn't call toxic."""
     model = jobs.toxicity_model(spark, sf_dir, docs)
-    return toxicity.scored(docs, "text", model, "toxicity_score").where("toxicity_score < 0.5").select(*docs.columns)
+    score = unused(docs, "toxicity")
+    return toxicity.scored(docs, "text", model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """A stored table without the rows of the given numbers."""
-    name = "dropped_row"
+    name = unused(docs, "dropped_row")
     return numbered(docs, name).join(stored(rows.select(F.col("row").alias(name)), "dropped-rows"), name, "left_anti").select(*docs.columns)
 
 

@@ -87,11 +87,12 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words repeat passages of the benchmark, and of which items."""
+    """How many of each document's words repeat passages of the benchmark, of which items, and of how many with some words changed."""
     found = passages.contaminated(read_table(spark, folder, "documents"), "doc_id", "text",
                                   read_table(spark, folder, "benchmark"), "item_id", "text")
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("bigint").alias("n_near_items"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 from cadence.llm.common import broadcast_upto, numbered, stored, words
 
 WINDOW = 10
+CHANGES = 5  # one word in so many may be inserted, dropped or replaced
 BROADCAST_TERMS = 2_000_000  # about 100 MB
 BROADCAST_ROWS = 4_000_000  # row numbers, about 64 MB
 LENGTH = -1  # the term under which a document's number of words is stored
@@ -82,15 +83,87 @@ def occurrences(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     return likely.where("length <= 2").select(columns).unionByName(agreed.where("count = length - 2").select(columns))
 
 
+def nearby(postings: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Which texts have a passage in which documents, with some words changed or none.
+
+    A passage of n words may lack n // CHANGES of them. The others stand as
+    far from one of its rarest words as in the passage, give or take as many
+    places; one place at least, so that short passages may have a word inserted.
+
+    Args:
+        texts: ``text_id, terms``: the terms of each whole text in order.
+
+    Returns:
+        ``row, text_id``, each pair once.
+    """
+    shift = max(1, window // CHANGES)
+    counts = postings.where(F.col("term") != LENGTH).groupBy("term").count()
+    each = texts.select("text_id", F.size("terms").alias("size"), F.least(F.size("terms"), F.lit(window)).alias("length"),
+                        F.posexplode("terms").alias("offset", "term"))
+    begins = lambda low, high: F.sequence(F.greatest(F.lit(0), F.col(low) - F.col("length") + 1), F.least(high, F.col("size") - F.col("length")))
+    # If all but k words are left, so are two of the k + 2 rarest.
+    rarest = Window.partitionBy("text_id", "begin").orderBy("count", "offset")
+    rare = stored(each.join(counts, "term", "left").fillna(0, ["count"]).withColumn("begin", F.explode(begins("offset", "offset"))).withColumn(
+        "rank", F.row_number().over(rarest)).where(f"rank <= length div {CHANGES} + 2").select(
+        "text_id", "size", "length", "offset", "term").distinct(), "rare-terms")
+
+    beside = Window.partitionBy("row", "text_id").orderBy("start").rangeBetween(-shift, shift)
+    hits = postings.join(broadcast_upto(rare, BROADCAST_TERMS), "term").select(
+        "row", "text_id", "size", "length", "offset", (F.col("at") - F.col("offset")).cast("bigint").alias("start"))
+    paired = hits.withColumn("least", F.min("offset").over(beside)).withColumn("most", F.max("offset").over(beside)).where(
+        "length = 1 OR least < most")
+    # Rare words that agree on the start and stand close together are looked at once.
+    likely = stored(paired.groupBy("row", "text_id", "size", "length", "start", F.expr("offset div length").alias("part")).agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high")), "likely-places")
+
+    # A document is cut into cells, of which the words around such a place touch two at most.
+    cell = lambda at: F.floor(at / (3 * window + 2 * shift))
+    first = F.col("start") + F.col("low") - F.col("length") + 1 - shift
+    last = F.col("start") + F.col("high") + F.col("length") - 1 + shift
+    around = likely.withColumn("cell", F.explode(F.sequence(cell(first), cell(last))))
+    rows = broadcast_upto(likely.select("row").distinct(), BROADCAST_ROWS)
+    near = postings.where(F.col("term") != LENGTH).join(rows, "row", "left_semi").select(
+        "row", "term", F.col("at").alias("place"), cell(F.col("at")).alias("cell"))
+    other = broadcast_upto(each.select("text_id", "term", F.col("offset").alias("other")), BROADCAST_TERMS)
+    allowed = F.greatest(F.lit(1), F.floor(F.col("length") / CHANGES))
+    met = around.join(near, ["row", "cell"]).where(F.col("place").between(first, last)).join(other, ["text_id", "term"]).where(
+        (F.col("other") > F.col("low") - F.col("length")) & (F.col("other") < F.col("high") + F.col("length"))
+        & (F.abs(F.col("place") - F.col("other") - F.col("start")) <= allowed))
+    needed = F.col("length") - F.floor(F.col("length") / CHANGES)
+    words_met = met.groupBy("row", "text_id", "size", "length", "start", "low", "high").agg(
+        F.collect_set(F.struct("other", "place")).alias("met")).where(F.size("met") >= needed)
+
+    def enough(begin):
+        inside = F.filter("met", lambda m: (m["other"] >= begin) & (m["other"] < begin + F.col("length")))
+        # Repeated words of a passage need as many places.
+        return (F.size(F.array_distinct(inside["other"])) >= needed) & (F.size(F.array_distinct(inside["place"])) >= needed)
+
+    return words_met.where(F.exists(begins("low", "high"), enough)).select("row", "text_id").distinct()
+
+
+def _in_terms(texts: DataFrame, id_column: str, words_column: str, terms: DataFrame) -> DataFrame:
+    """The id and ``terms``: the term of each word, in order."""
+    return texts.select(id_column, F.posexplode(words_column).alias("i", "word")).join(terms, "word").groupBy(id_column).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("i", "term"))), lambda x: x["term"]).alias("terms"))
+
+
+def _listed(found: DataFrame, name: str) -> DataFrame:
+    """The sorted ids of the items found in each row."""
+    return found.select("row", F.col("item_id").cast("string").alias("item")).distinct().groupBy("row").agg(
+        F.sort_array(F.collect_list("item")).alias(name))
+
+
 def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataFrame, item_id_column: str,
                  item_text_column: str, window: int = WINDOW) -> DataFrame:
     """Measure how much of each document repeats benchmark passages.
 
-    Returns ``row, id, n_words, n_hit, items`` for every row of docs, repeated
-    rows included: the number of words, of words inside any passage found, and
-    the sorted ids (as strings) of the items whose passages were found. NULL
-    and empty texts have no words. Items without words match nothing; repeated
-    items count once.
+    Returns ``row, id, n_words, n_hit, items, near_items`` for every row of
+    docs, repeated rows included: the number of words, of words inside any
+    passage found word for word, the sorted ids (as strings) of the items whose
+    passages were found so, and of those with a passage found when some words
+    may have changed (see ``nearby``), which include the former. NULL and empty
+    texts have no words. Items without words match nothing; repeated items
+    count once.
     """
     runs = stored(passages(items, item_id_column, item_text_column, window), "passages")
     distinct = runs.select("passage").distinct()
@@ -98,8 +171,10 @@ def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataF
     length = docs.sparkSession.createDataFrame([("", LENGTH)], "word string, term bigint")
     terms = stored(vocabulary.unionByName(length), "vocabulary")
     numbered_runs = stored(distinct.withColumn("passage_id", F.monotonically_increasing_id()), "passage-ids")
-    wanted = numbered_runs.select("passage_id", F.posexplode("passage").alias("i", "word")).join(terms, "word").groupBy(
-        "passage_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("i", "term"))), lambda x: x["term"]).alias("terms"))
+    wanted = _in_terms(numbered_runs, "passage_id", "passage", terms)
+    whole = items.select(F.col(item_id_column).alias("item_id"), words(F.col(item_text_column).cast("string")).alias("w")).where(F.size("w") > 0)
+    texts = stored(whole.groupBy("w").agg(F.collect_set("item_id").alias("item_ids")).withColumn(
+        "text_id", F.monotonically_increasing_id()), "item-texts")
 
     postings = index(docs, id_column, text_column, terms)
     found = stored(occurrences(postings, stored(wanted, "passage-terms")), "found-passages")
@@ -109,10 +184,12 @@ def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataF
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hits = spans.select("row", fresh.alias("fresh")).groupBy("row").agg(F.sum("fresh").alias("n_hit"))
     ids = runs.join(numbered_runs, "passage").select("item_id", "passage_id")
-    which = found.select("row", "passage_id").distinct().join(ids, "passage_id").select(
-        "row", F.col("item_id").cast("string").alias("item")).distinct().groupBy("row").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    which = _listed(found.select("row", "passage_id").distinct().join(ids, "passage_id"), "items")
+    close = nearby(postings, stored(_in_terms(texts, "text_id", "w", terms), "text-terms"), window)
+    changed = _listed(close.join(texts, "text_id").select("row", F.explode("item_ids").alias("item_id")), "near_items")
 
     every = postings.where(F.col("term") == LENGTH).select("row", "id", F.col("at").alias("n_words"))
-    return every.join(hits.join(which, "row"), "row", "left").select(
+    none = F.array().cast("array<string>")
+    return every.join(hits.join(which, "row"), "row", "left").join(changed, "row", "left").select(
         "row", "id", F.col("n_words").cast("bigint").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items"))

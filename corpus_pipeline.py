@@ -36,9 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that repeat no benchmark passage."""
+    """Keep the documents that repeat no benchmark passage, not even with some words changed."""
     found = passages.contaminated(docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return _without(docs, found.where("n_hit > 0"))
+    return _without(docs, found.where(F.size("near_items") > 0))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     train = [(i, f"{CALM} {i} " + (INSULT if i % 2 else "and all was well")) for i in range(100, 300)]
     texts = [*train, (1, f"{QUIZ} indeed"), (2, "password = hunter2hunter"), (3, None), (4, ""), (None, f"{INSULT} once more, {INSULT}"),
-             (5, "word " * 20_000), (6, "one short text"), (6, "one short text")]
+             (5, "word " * 20_000), (6, "one short text"), (6, "one short text"), (7, QUIZ.replace("town", "city").replace("joins", "finally joins"))]
     rows = [(i, text, "en", None if text is None else len(text), 0.9, "x", 1, "y", 2, "z") for i, text in texts]
     stored(spark, f"{folder}/documents.parquet", rows, f"doc_id bigint, text string, {EXTRA}")
     stored(spark, f"{folder}/labels.parquet", [(i, i % 2) for i in range(100, 300)], "doc_id bigint, toxic int")
@@ -52,7 +52,7 @@ def test_what_each_stage_removes(results):
     assert ids(found["toxicity"]) == [i for i in every if i is not None and not (i >= 100 and i % 2)]
     near = ids(found["near duplicates"])
     assert near.count(6) == 1 and 1 in near and (3 in near) + (4 in near) == 1
-    assert ids(found["benchmark decontamination"]) == [i for i in every if i != 1]
+    assert ids(found["benchmark decontamination"]) == [i for i in every if i not in (1, 7)]
     assert ids(found["secrets"]) == every
     clean = {r["doc_id"]: r for r in found["secrets"].collect()}
     assert clean[2]["text"] == "[secret]" and clean[2]["n_chars"] == 8 and clean[3]["text"] is None and clean[6]["text"] == "one short text"

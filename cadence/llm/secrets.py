@@ -6,9 +6,10 @@ parts are reported only when they complete a credential: a secret next to an
 identifier or an endpoint, or an identifier next to a secret.
 
 Parts are linked by an interval join. A text is cut into cells as long as the
-greatest distance allowed, each cell keeps its first and last part of every
-role, and a candidate looks only at its own cell and the two beside it. So the
-work grows with the number of parts, not with their pairs.
+greatest gap allowed, each cell keeps the first start and the last end of the
+parts of every role that touch it, and a candidate looks only at the cells it
+touches and the two beside them. So the work grows with the number and length
+of the parts, not with their pairs.
 
 Everything runs as DataFrame functions. Texts are read once; later steps see
 only the lengths of the pieces between matches.
@@ -24,7 +25,7 @@ from pyspark.sql.window import Window
 
 from cadence.llm.common import numbered, stored, unused
 
-REACH = 200  # characters between the starts of two parts of one credential
+REACH = 200  # characters between the end of one part of a credential and the start of the next
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
 
@@ -86,16 +87,16 @@ def parts(found: DataFrame) -> DataFrame:
 
 def linked(found: DataFrame, reach: int = REACH) -> DataFrame:
     """All strong parts, and the weak ones that a complementary part stands next to."""
-    cell = F.floor(F.col("start") / reach)
-    each = found.withColumn("role", _pick("kind", {k.name: k.role for k in KINDS})).withColumn("cell", cell)
+    each = found.withColumn("role", _pick("kind", {k.name: k.role for k in KINDS}))
     weak = F.col("kind").isin([k.name for k in KINDS if k.weak])
-    cells = each.groupBy("row", "cell", "role").agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    near = cells.select("row", F.explode(F.array(*(F.col("cell") + i for i in (-1, 0, 1)))).alias("cell"),
-                        F.col("role").alias("other"), "low", "high")
+    touched = lambda beside: F.explode(F.sequence(F.floor(F.col("start") / reach) - beside, F.floor(F.col("end") / reach) + beside))
+    near = each.withColumn("cell", touched(0)).groupBy("row", "cell", F.col("role").alias("other")).agg(
+        F.min("start").alias("low"), F.max("end").alias("high"))
     completes = ((F.col("role") == "secret") & F.col("other").isin("identifier", "endpoint")
                  | (F.col("role") == "identifier") & (F.col("other") == "secret"))
-    close = (F.col("low") <= F.col("start") + reach) & (F.col("high") >= F.col("start") - reach)
-    confirmed = each.where(weak & (F.col("role") != "endpoint")).join(near, ["row", "cell"]).where(completes & close)
+    # Parts of one cell are never so far apart that one of them gives the start and another the end.
+    close = (F.col("low") <= F.col("end") + reach) & (F.col("high") >= F.col("start") - reach)
+    confirmed = each.where(weak & (F.col("role") != "endpoint")).withColumn("cell", touched(1)).join(near, ["row", "cell"]).where(completes & close)
     columns = ["row", "kind", "start", "end"]
     return each.where(~weak).select(columns).unionByName(confirmed.select(columns).distinct())
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from cadence.llm import licences, packing, passages, secrets, shards, simhash, token_codes, tokens, toxicity, url_rules
+from cadence.llm import (chat, filter_audit, licences, packing, passages, repeats, secrets, shards, simhash, token_codes, tokens, toxicity,
+                         url_rules)
 from cadence.session import new_work_dir
 from cadence.sources.tables import read_table
 
@@ -111,3 +116,77 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shards.sharded(read_table(spark, folder, "documents"), "doc_id", "text", shards=8, map_path=new_work_dir(spark, "slot-map"))
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))
+
+
+def repeat_summary(docs: DataFrame) -> DataFrame:
+    """The repeated runs of each document: how many, the longest one, and checksums of all runs and of the text without repeats."""
+    found = repeats.repeated_runs(docs, "doc_id", "text")
+    # Of the longest runs the first, of those the one with the shortest period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("longest", longest).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("1000 * -longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+class _ReadBack:
+    """Checksums of what a conversation's formatted text says, taken from that text alone."""
+
+    def __init__(self):
+        self.turns = self.chars = self.learnt = 0
+        self.said, self.loss = hashlib.sha256(), hashlib.sha256()
+
+    def add(self, piece: str, start: int, end: int, trained: bool) -> None:
+        self.chars += len(piece)
+        for role, text in chat.read_turns(piece):
+            self.turns += 1
+            self.said.update(f"{role}\n{text}\n".encode())
+        if trained:
+            text = chat.unescaped(piece[start:end])
+            self.learnt += len(text)
+            self.loss.update(text.encode())
+
+    def row(self) -> tuple:
+        return self.turns, self.said.hexdigest(), self.learnt, self.loss.hexdigest(), self.chars
+
+
+def chat_checksums(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, and report what the formatted texts and their loss masks hold."""
+    pieces = chat.formatted(conversations, "conv_id", "turn", "role", "text")
+    found = chat.folded(pieces, _ReadBack, "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    return found.withColumnRenamed("conversation", "conv_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every order, by language, with the good and the toxic documents among it.
+
+    A: fewer than 200 words. B: fewer than half of the words are distinct. C: over 3 % capitals A-Z. D: any of #$%&*|. E: the
+    text of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    n, distinct = F.size("words"), F.size(F.array_distinct("words"))
+    capitals = F.char_length("text") - F.char_length(F.translate("text", string.ascii_uppercase, ""))
+    each = read_table(spark, folder, "documents").select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text")).withColumn(
+        "words", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))).select(
+        "doc_id", "part", F.sha2("text", 256).alias("digest"), (n < 200).alias("A"), (100 * distinct < 50 * n).alias("B"),
+        (100 * capitals > 3 * F.char_length("text")).alias("C"), F.col("text").rlike(r"[#$%&*|]").alias("D"))
+    own = ["part", "digest", "A", "B", "C", "D"]
+    # Rows with the same id and text count once here, so that no id and no text is too frequent for one task.
+    rows = each.groupBy("doc_id", *own).count()
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    known = F.col("doc_id").isNotNull()
+    alike = rows.join(labels, "doc_id", "left").groupBy(*own, "good", "toxic").agg(
+        F.sum("count").alias("all"), F.sum(F.when(known, F.col("count"))).alias("with_id"),
+        F.min(F.when(known, F.struct("doc_id", "count"))).alias("first"))
+    least = F.min("first.doc_id").over(Window.partitionBy("digest"))
+    originals = F.when(F.col("first.doc_id") == least, F.col("first.count")).otherwise(0)
+    copies = F.coalesce(F.col("with_id") - originals, F.lit(0))
+    counted = alike.withColumn("copies", copies).select("*", F.explode(F.array(
+        F.struct(F.lit(True).alias("E"), F.col("copies").alias("documents")),
+        F.struct(F.lit(False).alias("E"), (F.col("all") - F.col("copies")).alias("documents")))).alias("split")).select("*", "split.E", "split.documents")
+    return filter_audit.interactions(
+        counted.where("documents > 0"), F.col("part"), {f: F.col(f) for f in "ABCDE"}, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}, F.col("documents"))

@@ -37,12 +37,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_upto(df: DataFrame, rows: int) -> DataFrame:
+def broadcast_upto(df: DataFrame, rows: int, text: str | None = None, size: int = 64 << 20) -> DataFrame:
     """Have df broadcast if it has no more than so many rows; else Spark joins it by a shuffle.
 
-    For frames of ids and single words only, whose rows have a bounded size.
+    All columns but ``text`` must have a fixed size; where it is given, its
+    values may not have more than ``size`` bytes in all.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    lengths = F.lit(0) if text is None else F.octet_length(text)
+    n, held = df.limit(rows + 1).agg(F.count("*"), F.sum(lengths)).first()
+    return F.broadcast(df) if n <= rows and (held or 0) <= size else df
 
 
 def ascii_lower(text: Column) -> Column:

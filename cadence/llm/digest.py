@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ BUCKETS = 256
 COST = np.array([0, 1, 3, 6])  # of quarters that lie so far apart
 LENGTH_STEP = 1.2  # lengths within this ratio share a code
 
-# Three tables of random numbers mix the bytes of a triplet.
-_MIX = np.random.default_rng(7).integers(0, BUCKETS, (3, 256)).astype(np.uint8)
+# A table for each byte of a triplet, filled by a rule that no library version can change, since digests are stored.
+_MIX = np.frombuffer(b"".join(sha256(bytes([place, part])).digest() for place in range(3) for part in range(8)), np.uint8).reshape(3, 256)
 
 
 def digest(text: bytes | None) -> str:

@@ -6,7 +6,8 @@ by word, and at each word the automaton knows the longest run of words up to
 there that occurs in any template. A short template such as ``mit license`` is
 found wherever that run ends with it. For notices that were cut or edited,
 long runs are chained: those that follow one another both in the text and in
-the template cover a part of it, and a notice counts when enough is covered.
+the template cover a part of it. Dynamic programming over all places of a run
+finds the best chain, and a notice counts when enough is covered.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ NOTICES = (
     ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc"),
     ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
      "as published by the free software foundation", "gpl"),
+    ("this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license "
+     "as published by the free software foundation", "lgpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license "
+     "as published by the free software foundation", "agpl"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl"),
     ("this work is licensed under a creative commons attribution 4 0 international license", "cc-by"),
     ("licensed under cc by nc 4 0", "cc-by-nc"),
@@ -65,13 +70,13 @@ class TemplateAutomaton:
         self.word: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[dict[int, int]] = [{}]  # notice -> where in it a state's runs end first
+        self.ends: list[dict[int, set[int]]] = [{}]  # notice -> where in it a state's runs end
         self.notices = [(len(text.split()), label) for text, label in notices]
         for i, (text, _) in enumerate(notices):
             state = 0
             for at, word in enumerate(text.split()):
                 state = self._add(state, self.word.setdefault(word.encode(), len(self.word)))
-                self.ends[state].setdefault(i, at + 1)
+                self.ends[state].setdefault(i, set()).add(at + 1)
         final = []
         for text, label in phrases:
             state = 0
@@ -80,8 +85,8 @@ class TemplateAutomaton:
             final.append((text, label))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
             above = self.ends[self.link[state]]
-            for i, at in self.ends[state].items():
-                above[i] = min(at, above.get(i, at))
+            for i, places in self.ends[state].items():
+                above[i] = above.get(i, set()) | places
         # The phrases that a state's runs end with, each with the words that the run must have.
         own = defaultdict(list)
         for text, label in final:
@@ -149,23 +154,29 @@ class TemplateAutomaton:
                     phrases.append((label, at + 1 - needed))
         if length >= RUN:
             runs.append((before + 1 - length, before + 1, state))
-        return len(words), phrases, self._chained(runs)
+        return len(words), phrases, self._chained(runs, len(words))
 
-    def _chained(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of runs by notice: label, start, end and the share of the notice that they cover."""
-        found, open_chains = [], {}
+    def _chained(self, runs: list[tuple[int, int, int]], n_words: int) -> list[tuple[str, int, int, float]]:
+        """The notices in a text: label, start, end and the share of the notice that is covered.
+
+        Each run may stand at several places of a notice and continues the
+        earlier run that leaves most of it covered. Of notices that have most
+        of their words in common, the best covered one stays.
+        """
+        chains = []
+        recent: defaultdict[int, list] = defaultdict(list)
         for start, end, state in runs:
-            for i, at in self.ends[state].items():
-                chain = open_chains.get(i)
-                if chain and start - chain[1] <= GAP and at > chain[2]:
-                    fresh = min(end - max(start, chain[1]), at - chain[2])
-                    open_chains[i] = (chain[0], end, at, chain[3] + fresh)
-                else:
-                    if chain:
-                        found.append((i, chain))
-                    open_chains[i] = (start, end, at, end - start)
-        found += open_chains.items()
-        return sorted((self.notices[i][1], start, end, min(1.0, covered / self.notices[i][0])) for i, (start, end, _, covered) in found)
+            for i, places in self.ends[state].items():
+                near = recent[i] = [chain for chain in recent[i] if start - chain[1] <= GAP]
+                near += [(at, end, *max([(end - start, start), *(
+                    (covered + min(end - max(start, before), at - upto), first) for upto, before, covered, first in near if upto < at)])) for at in places]
+                chains += [(min(1.0, covered / self.notices[i][0]), covered, -first, end, self.notices[i][1]) for _, _, covered, first in near[-len(places):]]
+        found, taken = [], bytearray(n_words)
+        for share, _, first, end, label in sorted(chains, reverse=True):
+            if 2 * taken.count(1, -first, end) <= end + first:
+                taken[-first:end] = b"\1" * (end + first)
+                found.append((label, -first, end, share))
+        return sorted(found)
 
 
 def _scanned(batches: Iterator[pa.RecordBatch], phrases: tuple, notices: tuple) -> Iterator[pa.RecordBatch]:
@@ -190,9 +201,10 @@ def licence_spans(docs: DataFrame, id_column: str, text_column: str, phrases: tu
 
     Returns ``id, n_words, phrases, notices`` for every row. phrases lists each
     place where one stands, with its first word counted from 0; notices lists
-    every chain with its span and the share of the notice that it covers, so
-    callers choose what is enough (COVERED by default in the jobs). NULL and
-    empty texts have neither. Repeated rows are each scanned.
+    every chain with its span and the share of the notice that it covers, but for
+    those that mostly lie in a better one, so callers choose what is enough
+    (COVERED by default in the jobs). NULL and empty texts have neither.
+    Repeated rows are each scanned.
     """
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     return rows.mapInArrow(partial(_scanned, phrases=phrases, notices=notices), FOUND)

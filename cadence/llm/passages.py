@@ -46,7 +46,7 @@ def index(docs: DataFrame, id_column: str, text_column: str, terms: DataFrame) -
     rows = numbered(docs, "row").select("row", F.col(id_column).alias("id"), words(F.col(text_column).cast("string")).alias("w"))
     # The first entry is no word; it carries the length.
     places = rows.select("row", "id", F.size("w").alias("n"), F.posexplode(F.concat(F.array(F.lit("")), "w")).alias("at", "word"))
-    return stored(places.join(broadcast_upto(terms, BROADCAST_TERMS), "word").select(
+    return stored(places.join(broadcast_upto(terms, BROADCAST_TERMS, "word"), "word").select(
         "term", "row", "id", F.when(F.col("term") == LENGTH, F.col("n")).otherwise(F.col("at") - 1).alias("at")), "postings")
 
 
@@ -62,7 +62,8 @@ def occurrences(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     counts = postings.where(F.col("term") != LENGTH).groupBy("term").count()
     each = wanted.select("passage_id", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
     rarest = Window.partitionBy("passage_id").orderBy("count", "offset")
-    known = each.join(counts, "term").withColumn("rank", F.row_number().over(rarest)).withColumn(
+    # Common words stand in many passages; their counts go to the passages, not the passages to one task for each word.
+    known = each.join(broadcast_upto(counts, BROADCAST_TERMS), "term").withColumn("rank", F.row_number().over(rarest)).withColumn(
         "known", F.count("*").over(Window.partitionBy("passage_id")))
     ranked = stored(known.where("known = length").drop("known", "count"), "ranked-terms")
 
@@ -88,10 +89,12 @@ def nearby(postings: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataF
 
     A passage of n words may lack n // CHANGES of them. The others stand as
     far from one of its rarest words as in the passage, give or take as many
-    places; one place at least, so that short passages may have a word inserted.
+    places.
 
     Args:
-        texts: ``text_id, terms``: the terms of each whole text in order.
+        texts: ``text_id, terms``: the terms of each whole text in order. Texts
+            shorter than a passage are left out by the caller: with a word
+            changed, a short question is another question.
 
     Returns:
         ``row, text_id``, each pair once.
@@ -103,7 +106,7 @@ def nearby(postings: DataFrame, texts: DataFrame, window: int = WINDOW) -> DataF
     begins = lambda low, high: F.sequence(F.greatest(F.lit(0), F.col(low) - F.col("length") + 1), F.least(high, F.col("size") - F.col("length")))
     # If all but k words are left, so are two of the k + 2 rarest.
     rarest = Window.partitionBy("text_id", "begin").orderBy("count", "offset")
-    rare = stored(each.join(counts, "term", "left").fillna(0, ["count"]).withColumn("begin", F.explode(begins("offset", "offset"))).withColumn(
+    rare = stored(each.join(broadcast_upto(counts, BROADCAST_TERMS), "term", "left").fillna(0, ["count"]).withColumn("begin", F.explode(begins("offset", "offset"))).withColumn(
         "rank", F.row_number().over(rarest)).where(f"rank <= length div {CHANGES} + 2").select(
         "text_id", "size", "length", "offset", "term").distinct(), "rare-terms")
 
@@ -161,7 +164,8 @@ def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataF
     docs, repeated rows included: the number of words, of words inside any
     passage found word for word, the sorted ids (as strings) of the items whose
     passages were found so, and of those with a passage found when some words
-    may have changed (see ``nearby``), which include the former. NULL and empty
+    may have changed (see ``nearby``), which include the former. Items shorter
+    than a passage are found word for word only. NULL and empty
     texts have no words. Items without words match nothing; repeated items
     count once.
     """
@@ -172,7 +176,7 @@ def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataF
     terms = stored(vocabulary.unionByName(length), "vocabulary")
     numbered_runs = stored(distinct.withColumn("passage_id", F.monotonically_increasing_id()), "passage-ids")
     wanted = _in_terms(numbered_runs, "passage_id", "passage", terms)
-    whole = items.select(F.col(item_id_column).alias("item_id"), words(F.col(item_text_column).cast("string")).alias("w")).where(F.size("w") > 0)
+    whole = items.select(F.col(item_id_column).alias("item_id"), words(F.col(item_text_column).cast("string")).alias("w")).where(F.size("w") >= window)
     texts = stored(whole.groupBy("w").agg(F.collect_set("item_id").alias("item_ids")).withColumn(
         "text_id", F.monotonically_increasing_id()), "item-texts")
 
@@ -184,9 +188,10 @@ def contaminated(docs: DataFrame, id_column: str, text_column: str, items: DataF
     fresh = F.greatest(F.lit(0), F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0))))
     hits = spans.select("row", fresh.alias("fresh")).groupBy("row").agg(F.sum("fresh").alias("n_hit"))
     ids = runs.join(numbered_runs, "passage").select("item_id", "passage_id")
-    which = _listed(found.select("row", "passage_id").distinct().join(ids, "passage_id"), "items")
+    exact = found.select("row", "passage_id").distinct().join(ids, "passage_id").select("row", "item_id")
+    which = _listed(exact, "items")
     close = nearby(postings, stored(_in_terms(texts, "text_id", "w", terms), "text-terms"), window)
-    changed = _listed(close.join(texts, "text_id").select("row", F.explode("item_ids").alias("item_id")), "near_items")
+    changed = _listed(close.join(texts, "text_id").select("row", F.explode("item_ids").alias("item_id")).unionByName(exact), "near_items")
 
     every = postings.where(F.col("term") == LENGTH).select("row", "id", F.col("at").alias("n_words"))
     none = F.array().cast("array<string>")

@@ -3,7 +3,8 @@
 A password assignment, an access key id or a long hexadecimal run is a finding
 by itself. A user name, an unnamed key or a server address is not; such weak
 parts are reported only when they complete a credential: a secret next to an
-identifier or an endpoint, or an identifier next to a secret.
+identifier or an endpoint, or an identifier next to a secret. And since ``key:``
+begins many a sentence, the value of a weak secret must mix letters and digits.
 
 Parts are linked by an interval join. A text is cut into cells as long as the
 greatest gap allowed, each cell keeps the first start and the last end of the
@@ -28,6 +29,8 @@ from cadence.llm.common import numbered, stored, unused
 REACH = 200  # characters between the end of one part of a credential and the start of the next
 
 _GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
+# Digits within letters or letters within digits, as in generated values; "chapter12" is a word with a number.
+_MIXED = r"(?=[A-Za-z0-9+/_=-]*(?:[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]))"
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20, "identifier", hints=("AKIA",)),
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24, "secret"),
     Kind("identifier", rf"(?i:\b(user(?:name)?|login|account|client_?id)){_GIVEN}([A-Za-z0-9@_.-]+)", 2, 3, "identifier", True, (":", "=")),
-    Kind("credential", rf"(?i:\b(pass|pwd|key|auth|credentials?)){_GIVEN}([A-Za-z0-9+/_=-]+)", 2, 8, "secret", True, (":", "=")),
+    Kind("credential", rf"(?i:\b(pass|pwd|key|auth|credentials?)){_GIVEN}{_MIXED}([A-Za-z0-9+/_=-]+)", 2, 8, "secret", True, (":", "=")),
     Kind("endpoint", r"[a-z][a-z0-9+]*://[A-Za-z0-9.-]+", 0, 8, "endpoint", True, ("://",)),
 )
 

@@ -28,23 +28,25 @@ MAP_SCHEMA = "slot int, shard int, version int"
 def measured(docs: DataFrame, id_column: str, text_column: str, slots: int = SLOTS) -> DataFrame:
     """``id, size, text_crc32, slot, lane`` of every row; size is the text's UTF-8 bytes and one more."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    # Rows without an id are told apart by their text, so that they do not share a slot.
+    key = F.xxhash64(F.col(id_column), F.when(F.col(id_column).isNull(), text))
     return docs.select(
         F.col(id_column).alias("id"),
         (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(F.col(id_column)), F.lit(slots)).cast("int").alias("slot"),
+        F.pmod(key, F.lit(slots)).cast("int").alias("slot"),
         F.pmod(F.monotonically_increasing_id(), F.lit(LANES)).cast("int").alias("lane"),
     )
 
 
 def assign(bytes_by_slot: dict[int, int], shards: int) -> dict[int, int]:
-    """A first map: the largest slots go first, each to the shard with the fewest bytes."""
-    heap = [(0, shard) for shard in range(shards)]
+    """A first map: the largest slots go first, each to the shard with the fewest bytes. Empty slots are dealt out evenly."""
+    heap = [(0, 0, shard) for shard in range(shards)]
     found = {}
     for slot, size in sorted(bytes_by_slot.items(), key=lambda x: (-x[1], x[0])):
-        held, shard = heapq.heappop(heap)
+        held, count, shard = heapq.heappop(heap)
         found[slot] = shard
-        heapq.heappush(heap, (held + size, shard))
+        heapq.heappush(heap, (held + size, count + 1, shard))
     return found
 
 
@@ -105,15 +107,15 @@ def sharded(docs: DataFrame, id_column: str, text_column: str, shards: int, map_
 
     Writes version 1 of the slot map to ``map_path`` and places rows by it.
     Returns ``id, size, text_crc32, slot, shard, place``; place numbers the rows
-    of a shard from 0 without gaps. NULL texts count as empty, NULL ids share a
-    slot, repeated rows each have a place. An empty table gives no rows.
+    of a shard from 0 without gaps. NULL texts count as empty, rows with NULL ids
+    are spread by their texts, repeated rows each have a place. An empty table gives no rows.
     """
     spark = docs.sparkSession
     records = stored(measured(docs, id_column, text_column, slots), "shard-records")
     totals = sorted(tuple(r) for r in slot_totals(records).collect())  # at most slots x LANES rows
-    sizes: dict[int, int] = {}
+    sizes = dict.fromkeys(range(slots), 0)
     for slot, _, _, size in totals:
-        sizes[slot] = sizes.get(slot, 0) + size
+        sizes[slot] += size
     save_map(spark, map_path, assign(sizes, shards), 1)
     shard_of = {r["slot"]: r["shard"] for r in load_map(spark, map_path).collect()}
     first, used = [], [0] * shards
@@ -124,3 +126,28 @@ def sharded(docs: DataFrame, id_column: str, text_column: str, shards: int, map_
     order = Window.partitionBy("slot", "lane").orderBy("id", "text_crc32", "size")
     return records.withColumn("n", F.row_number().over(order)).join(starts, ["slot", "lane"]).select(
         "id", "size", "text_crc32", "slot", "shard", (F.col("first") + F.col("n") - 1).alias("place"))
+
+
+def placed(docs: DataFrame, id_column: str, text_column: str, map_path: str, version: int | None = None, slots: int = SLOTS) -> DataFrame:
+    """Find the shard of every row by a stored map, the latest unless a version is named.
+
+    Rows that the map was not planned for have a slot like all others, so new
+    documents are placed without a new map. Returns ``id, size, text_crc32,
+    slot, shard``; odd rows are treated as in ``sharded``.
+    """
+    slot_map = load_map(docs.sparkSession, map_path, version).select("slot", "shard")  # a row for each slot
+    return measured(docs, id_column, text_column, slots).join(F.broadcast(slot_map), "slot").select("id", "size", "text_crc32", "slot", "shard")
+
+
+def replanned(docs: DataFrame, id_column: str, text_column: str, shards: int, map_path: str, slots: int = SLOTS) -> int:
+    """Add a version of a stored map for the documents there are now and so many shards; few slots move.
+
+    Returns the new version.
+    """
+    spark = docs.sparkSession
+    latest = load_map(spark, map_path).collect()  # a row for each slot
+    sizes = dict.fromkeys((r["slot"] for r in latest), 0) | {
+        r[0]: r[1] for r in measured(docs, id_column, text_column, slots).groupBy("slot").agg(F.sum("size")).collect()}
+    version = latest[0]["version"] + 1
+    save_map(spark, map_path, rebalance({r["slot"]: r["shard"] for r in latest}, sizes, shards), version)
+    return version

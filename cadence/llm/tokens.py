@@ -24,13 +24,20 @@ GROUP = 200  # texts looked up at once
 
 # Letters, and punctuation other than the apostrophe, that every Unicode version puts in the same class.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+# Words take the space before them along.
+_SPACED = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]++| ?[0-9]++| ?[{_MARKS}']++|\n(?=\S|\Z)")
+# White space is dropped, case is ignored, and digits stand alone.
+_FOLDED = re.compile(rf" ?'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])| ?[{_LETTERS}]++| ?[0-9]| ?[{_MARKS}']++|[ \n]++")
+_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+# How a tokenizer prepares and cuts texts, for each rule. Texts for any other tokenizer go to the library whole.
 _RULES = (
-    # Words take the space before them along.
-    re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]++| ?[0-9]++| ?[{_MARKS}']++|\n(?=\S|\Z)"),
-    # White space is dropped, case is ignored, and digits stand alone.
-    re.compile(rf" ?'(?i:[stmd]|re|ve|ll)| ?[{_LETTERS}]++| ?[0-9]| ?[{_MARKS}']++|[ \n]++"),
+    (_SPACED, None, _BYTES | {"use_regex": True}),
+    (_FOLDED, {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+     {"type": "Sequence", "pretokenizers": [
+         {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+         _BYTES | {"use_regex": False}]}),
 )
-_TRIAL = "It's 1 a'S 'b' (12, 345). We 're\nNo"
 
 
 class Encoder:
@@ -40,12 +47,10 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        whole = self._library([_TRIAL])[0]
+        parts = json.loads(definition)
+        self.rule = next((rule for rule, *made in _RULES if made == [parts["normalizer"], parts["pre_tokenizer"]]), None)
         # The same tokenizer for single words, which need no cutting.
-        single = json.loads(definition) | {"post_processor": None}
-        single["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.single = Tokenizer.from_str(json.dumps(single))
-        self.rule = next((rule for rule in _RULES if b"".join(self._words(rule.findall(_TRIAL), rule)) == whole), None)
+        self.single = Tokenizer.from_str(json.dumps(parts | {"post_processor": None, "pre_tokenizer": _BYTES | {"use_regex": False}}))
         self.known: dict[str, bytes] = {}
 
     def _library(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
@@ -53,7 +58,7 @@ class Encoder:
         return [array("I", x.ids).tobytes() for x in found]
 
     def _words(self, words: list[str], rule: re.Pattern) -> list[bytes]:
-        return self._library(words if rule is _RULES[0] else [word.strip(" \n") for word in words], self.single)
+        return self._library(words if rule is _SPACED else [word.strip(" \n") for word in words], self.single)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.rule is None:

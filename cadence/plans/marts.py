@@ -33,10 +33,20 @@ def _as_of(as_of: dt.date | str | Column | None) -> Column:
     return F.lit(str(as_of)).cast("date")
 
 
-def process_time_history(prs: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataFrame:
-    """Daily trailing count and median lead time of pull requests by human authors."""
+def _date(day: dt.date | None) -> Column | None:
+    return None if day is None else F.lit(day)
+
+
+def process_time_history(prs: DataFrame, lookback: int = LOOKBACK_DAYS, since: dt.date | None = None,
+                         until: dt.date | None = None) -> DataFrame:
+    """Daily trailing count and median lead time of pull requests by human authors.
+
+    ``since`` and ``until`` are the first and last date reported, here and in
+    the other series; by default, those of the merges. For whole windows, prs
+    must reach back as far as the lookback before ``since``.
+    """
     rows = prs.where(is_human()).select(utc_day("mergedAt").alias("day"), lead_seconds().alias("lead"))
-    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], bucket=HOUR)
+    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], start_day=_date(since), end_day=_date(until), bucket=HOUR)
     return stats.select(
         "date",
         F.col(f"count_{lookback}").alias("pr_count"),
@@ -45,10 +55,11 @@ def process_time_history(prs: DataFrame, lookback: int = LOOKBACK_DAYS) -> DataF
 
 
 def deploy_count(prs: DataFrame, as_of: dt.date | str | Column | None = None,
-                 lookback: int = LOOKBACK_DAYS) -> DataFrame:
+                 lookback: int = LOOKBACK_DAYS, since: dt.date | None = None) -> DataFrame:
     """Daily trailing count and median lead time of releases, up to as_of (default today)."""
     rows = prs.where(is_release()).select(utc_day("mergedAt").alias("day"), lead_seconds().alias("lead"))
-    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], end_day=_as_of(as_of), bucket=HOUR)
+    stats = rolling_stats(rows, "day", "lead", lookbacks=[lookback], percentiles=[0.5], end_day=_as_of(as_of),
+                          start_day=_date(since), bucket=HOUR)
     return stats.select(
         "date",
         F.col(f"count_{lookback}").alias("deploy_count"),
@@ -62,7 +73,7 @@ def process_time_by_team_name(prs: DataFrame, bridge: DataFrame) -> DataFrame:
     return paired.select("teamName", lead_hours().alias("process_time_hour"), *PULL_REQUEST_COLUMNS)
 
 
-def process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame) -> DataFrame:
+def process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame, since: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
     """Per team, daily 28-day and 7-day trailing counts and quartiles of whole-hour lead time.
 
     A team-day appears only when its 7-day window holds a row. The series
@@ -73,7 +84,7 @@ def process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame) -> Data
     )
     long_, short = LOOKBACK_DAYS, SHORT_LOOKBACK_DAYS
     stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[short, long_],
-                          percentiles=QUARTILES, require_rows_in=short)
+                          percentiles=QUARTILES, start_day=_date(since), end_day=_date(until), require_rows_in=short)
     return stats.select(
         "date",
         "teamName",
@@ -90,13 +101,13 @@ def process_time_history_by_team_name(prs: DataFrame, bridge: DataFrame) -> Data
 
 def deploy_count_by_team_name(prs: DataFrame, bridge: DataFrame,
                               as_of: dt.date | str | Column | None = None,
-                              lookback: int = LOOKBACK_DAYS) -> DataFrame:
+                              lookback: int = LOOKBACK_DAYS, since: dt.date | None = None) -> DataFrame:
     """Per team, daily trailing release count and median whole-hour lead time, up to as_of."""
     paired = attach_teams(prs.where(is_release()), bridge).select(
         "teamName", utc_day("mergedAt").alias("day"), lead_hours().alias("hours")
     )
     stats = rolling_stats(paired, "day", "hours", keys=["teamName"], lookbacks=[lookback],
-                          percentiles=[0.5], end_day=_as_of(as_of))
+                          percentiles=[0.5], end_day=_as_of(as_of), start_day=_date(since))
     median = F.col(f"pct_{lookback}")[0]
     return stats.select(
         "date",

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.common import stored
 
+RARE = 300  # a feature must occur in one of so many texts, and in three at least
 MAX_TEXTS = 8_000
 FEATURES = 2_000
 SMOOTHING = 50  # words added to a text's length, so that one word in a short text does not decide
@@ -145,30 +146,31 @@ def _solve(x: tuple, change: tuple, y: np.ndarray, n_features: int, penalty: flo
     return w
 
 
-def train(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, max_texts: int = MAX_TEXTS,
+def train(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
           n_features: int = FEATURES, penalty: float = 1e-4, fairness: float = 10.0) -> ToxicityModel:
     """Fit the classifier.
 
     Args:
-        labelled: ``id, text, toxic``; rows without a label are left out.
+        labelled: ``id, text, toxic``, no more rows than one machine can fit
+            (see ``sample``); rows without a label are left out.
         groups: rows of identity terms that may be swapped.
-        max_texts: no more texts than this are used, those with the smallest hash of their id.
         fairness: the weight of the counterfactual penalty.
 
     Without any labelled text, every score is 0.5 less a little, so nothing is called toxic.
     """
     known = stored(labelled.select(F.col("id").cast("bigint").alias("id"), F.col("toxic").cast("int").alias("toxic"),
-                                   F.col("text").cast("string").alias("text")).where("toxic in (0, 1)")
-                   .orderBy(F.xxhash64("id"), "id").limit(max_texts), "labelled-texts").repartition(8 * (1 + max_texts // MAX_TEXTS))
+                                   F.col("text").cast("string").alias("text")).where("toxic in (0, 1)"),
+                   "labelled-texts").repartition(8)
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if not totals:
         return ToxicityModel({}, -1e-6)
     twin = swaps(groups)
+    often = max(3, sum(totals.values()) // RARE)
     rows = known.mapInArrow(lambda batches: _features(batches, twin), "toxic int, feature string, identity boolean")
     share = lambda label: F.sqrt(F.sum((F.col("toxic") == label).cast("int")) / totals.get(label, 1))
     # Features that are much more frequent in one class; identity terms always take part.
     best = (rows.groupBy("feature").agg(F.count("*").alias("n"), F.abs(share(1) - share(0)).alias("apart"), F.max("identity").alias("identity"))
-            .where("n >= 3 or identity").orderBy(F.desc("identity"), F.desc("apart"), "feature").limit(n_features))
+            .where((F.col("n") >= often) | F.col("identity")).orderBy(F.desc("identity"), F.desc("apart"), "feature").limit(n_features))
     names = [r["feature"] for r in best.select("feature").collect()]
     place = {name: i for i, name in enumerate(names)}
     table = known.mapInArrow(lambda batches: _chosen(batches, twin, place),
@@ -182,10 +184,13 @@ def train(labelled: DataFrame, groups: tuple[tuple[str, ...], ...] = IDENTITY_TE
 
 
 def sample(docs: DataFrame, id_column: str, text_column: str, labels: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """``id, text, toxic`` of at most max_texts labelled documents: those with the smallest hash of their id."""
+    """``id, text, toxic`` of at most max_texts labelled documents: those with the smallest hash of their id.
+
+    An id that several rows share gives one text, the least of them.
+    """
     chosen = labels.where("toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_texts)
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.join(F.broadcast(chosen), "id")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
 
 
 def scored(docs: DataFrame, text_column: str, model: ToxicityModel, score_column: str = "toxicity") -> DataFrame:

@@ -106,3 +106,22 @@ def test_release_rule_is_exact(spark):
                                 ("release 1", ["RELEASE"], "main"), ("Release 1", [], "Main"),
                                 ("【リリース】1", None, "master")], "title string, labelNames array<string>, baseRefName string")
     assert [r[0] for r in df.select(is_release()).collect()] == [True, True, False, False, True]
+
+
+@pytest.mark.parametrize("merge_every", [1, 2, 100])
+def test_batches_write_only_their_own_rows(spark, monkeypatch, merge_every):
+    monkeypatch.setattr(S, "MERGE_EVERY", merge_every)
+    target, logged, seen = work() + "/log", [], []
+    row = lambda i, value, hour: (i, value, t(2024, 1, 1, hour), hour)
+    batches = [[row("a", "1", 5), row("a", "0", 4), row("b", "1", 5)], [row("a", "late", 1)], [row("a", "2", 9), row("c", "1", 2)], []]
+    for i, batch in enumerate(batches):
+        rows = spark.createDataFrame(batch, "id string, value string, fetched_at timestamp, page_id int")
+        note = lambda before, after: seen.append(tuple(sorted((r["id"], r["value"]) for r in x.collect()) for x in (before, after)))
+        S.append_changes(spark, target, rows, i, on_change=note)
+        if i == 2:
+            # The batch comes again after a failure.
+            S.append_changes(spark, target, rows, i)
+        logged.append(spark.read.parquet(f"{target}/changes/batch_id={i}").count())
+    assert logged == [2, 1, 2, 0]
+    assert seen == [([], [("a", "1"), ("b", "1")]), ([("a", "1")], [("a", "1")]), ([("a", "1")], [("a", "2"), ("c", "1")]), ([], [])]
+    assert sorted((r["id"], r["value"]) for r in S.current(spark, target).collect()) == [("a", "2"), ("b", "1"), ("c", "1")]

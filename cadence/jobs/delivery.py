@@ -53,3 +53,14 @@ def review_turnaround(spark: SparkSession, folder: str) -> DataFrame:
 def repository_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which each team owned each repository, from successive team listings."""
     return ingest.repository_ownership_history(_table(spark, folder, "team_pages"))
+
+
+def lead_time_by_owner_at_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly lead time per allow-listed team, over the pull requests whose repository it owned when they merged."""
+    return delivery.lead_time_by_owner_at_merge(
+        _table(spark, folder, "pull_requests"), _table(spark, folder, "team_pages"), _table(spark, folder, "teams_to_show"))
+
+
+def review_wait_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly wait for a first review per team, with unreviewed pull requests counted as waits cut short."""
+    return delivery.review_wait_estimate(_table(spark, folder, "pull_requests"), _table(spark, folder, "pr_reviews"), bridge(spark, folder))

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from cadence.functions.columns import is_human, is_release, lead_hours, lead_seconds, month_start, utc_day
 from cadence.operators.quantiles import grouped_percentiles, join_null_safe, weighted_percentiles
+from cadence.operators.sizing import broadcast_if_small
 from cadence.operators.teams import attach_teams
+from cadence.plans.ingest import complete_team_fetches, repository_ownership_history
 from cadence.plans.reports import _BRIDGE, _DAY, _H, _HRS, _MONTH, _PAIRED, _REL, HOUR
 
 FAILED_WITHIN = "INTERVAL 24 HOURS"
+DAY_SECONDS = 86_400
 
 
 def _repo() -> Column:
@@ -148,8 +151,8 @@ def release_train_gaps(prs: DataFrame, bridge: DataFrame) -> DataFrame:
         (F.datediff("day", "_before") - 1).cast("bigint").alias("gap_days"))
 
 
-def review_turnaround(prs: DataFrame, reviews: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Per team and month, median time from opening to the first review by another person, and from there to the merge."""
+def with_first_review(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Human-authored rows with ``_first``, the time of the first review by another person up to the merge."""
     rows = prs.where(is_human()).select("id", "repository", "createdAt", "mergedAt", F.col("author.login").alias("login"))
     by = reviews.where(is_human("reviewer") & F.col("submittedAt").isNotNull()).select(
         F.col("pullRequestId").alias("_id"), F.col("reviewer.login").alias("_by"), "submittedAt")
@@ -158,8 +161,13 @@ def review_turnaround(prs: DataFrame, reviews: DataFrame, bridge: DataFrame) ->
     first = rows.select(*version).distinct().join(
         by, (F.col("id") == F.col("_id")) & (F.col("submittedAt") <= F.col("mergedAt")) & other).groupBy(*version).agg(
         F.min("submittedAt").alias("_first"))
+    return join_null_safe(rows, first, version, "left")
+
+
+def review_turnaround(prs: DataFrame, reviews: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per team and month, median time from opening to the first review by another person, and from there to the merge."""
     key = ["teamName", "month"]
-    paired = attach_teams(join_null_safe(rows, first, version, "left"), bridge).select(
+    paired = attach_teams(with_first_review(prs, reviews), bridge).select(
         "teamName", month_start("mergedAt").alias("month"), F.col("_first").isNotNull().alias("reviewed"),
         lead_seconds("createdAt", "_first").alias("waiting"), lead_seconds("_first", "mergedAt").alias("iterating"))
     out = paired.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.count_if("reviewed").alias("reviewed_rows"))
@@ -169,6 +177,55 @@ def review_turnaround(prs: DataFrame, reviews: DataFrame, bridge: DataFrame) ->
                       _median_hours("_iterating").alias("iterating_median_hours"))
 
 
+def lead_time_by_owner_at_merge(prs: DataFrame, team_pages: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Monthly lead time of each allow-listed team, over the pull requests whose repository it owned when they merged.
+
+    Ownership before the first complete team listing is taken to be as in that
+    listing. ``handed_over_prs`` counts the pull requests of repositories that
+    the team no longer owns.
+    """
+    owned = Window.partitionBy("teamName", "_repo")
+    listings = complete_team_fetches(team_pages).agg(F.min("fetch_id").alias("_first"))
+    names = allowlist.select("teamName").where(F.col("teamName").isNotNull()).distinct()
+    # A row per team, repository and change of owner.
+    periods = repository_ownership_history(team_pages).join(broadcast_if_small(names), "teamName", "left_semi").crossJoin(
+        F.broadcast(listings)).select(
+        "teamName", F.col("repositoryNameWithOwner").alias("_repo"), F.when(F.col("first_fetch_id") > F.col("_first"), F.col("valid_from")).alias("_from"),
+        F.col("valid_to").alias("_to")).withColumn("handed_over", ~F.max(F.col("_to").isNull()).over(owned))
+    merged = F.col("mergedAt")
+    then = F.coalesce(merged >= F.col("_from"), F.lit(True)) & F.coalesce(merged < F.col("_to"), F.lit(True))
+    rows = prs.where(is_human() & merged.isNotNull()).select("repository", "mergedAt", lead_hours().alias("hours"))
+    credited = rows.join(broadcast_if_small(periods), (_repo() == F.col("_repo")) & then).select(
+        "teamName", month_start("mergedAt").alias("month"), "hours", "handed_over")
+    key = ["teamName", "month"]
+    counts = credited.groupBy(*key).agg(F.count(F.lit(1)).alias("merged_prs"), F.count_if("handed_over").alias("handed_over_prs"))
+    return join_null_safe(counts, grouped_percentiles(credited, key, "hours", [0.5], "_lead"), key, "left").select(
+        *key, "merged_prs", F.col("_lead")[0].alias("median_lead_hours"), "handed_over_prs")
+
+
+def review_wait_estimate(prs: DataFrame, reviews: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Quarterly wait for a first review per team, with unreviewed pull requests counted as waits that the merge cut short.
+
+    The product-limit estimate: of the pull requests still waiting after some
+    time, it takes the share that is reviewed just then. The product of the
+    shares that go on waiting tells how many wait longer.
+    """
+    key = ["teamName", "quarter"]
+    waits = attach_teams(with_first_review(prs, reviews), bridge).select(
+        "teamName", F.trunc(utc_day("mergedAt"), "quarter").alias("quarter"), F.col("_first").isNotNull().alias("reviewed"),
+        lead_seconds("createdAt", F.coalesce("_first", "mergedAt")).alias("wait")).groupBy(*key, "wait").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("reviewed").alias("ended"))
+    totals = waits.groupBy(*key).agg(F.sum("n").alias("rows"), (F.sum("n") - F.sum("ended")).alias("unreviewed_rows"))
+    upto = Window.partitionBy(*key).orderBy("wait").rowsBetween(Window.unboundedPreceding, 0)
+    waiting = F.col("rows") - F.sum("n").over(upto) + F.col("n")
+    each = join_null_safe(waits, totals, key).withColumn("_share", 1 - F.col("ended") / waiting)
+    # The logarithm of 0 is replaced by one whose power is 0.
+    longer = F.exp(F.sum(F.when(F.col("_share") > 0, F.log("_share")).otherwise(F.lit(-1e4))).over(upto))
+    return each.withColumn("_longer", longer).groupBy(*key, "rows", "unreviewed_rows").agg(
+        (F.min(F.when((F.col("ended") > 0) & (F.col("_longer") <= 0.5 + 1e-9), F.col("wait"))) / HOUR).alias("median_wait_hours"),
+        (1 - F.coalesce(F.min(F.when(F.col("wait") <= DAY_SECONDS, F.col("_longer"))), F.lit(1.0))).alias("reviewed_within_day"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _RELEASES = f"SELECT id, repository.nameWithOwner AS repo, mergedAt FROM pull_requests WHERE {_REL}"

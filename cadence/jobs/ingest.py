@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.plans import ingest, runs
+from cadence.operators.teams import teams_repositories_relation
+from cadence.plans import ingest, refresh, runs
 from cadence.schemas import PULL_REQUEST_COLUMNS, PULL_REQUEST_SCHEMA, RAW_NODE_SCHEMA, conform
 from cadence.session import new_work_dir, prepare
-from cadence.sources import ndjson, store, tables
+from cadence.sources import layers, ndjson, store, tables
 from cadence.sources import pages as P
 
 DEFAULT_ORG = "orbitfox"
@@ -39,6 +40,11 @@ def normalize_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.normalize_pull_requests(_pages(spark, folder))
 
 
+def quarantine_of(spark: SparkSession, table: str | None) -> str:
+    """Where a load puts unusable pages: beside the table that it keeps up to date, else in a new place."""
+    return f"{table}_quarantine" if table else new_work_dir(spark, "quarantine")
+
+
 def quarantine(spark: SparkSession, pages: DataFrame, path: str) -> None:
     """Write unusable pages, with their page_id, reason and body, to a quarantine folder."""
     bad = P.parse_pr_pages(pages).where(F.col("status") != P.OK)
@@ -112,10 +118,10 @@ def refresh_teams(spark: SparkSession, team_pages: DataFrame, path: str) -> Data
     return conform(spark.read.parquet(path), TEAM_SCHEMA)
 
 
-def import_teams(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a team table from the latest complete team listing, replacing it whole."""
+def import_teams(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Refresh the team table at ``table``, or at a new location, from the latest complete team listing, replacing it whole."""
     prepare(spark)
-    return refresh_teams(spark, tables.team_pages(spark, folder), new_work_dir(spark, "teams"))
+    return refresh_teams(spark, tables.team_pages(spark, folder), table or new_work_dir(spark, "teams"))
 
 
 def working_copy(spark: SparkSession, folder: str, path: str | None = None) -> str:
@@ -157,8 +163,11 @@ def delete_merged_range(spark: SparkSession, folder: str, start: str = DEFAULT_S
 
 
 def load_range(spark: SparkSession, pages: DataFrame, path: str, start, end, org: str = DEFAULT_ORG) -> DataFrame:
-    """Load one merge-time range from pages into a stored table, replacing what it held there."""
-    quarantine(spark, pages, new_work_dir(spark, "quarantine"))
+    """Load one merge-time range from pages into a stored table, replacing what it held there.
+
+    Unusable pages go to ``{path}_quarantine``.
+    """
+    quarantine(spark, pages, quarantine_of(spark, path))
     batch = P.fetched_pull_requests(pages, org, start, end)
     return store.replace_range(spark, path, batch, start, end)
 
@@ -168,10 +177,11 @@ def import_pull_requests(spark: SparkSession, folder: str, start: str = DEFAULT_
     """Load one merge-time range from the landed pages.
 
     With ``table``, the table there is updated in place, and created from the
-    stored one on first use. Otherwise the result goes to a new location.
+    stored one on first use; unusable pages go to ``{table}_quarantine``.
+    Otherwise the result goes to a new location.
     """
     pages = staged_pages(spark, folder)
-    quarantine(spark, pages, new_work_dir(spark, "quarantine"))
+    quarantine(spark, pages, quarantine_of(spark, table))
     return _with_range(spark, folder, P.fetched_pull_requests(pages, org, start, end), start, end, table)
 
 
@@ -191,18 +201,24 @@ def scheduled_daily_import(spark: SparkSession, folder: str, first_day: str = "2
     missing = [day for day in (first + dt.timedelta(days=i) for i in range((end - first).days)) if day not in done]
     if missing:
         pages = staged_pages(spark, folder)
-        quarantine(spark, pages, new_work_dir(spark, "quarantine"))
+        quarantine(spark, pages, quarantine_of(spark, table))
         store.replace_days(spark, table, P.fetched_by_day(pages, missing, org), missing)
         spark.createDataFrame([(day,) for day in missing], "day date").coalesce(1).write.mode("append").parquet(record)
     return store.read_stored(spark, table)
 
 
-def reindex_and_promote(spark: SparkSession, folder: str, start: str = DEFAULT_START,
-                        end: str = DEFAULT_END, org: str = DEFAULT_ORG) -> DataFrame:
-    """Backfill the range into a fresh staging table, then promote it into the live table."""
+def reindex_and_promote(spark: SparkSession, folder: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
+                        org: str = DEFAULT_ORG, table: str | None = None) -> DataFrame:
+    """Backfill the range into a fresh staging table, then promote it into the live table.
+
+    The live table is the one at ``table``, made from the stored one on first
+    use, or a new copy. To look at the backfill before it counts, call
+    ``load_range`` and ``promote`` one after the other.
+    """
     pages = staged_pages(spark, folder)
-    staging = new_work_dir(spark, "pull_requests_reindex")
-    return _with_range(spark, folder, load_range(spark, pages, staging, start, end, org), start, end)
+    live, staging = working_copy(spark, folder, table), new_work_dir(spark, "pull_requests_reindex")
+    load_range(spark, pages, staging, start, end, org)
+    return promote(spark, staging, live, start, end)
 
 
 def promote(spark: SparkSession, staging: str, live: str, start, end) -> DataFrame:
@@ -214,10 +230,10 @@ def promote(spark: SparkSession, staging: str, live: str, start, end) -> DataFra
     return store.replace_range(spark, live, rows, start, end)
 
 
-def upsert_pull_requests(spark: SparkSession, folder: str, org: str = DEFAULT_ORG) -> DataFrame:
-    """Merge the latest copy of every fetched id into a working copy of the stored table."""
+def upsert_pull_requests(spark: SparkSession, folder: str, org: str = DEFAULT_ORG, table: str | None = None) -> DataFrame:
+    """Merge the latest copy of every fetched id into the table at ``table``, or into a new copy of the stored one."""
     pages = staged_pages(spark, folder)
-    path = working_copy(spark, folder)
+    path = working_copy(spark, folder, table)
     return store.upsert_by_id(spark, path, P.fetched_pull_requests(pages, org))
 
 
@@ -248,10 +264,13 @@ def newly_fetched_with_new_fields(pages: DataFrame, org: str = DEFAULT_ORG) -> D
     return scoped.select(*cols, "isDraft")
 
 
-def append_with_schema_evolution(spark: SparkSession, folder: str, org: str = DEFAULT_ORG) -> DataFrame:
-    """Append fetched rows, with fields the API added, to a working copy of the stored table."""
+def append_with_schema_evolution(spark: SparkSession, folder: str, org: str = DEFAULT_ORG, table: str | None = None) -> DataFrame:
+    """Append fetched rows, with fields the API added, to the table at ``table``, or to a new copy of the stored one.
+
+    Only the new rows are written; older files stay as they are and read the added fields as NULL.
+    """
     pages = _pages(spark, folder)
-    path = working_copy(spark, folder)
+    path = working_copy(spark, folder, table)
     out = store.append_evolving(spark, path, newly_fetched_with_new_fields(pages, org))
     repo = F.struct(F.col("repository.nameWithOwner").alias("nameWithOwner"),
                     F.col("repository.isPrivate").alias("isPrivate"))
@@ -274,37 +293,32 @@ def apply_import_runs(spark: SparkSession, folder: str, batch_size: int | None =
                                    f"{work}/state", batch_size, stop_after)
 
 
-def daily_refresh(spark: SparkSession, folder: str, day: dt.date | None = None) -> DataFrame:
-    """Load the previous UTC day's pages, refresh teams, rebuild the marts and the bridge.
+TEAM_METRICS = ("process_time_by_team_name", "process_time_history_by_team_name", "deploy_count_by_team_name")
 
-    Writes every rebuilt table under a new folder and returns one row per
-    table written with its row count.
-    """
-    from cadence.operators.teams import teams_repositories_relation
-    from cadence.plans import marts
 
-    pages = staged_pages(spark, folder)
+def daily_refresh(spark: SparkSession, folder: str, day: dt.date | None = None, work: str | None = None) -> DataFrame:
+    """Load one UTC day's pages, yesterday's by default, refresh the teams, and bring the metric tables and the bridge up to date.
+
+    All tables are kept under ``work``, a new location by default. The first
+    call makes them from the stored pull requests; later calls write only what
+    the day can affect. If the teams' repositories have changed, the team
+    tables are built anew. Returns one row per table with its row count.
+    """
+    work = work or new_work_dir(spark, "daily-refresh")
     day = day or (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1))
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    out = new_work_dir(spark, "daily-refresh")
-    prs_path = f"{out}/pull_requests"
-    store.write_stored(tables.pull_requests(spark, folder), prs_path)
-    prs = load_range(spark, pages, prs_path, start, end)
-    teams = refresh_teams(spark, tables.team_pages(spark, folder), f"{out}/teams")
+    end = day + dt.timedelta(days=1)
+    prs = import_pull_requests(spark, folder, day, end, table=f"{work}/pull_requests")
+    teams = import_teams(spark, folder, f"{work}/teams")
+    relation, names = f"{work}/teams_repositories_relation", (*refresh.SERIES, refresh.ROWS)
     bridge = teams_repositories_relation(teams, tables.teams_to_show(spark, folder))
-    results = {
-        "teams_repositories_relation": bridge,
-        "process_time_history": marts.process_time_history(prs),
-        "deploy_count": marts.deploy_count(prs, end.date()),
-        "process_time_by_team_name": marts.process_time_by_team_name(prs, bridge),
-        "process_time_history_by_team_name": marts.process_time_history_by_team_name(prs, bridge),
-        "deploy_count_by_team_name": marts.deploy_count_by_team_name(prs, bridge, end.date()),
-    }
-    counts = []
-    for name, df in results.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
-    counts.append(("pull_requests", prs.count()))
-    counts.append(("teams", teams.count()))
+    if not layers.exists(spark, f"{work}/{names[-1]}"):
+        refresh.store_metrics(spark, prs, bridge, end, work)
+    else:
+        before = spark.read.parquet(relation)
+        moved = TEAM_METRICS if not (before.exceptAll(bridge).isEmpty() and bridge.exceptAll(before).isEmpty()) else ()
+        refresh.refresh_metrics(spark, prs, bridge, day, end, end, work, tuple(name for name in names if name not in moved))
+        refresh.store_metrics(spark, prs, bridge, end, work, moved)
+    bridge.write.mode("overwrite").parquet(relation)
+    counts = [(name, layers.read(spark, f"{work}/{name}").count()) for name in names]
+    counts += [("teams_repositories_relation", spark.read.parquet(relation).count()), ("pull_requests", prs.count()), ("teams", teams.count())]
     return spark.createDataFrame(counts, "table string, rows bigint")

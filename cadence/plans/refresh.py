@@ -72,13 +72,15 @@ def _last_day(rows: DataFrame, recent: dt.date) -> dt.date | None:
     return last(merged_on(rows, recent)) or last(rows)
 
 
-def refresh_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, start, end, as_of: dt.date, path: str) -> dict[str, tuple]:
+def refresh_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, start, end, as_of: dt.date, path: str,
+                    names: tuple[str, ...] = (*SERIES, ROWS)) -> dict[str, tuple]:
     """Bring the stored metric tables up to date after the rows merged in [start, end] were replaced.
 
     Args:
         prs: the pull requests as they are now.
         bridge: the teams' repositories, the same as when the tables were built.
         as_of: the last day of the release series; it may differ from the one before.
+        names: the tables to bring up to date.
 
     Returns:
         For each table, the first and last key that was written again; None is an open end.
@@ -88,8 +90,14 @@ def refresh_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, star
         return {}
     first, last = start.date(), end.date() + marts.LOOKBACK_DAYS * DAY
     written = {}
-    for name, series in SERIES.items():
+    for name in names:
         table = f"{path}/{name}"
+        if name == ROWS:
+            inside = prs.where(F.col("mergedAt").between(*(F.lit(t.isoformat()).cast("timestamp") for t in (start, end))))
+            layers.replace(spark, table, marts.process_time_by_team_name(inside, bridge), "mergedAt", start, end)
+            written[name] = (start, end)
+            continue
+        series = SERIES[name]
         ended = layers.read(spark, table).agg(F.max("date")).first()[0]
         ends = as_of if series.ended_by is None else _last_day(series.ended_by(prs, bridge), first)
         if ended is None or ends is None:
@@ -103,6 +111,4 @@ def refresh_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, star
             fresh = series.build(merged_on(prs, low - marts.LOOKBACK_DAYS * DAY, until), bridge, low, until)
         layers.replace(spark, table, fresh, "date", low, high)
         written[name] = (low, high)
-    inside = prs.where(F.col("mergedAt").between(*(F.lit(t.isoformat()).cast("timestamp") for t in (start, end))))
-    layers.replace(spark, f"{path}/{ROWS}", marts.process_time_by_team_name(inside, bridge), "mergedAt", start, end)
-    return written | {ROWS: (start, end)}
+    return written

@@ -40,6 +40,11 @@ def release_contents(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.release_contents(_table(spark, folder, "pull_requests"))
 
 
+def commit_to_release_time_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly time from first commit to release in each allow-listed team."""
+    return delivery.commit_to_release_time_by_team(_table(spark, folder, "pull_requests"), bridge(spark, folder))
+
+
 def release_train_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days without any release per team, between its first and last release."""
     return delivery.release_train_gaps(_table(spark, folder, "pull_requests"), bridge(spark, folder))

@@ -18,7 +18,7 @@ the same sorted values (the rolling windows use one per lookback).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def weighted_percentiles(
     group: Sequence[str],
     value: str,
     weights: dict[str, Column] | None = None,
-    percentiles: Sequence[float] = (0.5,),
+    percentiles: Sequence[float | Callable[[Column], Column]] = (0.5,),
     partitions: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per ``group``, NULL values skipped.
@@ -44,7 +44,8 @@ def weighted_percentiles(
         weights: name -> non-negative integer weight column; each name gives an
             output column ``name`` of array<double> (NULL when the group has no
             positive weight on a non-NULL value). Default: ``{"pct": 1}``.
-        percentiles: probabilities in [0, 1].
+        percentiles: probabilities in [0, 1], or functions from a group's
+            weight n to a position between 0 and n - 1.
         partitions: range partitions; defaults to the session's shuffle
             partitions.
 
@@ -85,7 +86,7 @@ def weighted_percentiles(
     for n in names:
         tot, end, w = F.col(f"_tot_{n}"), F.col(f"_end_{n}"), F.col(f"_w_{n}")
         for i, p in enumerate(percentiles):
-            h = F.lit(float(p)) * (tot - F.lit(1)).cast("double")
+            h = p(tot).cast("double") if callable(p) else F.lit(float(p)) * (tot - F.lit(1)).cast("double")
             for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
                 holds = (w > 0) & (end - w <= k) & (k < end)
                 conds.append(holds)

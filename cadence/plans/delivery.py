@@ -109,28 +109,36 @@ def open_pull_requests_by_team(prs: DataFrame, bridge: DataFrame) -> DataFrame:
         *key, "open_prs", _median_hours("_median").alias("median_age_hours"), (F.col("_max") / HOUR).alias("max_age_hours"))
 
 
-def release_contents(prs: DataFrame) -> DataFrame:
-    """What each release shipped: pull requests merged in its repository since the release before, and their wait.
+def with_next_release(rows: DataFrame, releases: DataFrame) -> DataFrame:
+    """Add ``released_at``: the first release of a row's repository at or after its merge, NULL if none.
+
+    It is looked up within the month first, then among the first releases of
+    later months, so a busy repository spans many tasks.
 
-    The next release is looked up within the month first, then among the first
-    releases of later months, so a busy repository spans many tasks.
+    Args:
+        rows: any rows with ``repo, month, mergedAt``.
+        releases: ``repo, month, released_at``.
     """
+    events = rows.withColumn("released_at", F.lit(None).cast("timestamp")).unionByName(
+        releases.select("repo", "month", F.col("released_at").alias("mergedAt"), "released_at"), allowMissingColumns=True)
+    ahead = Window.partitionBy("repo", "month").orderBy(F.desc("mergedAt")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    soon = events.withColumn("_soon", F.min("released_at").over(ahead)).where("released_at IS NULL")
+
+    months = events.groupBy("repo", "month").agg(F.min("released_at").alias("first"))
+    beyond = Window.partitionBy("repo").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    later = months.select("repo", "month", F.min("first").over(beyond).alias("_later"))
+    return soon.join(later, ["repo", "month"], "left").select(*rows.columns, F.coalesce("_soon", "_later").alias("released_at"))
+
+
+def release_contents(prs: DataFrame) -> DataFrame:
+    """What each release shipped: pull requests merged in its repository since the release before, and their wait."""
     rows = prs.where(_repo().isNotNull()).select(
         "id", _repo().alias("repo"), "mergedAt", month_start("mergedAt").alias("month"), F.coalesce(is_release(), F.lit(False)).alias("release"))
     releases = rows.where("release").select("repo", "month", F.col("mergedAt").alias("released_at")).distinct()
     released_ids = prs.where(is_release()).select("id").distinct()
     cargo = rows.where(~F.col("release")).join(released_ids, "id", "left_anti").select("id", "repo", "month", "mergedAt").distinct()
 
-    events = cargo.withColumn("released_at", F.lit(None).cast("timestamp")).unionByName(
-        releases.select(F.lit(None).cast("string").alias("id"), "repo", "month", F.col("released_at").alias("mergedAt"), "released_at"))
-    ahead = Window.partitionBy("repo", "month").orderBy(F.desc("mergedAt")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    soon = events.withColumn("soon", F.min("released_at").over(ahead)).where("released_at IS NULL")
-
-    months = events.groupBy("repo", "month").agg(F.min("released_at").alias("first"))
-    beyond = Window.partitionBy("repo").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    later = months.select("repo", "month", F.min("first").over(beyond).alias("later"))
-    shipped = soon.join(later, ["repo", "month"]).select("id", "repo", "mergedAt", F.coalesce("soon", "later").alias("released_at")).where(
-        F.col("released_at").isNotNull())
+    shipped = with_next_release(cargo, releases).where(F.col("released_at").isNotNull())
 
     key = ["repo", "released_at"]
     lists = shipped.groupBy(*key).agg(F.array_sort(F.collect_set("id")).alias("ids"))
@@ -141,6 +149,27 @@ def release_contents(prs: DataFrame) -> DataFrame:
         ids.alias("pull_request_ids"), _median_hours("_wait").alias("median_wait_hours"))
 
 
+def commit_to_release_time_by_team(prs: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Monthly time from the first commit, and from the merge, to the release that shipped the change, per team.
+
+    Releases themselves are left out. A pull request without a later release in
+    its repository is unshipped.
+    """
+    key = ["teamName", "month"]
+    month = month_start("mergedAt").alias("month")
+    releases = prs.where(is_release() & F.col("mergedAt").isNotNull())
+    times = releases.select(_repo().alias("repo"), month, F.col("mergedAt").alias("released_at")).distinct()
+    rows = prs.where(is_human() & _repo().isNotNull()).select("id", "repository", "firstCommittedAt", "mergedAt", _repo().alias("repo"), month).join(
+        prs.where(is_release()).select("id").distinct(), "id", "left_anti")
+    paired = attach_teams(with_next_release(rows, times), bridge).select(
+        *key, F.col("released_at").isNotNull().alias("shipped"), lead_seconds("firstCommittedAt", "released_at").alias("lead"),
+        lead_seconds("mergedAt", "released_at").alias("waiting"))
+    out = paired.groupBy(*key).agg(F.count_if("shipped").alias("shipped_prs"), F.count_if(~F.col("shipped")).alias("unshipped_prs"))
+    for name in ("lead", "waiting"):
+        out = join_null_safe(out, grouped_percentiles(paired, key, name, [0.5], f"_{name}"), key, "left")
+    return out.select(*key, "shipped_prs", "unshipped_prs", *[_median_hours(f"_{name}").alias(f"{name}_median_hours") for name in ("lead", "waiting")])
+
+
 def release_train_gaps(prs: DataFrame, bridge: DataFrame) -> DataFrame:
     """Runs of days without any release per team, between its first and last release."""
     days = attach_teams(prs.where(is_release()).select("repository", utc_day("mergedAt").alias("day")).distinct(), bridge).select(
@@ -278,6 +307,16 @@ SELECT r.repo AS repositoryNameWithOwner, r.released_at, count(DISTINCT id) AS p
        quantile_cont({_seconds('s.mergedAt', 'r.released_at')}, 0.5) FILTER (WHERE id IS NOT NULL) / 3600 AS median_wait_hours
 FROM r LEFT JOIN s ON r.repo = s.repo AND r.released_at = s.released_at GROUP BY 1, 2"""
 
+COMMIT_TO_RELEASE_TIME_BY_TEAM_SQL = f"""
+WITH r AS (SELECT DISTINCT repo, mergedAt AS released_at FROM ({_RELEASES})),
+p AS (SELECT teamName, {_MONTH} AS month, firstCommittedAt, mergedAt,
+             (SELECT min(released_at) FROM r WHERE r.repo = q.repository.nameWithOwner AND released_at >= q.mergedAt) AS released_at
+      FROM ({_PAIRED}) q WHERE {_H} AND NOT EXISTS (SELECT 1 FROM ({_RELEASES}) x WHERE x.id = q.id))
+SELECT teamName, month, count(released_at) AS shipped_prs, count(*) - count(released_at) AS unshipped_prs,
+       quantile_cont({_seconds('firstCommittedAt', 'released_at')}, 0.5) / 3600 AS lead_median_hours,
+       quantile_cont({_seconds('mergedAt', 'released_at')}, 0.5) / 3600 AS waiting_median_hours
+FROM p GROUP BY 1, 2"""
+
 RELEASE_TRAIN_GAPS_SQL = f"""
 WITH d AS (SELECT DISTINCT teamName, {_DAY} AS day FROM ({_PAIRED}) WHERE {_REL}),
 g AS (SELECT teamName, day, lag(day) OVER (PARTITION BY teamName ORDER BY day) AS before FROM d)

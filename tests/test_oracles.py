@@ -50,7 +50,7 @@ CASES += [
     (getattr(delivery_jobs, name), getattr(delivery, name.upper() + "_SQL"))
     for name in (
         "change_failure_rate time_to_restore delivery_scorecard_by_team open_pull_requests_by_team release_contents "
-        "release_train_gaps review_turnaround"
+        "release_train_gaps review_turnaround commit_to_release_time_by_team"
     ).split()
 ]
 

@@ -19,3 +19,9 @@ def contributor_repository_components(spark: SparkSession, folder: str) -> DataF
     """Repositories grouped into components joined by shared human contributors."""
     prepare(spark)
     return graphs.contributor_repository_components(tables.pull_requests(spark, folder))
+
+
+def reviewer_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the organisation's work waits for each person's reviews."""
+    prepare(spark)
+    return graphs.reviewer_bottlenecks(tables.pull_requests(spark, folder), tables.read_table(spark, folder, "pr_reviews"))

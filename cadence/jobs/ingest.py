@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.teams import teams_repositories_relation
 from cadence.plans import ingest, refresh, runs
-from cadence.schemas import PULL_REQUEST_COLUMNS, PULL_REQUEST_SCHEMA, RAW_NODE_SCHEMA, conform
+from cadence.schemas import PULL_REQUEST_COLUMNS, PULL_REQUEST_SCHEMA, RAW_NODE_SCHEMA, TEAM_SCHEMA, conform
 from cadence.session import new_work_dir, prepare
 from cadence.sources import layers, ndjson, store, tables
 from cadence.sources import pages as P
@@ -109,8 +109,6 @@ def team_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_teams(spark: SparkSession, team_pages: DataFrame, path: str) -> DataFrame:
     """Overwrite the team table whole with the latest complete listing (empty, with schema, if none)."""
-    from cadence.schemas import TEAM_SCHEMA
-
     fresh = conform(ingest.latest_complete_team_listing(team_pages), TEAM_SCHEMA)
     stage = new_work_dir(spark, "stage-teams")
     fresh.write.parquet(stage)
@@ -124,6 +122,30 @@ def import_teams(spark: SparkSession, folder: str, table: str | None = None) ->
     return refresh_teams(spark, tables.team_pages(spark, folder), table or new_work_dir(spark, "teams"))
 
 
+def scheduled_team_import(spark: SparkSession, folder: str, table: str | None = None, record: str | None = None,
+                          as_of: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Bring the team table at ``table`` up to the newest complete listing fetched before as_of.
+
+    The table and the record of the listings it has held outlive the call, and
+    start at new locations by default; an absent table starts as the stored one.
+    Nothing is written unless a newer listing is complete. A listing is recorded
+    once it is in the table, so a call after a stop loads it again.
+    """
+    prepare(spark)
+    table, record = table or new_work_dir(spark, "teams"), record or new_work_dir(spark, "team-listings")
+    listings = "fetch_id bigint"
+    if not store.path_exists(spark, table):
+        spark.createDataFrame([], listings).write.mode("overwrite").parquet(record)
+        tables.teams(spark, folder).write.parquet(table)
+    pages = tables.team_pages(spark, folder).where(F.col("fetched_at") < F.lit(store.to_instant(as_of)))
+    newest = ingest.complete_team_fetches(pages).agg(F.max("fetch_id")).first()[0]
+    held = spark.read.schema(listings).parquet(record).agg(F.max("fetch_id")).first()[0] if store.path_exists(spark, record) else None
+    if newest is not None and (held is None or newest > held):
+        refresh_teams(spark, pages, table)
+        spark.createDataFrame([(newest,)], listings).coalesce(1).write.mode("append").parquet(record)
+    return conform(spark.read.parquet(table), TEAM_SCHEMA)
+
+
 def working_copy(spark: SparkSession, folder: str, path: str | None = None) -> str:
     """The location of a month-partitioned table that jobs may change.
 

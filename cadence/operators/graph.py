@@ -1,6 +1,6 @@
-"""Connected components by minimum-label propagation.
+"""Connected components and ranks of graphs, in rounds over all edges.
 
-Every node starts with its own label or NULL; each round, every node takes
+Components come from minimum-label propagation. Every node starts with its own label or NULL; each round, every node takes
 the smallest label among itself and its neighbours. When a round changes
 no label, each node holds the smallest label of its component. The number
 of rounds is bounded by the graph's diameter; the loop runs on the driver
@@ -48,3 +48,37 @@ def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
         if moved == 0:
             return current
     raise RuntimeError("label propagation did not converge")
+
+
+def weighted_ranks(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, precision: float = 1e-10) -> DataFrame:
+    """Rank the nodes of a directed graph by the ranks of the nodes that point to them.
+
+    Each round, a node passes the damped part of its score along its edges, by
+    their weight; whatever isn't passed on is spread evenly, so the scores
+    always add up to 1. Rounds end when the scores received change by less than
+    ``precision`` in total. Like above, each round is checkpointed, and only two
+    sums reach the driver.
+
+    Args:
+        nodes: ``node``, each once, all ends of edges among them.
+        edges: ``src, dst, weight``, each pair once, with positive weights.
+
+    Returns:
+        ``node, score``.
+    """
+    checkpoint_root(nodes.sparkSession)
+    sums = edges.groupBy("src").agg(F.sum("weight").alias("_all"))
+    passed = edges.join(sums, "src").select("src", "dst", (damping * F.col("weight") / F.col("_all")).alias("share")).checkpoint()
+    none = F.lit(0.0)
+    current = nodes.select("node", none.alias("received"), none.alias("before")).checkpoint()
+    count, total = current.count(), 0.0
+    for _ in range(SAFETY_ROUNDS):
+        even = F.lit((1 - total) / max(count, 1))
+        sent = passed.join(current, F.col("src") == F.col("node")).select(
+            F.col("dst").alias("node"), (F.col("share") * (F.col("received") + even)).alias("received"), none.alias("before"))
+        kept = current.select("node", none.alias("received"), F.col("received").alias("before"))
+        current = sent.unionByName(kept).groupBy("node").agg(F.sum("received").alias("received"), F.sum("before").alias("before")).checkpoint()
+        total, moved = current.agg(F.coalesce(F.sum("received"), none), F.coalesce(F.sum(F.abs(F.col("received") - F.col("before"))), none)).first()
+        if moved < precision:
+            return current.select("node", (F.col("received") + F.lit((1 - total) / max(count, 1))).alias("score"))
+    raise RuntimeError("ranks did not converge")

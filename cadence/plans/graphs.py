@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import is_human
-from cadence.operators.graph import connected_components
+from cadence.operators.graph import connected_components, weighted_ranks
 from cadence.operators.teams import flatten_team_repositories
 
 _TEAM, _REPO, _AUTHOR = "t", "r", "a"
@@ -79,3 +79,29 @@ def contributor_repository_components(prs: DataFrame) -> DataFrame:
         .join(sizes, "component")
         .select("repositoryNameWithOwner", "component", "component_repositories", "component_authors")
     )
+
+
+def reviews_given(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``author, reviewer, id``: who reviewed whose pull request before its merge, once each. Bots and unknown people are left out."""
+    rows = prs.where(is_human() & F.col("author.login").isNotNull()).groupBy("id", F.col("author.login").alias("author")).agg(
+        F.max("mergedAt").alias("_merged"))
+    first = reviews.where(is_human("reviewer") & F.col("reviewer.login").isNotNull()).groupBy(
+        F.col("pullRequestId").alias("id"), F.col("reviewer.login").alias("reviewer")).agg(F.min("submittedAt").alias("_first"))
+    return rows.join(first, "id").where((F.col("_first") <= F.col("_merged")) & (F.col("author") != F.col("reviewer"))).select(
+        "author", "reviewer", "id")
+
+
+def reviewer_bottlenecks(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much of all work waits for each person's reviews, directly or through the people whose work they review.
+
+    Every author passes their score on to their reviewers, by the number of pull
+    requests that each reviewed.
+    """
+    given = reviews_given(prs, reviews)
+    edges = given.groupBy("author", "reviewer").agg(F.count(F.lit(1)).alias("weight"))
+    authors = prs.where(is_human()).select(F.col("author.login").alias("login")).where(F.col("login").isNotNull())
+    people = authors.unionByName(given.select(F.col("reviewer").alias("login"))).distinct()
+    scores = weighted_ranks(people.withColumnRenamed("login", "node"), edges.toDF("src", "dst", "weight"))
+    counts = given.groupBy("reviewer").agg(F.count_distinct("author").alias("authors"), F.count_distinct("id").alias("reviewed_prs"))
+    return scores.join(counts, F.col("node") == F.col("reviewer"), "left").select(
+        F.col("node").alias("login"), "score", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("authors", "reviewed_prs")])

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cadence.jobs import graphs as graph_jobs
 from cadence.plans import graphs, models
 from cadence.sources import tables
 from tests.builders import stored_df, stored_row, t
@@ -141,3 +143,35 @@ def test_forecasts_start_from_one_day_and_count_days_without_releases(spark):
     assert {r["forecast_date"] for r in out} == {last + dt.timedelta(days=7), last + dt.timedelta(days=14)}
     assert found["A", "release_count_28d", 1]["forecast"] == 0.0
     assert ("A", "median_lead_hours_28d", 1) not in found and ("B", "median_lead_hours_28d", 1) in found
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_reviewer_ranks_solve_their_equations(spark, request, which):
+    folder = request.getfixturevalue(which)
+    known = lambda p: p is not None and p["login"] is not None and p["typename"] not in (None, "Bot")
+    rows, given = {}, {}
+    people = set()
+    for r in tables.pull_requests(spark, folder).select("id", "author", "mergedAt").collect():
+        if known(r["author"]):
+            people.add(r["author"]["login"])
+            rows.setdefault(r["id"], []).append((r["author"]["login"], r["mergedAt"]))
+    for r in tables.read_table(spark, folder, "pr_reviews").collect():
+        if known(r["reviewer"]) and r["submittedAt"] is not None:
+            by = r["reviewer"]["login"]
+            for author, merged in rows.get(r["pullRequestId"], []):
+                if author != by and r["submittedAt"] <= merged:
+                    given.setdefault((author, by), set()).add(r["pullRequestId"])
+    people = sorted(people | {by for _, by in given})
+    at, n = {p: i for i, p in enumerate(people)}, len(people)
+    weights = np.zeros((n, n))
+    for (author, by), ids in given.items():
+        weights[at[author], at[by]] = len(ids)
+    sums = weights.sum(axis=1, keepdims=True)
+    share = np.where(sums > 0, weights / np.maximum(sums, 1), 1 / n)
+    want = np.linalg.solve(np.eye(n) - 0.85 * share.T, np.full(n, 0.15 / n))
+    got = {r["login"]: r for r in graph_jobs.reviewer_bottlenecks(spark, folder).collect()}
+    assert sorted(got) == people and given
+    for p, score in zip(people, want):
+        ids = [x for (_, by), x in given.items() if by == p]
+        assert abs(got[p]["score"] - score) < 1e-9
+        assert (got[p]["authors"], got[p]["reviewed_prs"]) == (len(ids), len(set().union(*ids)))

@@ -125,3 +125,36 @@ def test_batches_write_only_their_own_rows(spark, monkeypatch, merge_every):
     assert logged == [2, 1, 2, 0]
     assert seen == [([], [("a", "1"), ("b", "1")]), ([("a", "1")], [("a", "1")]), ([("a", "1")], [("a", "2"), ("c", "1")]), ([], [])]
     assert sorted((r["id"], r["value"]) for r in S.current(spark, target).collect()) == [("a", "2"), ("b", "1"), ("c", "1")]
+
+
+@pytest.mark.parametrize("per_batch", [1, None])
+def test_new_pages_pass_once(spark, per_batch):
+    folder, place = tempfile.mkdtemp(prefix="run-") + "/pages", work()
+    batches = [
+        [(1, 1, 1, 1, t(2024, 1, 1, 0, 0), "x"), (2, 1, 1, 1, t(2024, 1, 1, 0, 5), "x"), (3, 1, 1, 2, t(2024, 1, 1, 0, 5), "x")],
+        [(4, 2, 1, 1, t(2024, 1, 1, 1, 0), "x"), (5, 2, 1, 1, t(2024, 1, 1, 1, 0), "y"), (6, 2, 1, 1, t(2024, 1, 1, 1, 0), None)],
+        [(7, 2, 1, 1, t(2024, 1, 1, 1, 30), "y"), (8, 2, 1, 1, t(2024, 1, 1, 1, 30), None), (9, 2, 1, 1, t(2024, 1, 1, 1, 30), "")],
+        [(10, 3, 2, 1, t(2024, 1, 1, 9, 0), "x")],
+    ]
+    for group in batches:
+        pages_df(spark, group).coalesce(1).write.mode("append").parquet(folder)
+        if per_batch:
+            S.new_pages_stream(spark, S.page_stream(spark, folder), place)
+    rows = S.new_pages_stream(spark, S.page_stream(spark, folder), place).collect()
+    assert sorted(r["page_id"] for r in rows) == [1, 3, 5, 6, 9, 10]
+    given = {tuple(r) for r in pages_df(spark, sum(batches, [])).collect()}
+    assert {tuple(r) for r in rows} <= given
+    if per_batch:
+        # Only the last page can still decide about copies.
+        assert spark.read.parquet(f"{place}/recent/batch_id=3").count() == 1
+
+
+def test_new_pages_of_the_landed_ones(spark, sf0001):
+    from cadence.jobs.streams import stream_new_pages
+
+    key = lambda r: (r["fetch_id"], r["page_no"], r["body"])
+    first = {}
+    for r in spark.read.parquet(f"{sf0001}/pr_pages.parquet").collect():
+        first[key(r)] = min(first.get(key(r), r["fetched_at"]), r["fetched_at"])
+    rows = stream_new_pages(spark, sf0001).collect()
+    assert {key(r): r["fetched_at"] for r in rows} == first and len(rows) == len(first)

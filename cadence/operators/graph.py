@@ -1,12 +1,9 @@
 """Connected components and ranks of graphs, in rounds over all edges.
 
-Components come from minimum-label propagation. Every node starts with its own label or NULL; each round, every node takes
-the smallest label among itself and its neighbours. When a round changes
-no label, each node holds the smallest label of its component. The number
-of rounds is bounded by the graph's diameter; the loop runs on the driver
-over rounds only, every round is a join and an aggregate over all edges,
-and each round's labels are checkpointed to the shared checkpoint folder
-so lineage stays one round deep and a lost executor recomputes one round.
+The loops run on the driver over rounds only. Every round is made of joins and
+aggregates over all edges, and its result is checkpointed to the shared
+checkpoint folder, so lineage stays one round deep and a lost executor
+recomputes one round.
 """
 
 from __future__ import annotations
@@ -19,9 +16,26 @@ from cadence.session import checkpoint_root
 SAFETY_ROUNDS = 100_000
 
 
+def _linked_to_least(edges: DataFrame, upwards: bool) -> DataFrame:
+    """Link each node's neighbours to the least of them and the node.
+
+    Edges lead from the greater node to the smaller. ``upwards`` moves the
+    greater neighbours, else the smaller ones and the node itself move.
+    """
+    near = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) if upwards else edges
+    least = near.groupBy("src").agg(F.min("dst").alias("_least")).select(F.col("src").alias("_node"), F.least("src", "_least").alias("_least"))
+    moved = near.where(F.col("dst") > F.col("src")) if upwards else near
+    links = moved.join(least, F.col("src") == F.col("_node")).select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return (links if upwards else links.unionByName(least.toDF("src", "dst"))).where(F.col("src") != F.col("dst")).distinct()
+
+
 def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Label every node with the smallest label in its component.
 
+    Neighbours are linked to their least node, the greater ones and the smaller
+    ones in turn, until every node is linked to the least of its component. Long
+    chains fold up, so rounds grow with the logarithm of the nodes.
+
     Args:
         edges: ``src, dst`` node ids; direction is ignored.
         labels: ``node, label`` for every node; NULL labels take their
@@ -30,24 +44,20 @@ def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
     Returns:
         ``node, label``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    current = labels.select("node", "label").checkpoint()
+    checkpoint_root(edges.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     for _ in range(SAFETY_ROUNDS):
-        offered = both.join(current, both["src"] == current["node"]).select(both["dst"].alias("node"), "label")
-        nxt = current.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        moved = (
-            nxt.alias("n").join(current.alias("c"), "node")
-            .where(~F.col("n.label").eqNullSafe(F.col("c.label")))
-            .limit(1)
-            .count()
-        )
-        current = nxt
-        if moved == 0:
-            return current
-    raise RuntimeError("label propagation did not converge")
+        after = _linked_to_least(_linked_to_least(links, upwards=True), upwards=False).checkpoint()
+        same = after.count() == links.count() and after.join(links, ["src", "dst"], "left_anti").isEmpty()
+        links = after
+        if same:
+            break
+    else:
+        raise RuntimeError("components did not converge")
+    members = labels.join(links, F.col("node") == F.col("src"), "left").select("node", "label", F.coalesce("dst", "node").alias("_least"))
+    least = members.groupBy("_least").agg(F.min("label").alias("label"))
+    return members.select("node", "_least").join(least, "_least").select("node", "label")
 
 
 def weighted_ranks(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, precision: float = 1e-10) -> DataFrame:
@@ -56,8 +66,7 @@ def weighted_ranks(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, pr
     Each round, a node passes the damped part of its score along its edges, by
     their weight; whatever isn't passed on is spread evenly, so the scores
     always add up to 1. Rounds end when the scores received change by less than
-    ``precision`` in total. Like above, each round is checkpointed, and only two
-    sums reach the driver.
+    ``precision`` in total. Only two sums a round reach the driver.
 
     Args:
         nodes: ``node``, each once, all ends of edges among them.

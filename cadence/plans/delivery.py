@@ -16,8 +16,8 @@ from cadence.operators.teams import attach_teams
 from cadence.plans.ingest import complete_team_fetches, repository_ownership_history
 from cadence.plans.reports import _BRIDGE, _DAY, _H, _HRS, _MONTH, _PAIRED, _REL, HOUR
 
-FAILED_WITHIN = "INTERVAL 24 HOURS"
 DAY_SECONDS = 86_400
+FAILED_WITHIN = DAY_SECONDS * 1_000_000  # microseconds
 
 
 def _repo() -> Column:
@@ -32,16 +32,17 @@ def with_failed(prs: DataFrame, fixes: DataFrame) -> DataFrame:
     """Add ``failed``: whether a fix landed in the row's repository within 24 hours after its merge.
 
     A fix can only reach the day it landed on and the day before, so fixes are
-    listed under both and joined by repository and day. Rows keep their number.
+    listed under both and sorted in among the rows of their repository and day;
+    each row then looks at the next fix only. Rows keep their number.
     """
-    landed = F.col("landedAt")
-    near = fixes.select(F.col("repositoryNameWithOwner").alias("_repo"), landed,
-                        F.explode(F.array(utc_day(landed), F.date_sub(utc_day(landed), 1))).alias("_day"))
-    near = near.groupBy("_repo", "_day").agg(F.collect_set("landedAt").alias("_landed"))
-    merged = F.col("mergedAt")
-    hit = F.exists("_landed", lambda x: (x > merged) & (x <= merged + F.expr(FAILED_WITHIN)))
-    joined = prs.join(near, (_repo() == F.col("_repo")) & (utc_day("mergedAt") == F.col("_day")), "left")
-    return joined.withColumn("failed", F.coalesce(hit, F.lit(False))).drop("_repo", "_day", "_landed")
+    at, landed = F.unix_micros("mergedAt").alias("_at"), F.col("landedAt")
+    near = fixes.where(F.col("repositoryNameWithOwner").isNotNull() & landed.isNotNull()).select(
+        F.col("repositoryNameWithOwner").alias("_repo"), F.explode(F.array(utc_day(landed), F.date_sub(utc_day(landed), 1))).alias("_day"),
+        F.unix_micros(landed).alias("_at"), F.unix_micros(landed).alias("_landed"))
+    rows = prs.select("*", _repo().alias("_repo"), utc_day("mergedAt").alias("_day"), at, F.lit(None).cast("bigint").alias("_landed"))
+    later = Window.partitionBy("_repo", "_day").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    soon = F.coalesce(F.min("_landed").over(later) <= F.col("_at") + FAILED_WITHIN, F.lit(False))
+    return rows.unionByName(near, allowMissingColumns=True).withColumn("failed", soon).where("_landed IS NULL").select(*prs.columns, "failed")
 
 
 def change_failure_rate(prs: DataFrame, fixes: DataFrame) -> DataFrame:

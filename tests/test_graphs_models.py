@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadence.jobs import graphs as graph_jobs
+from cadence.operators import graph
 from cadence.plans import graphs, models
 from cadence.sources import tables
 from tests.builders import stored_df, stored_row, t
@@ -145,6 +146,20 @@ def test_forecasts_start_from_one_day_and_count_days_without_releases(spark):
     assert ("A", "median_lead_hours_28d", 1) not in found and ("B", "median_lead_hours_28d", 1) in found
 
 
+def test_long_chains_fold_up(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SAFETY_ROUNDS", 12)
+    order = np.random.RandomState(3).permutation(1500).tolist()
+    # Three chains, and a node on its own that has no label.
+    edges = [(order[i], order[i + 1]) for i in range(1498) if i % 500 != 499]
+    labels = [(node, None if i % 2 else node) for i, node in enumerate(order)]
+    got = dict(map(tuple, graph.connected_components(
+        spark.createDataFrame(edges, "src bigint, dst bigint"), spark.createDataFrame(labels, "node bigint, label bigint")).collect()))
+    want = {}
+    for chain in (range(0, 500), range(500, 1000), range(1000, 1499), range(1499, 1500)):
+        want |= dict.fromkeys((order[i] for i in chain), min((order[i] for i in chain if i % 2 == 0), default=None))
+    assert got == want
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_reviewer_ranks_solve_their_equations(spark, request, which):
     folder = request.getfixturevalue(which)

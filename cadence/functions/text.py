@@ -1,8 +1,8 @@
 """Loose text matching for review reports.
 
 Spark has no Unicode NFKC normalisation built in, so the loose release
-rule runs as an Arrow-batched pandas UDF: one vectorised call per batch,
-never per row.
+rule runs in a pandas UDF, which goes through its rows one by one. Callers let
+only those rows reach it that ``loose_release_candidate`` can't decide.
 """
 
 from __future__ import annotations

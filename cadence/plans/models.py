@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import lead_hours, lead_seconds, utc_day
+from cadence.session import new_work_dir
 
 # Patterns of automated changes: dependency bumps and generated branches.
 AUTOMATION_TITLE = r"^(Bump |Update dependency |chore\(deps\)|\[Snyk\]|Auto-?merge)"
@@ -37,9 +38,12 @@ def login_behaviour(prs: DataFrame) -> DataFrame:
     labels = F.coalesce(F.col("labelNames"), F.array().cast("array<string>"))
     dep_label = F.exists(labels, lambda x: x.isin(*AUTOMATION_LABELS))
     size = F.col("additions") + F.col("deletions")
+    authored = prs.where(F.col("author.login").isNotNull()).withColumn("login", F.col("author.login"))
+    # Counted apart: beside a distinct count, Spark would make the summaries behind the medians for each login and repository.
+    repositories = authored.select("login", F.col("repository.nameWithOwner").alias("name")).distinct().groupBy("login").agg(
+        F.count("name").alias("_repos"))
     per_login = (
-        prs.where(F.col("author.login").isNotNull())
-        .groupBy(F.col("author.login").alias("login"))
+        authored.groupBy("login")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.max("author.typename").alias("typename"),
@@ -50,9 +54,9 @@ def login_behaviour(prs: DataFrame) -> DataFrame:
             F.avg((F.coalesce(F.col("reviews.totalCount"), F.lit(0)) == 0).cast("double")).alias("no_review_share"),
             F.percentile_approx(size, 0.5).alias("_median_size"),
             F.percentile_approx(lead_hours(), 0.5).alias("_median_lead"),
-            F.count_distinct("repository.nameWithOwner").alias("_repos"),
             F.avg(((hour < 6) | (hour >= 22)).cast("double")).alias("night_share"),
         )
+        .join(repositories, "login")
     )
     return per_login.select(
         "login", "typename", "rows",
@@ -78,7 +82,10 @@ def bot_author_classifier(prs: DataFrame, threshold: float = 0.5, held_out: Colu
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = login_behaviour(prs).na.fill(0.0, LOGIN_FEATURES)
+    # Scaling, fitting and scoring each read the features, so they are stored once.
+    spark, path = prs.sparkSession, new_work_dir(prs.sparkSession, "login-behaviour")
+    login_behaviour(prs).na.fill(0.0, LOGIN_FEATURES).write.parquet(path)
+    feats = spark.read.parquet(path)
     labelled = feats.where(F.col("typename").isin("Bot", "User")).withColumn(
         "label", (F.col("typename") == "Bot").cast("double")
     )

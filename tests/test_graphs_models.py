@@ -113,6 +113,26 @@ def test_bot_classifier_separates_held_out_logins(spark, sf001):
     assert all(0.0 <= r["bot_probability"] <= 1.0 for r in rows)
 
 
+def test_bot_classifier_reads_the_pull_requests_once_for_all_its_steps(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = []
+    for i in range(48):
+        row = stored_row(f"p{i}", t(2024, 5, 1 + i % 20), repo=None if i == 1 else f"orbitfox/r{i % 24}")
+        rows.append((*row[:2], (f"bot{i % 12}", "Bot") if i % 4 == 0 else (f"dev{i % 12}", "User"), *row[3:]))
+    prs = stored_df(spark, rows)
+    found = models.bot_author_classifier(prs.mapInArrow(counted, prs.schema)).collect()
+    assert len(found) == 12
+    assert read.value <= 2 * len(rows)  # once for the behaviour, once for the number of repositories
+    spread = {r["login"]: r["repo_spread"] for r in models.login_behaviour(prs).collect()}
+    assert spread["dev1"] == 0.5 and spread["bot0"] == 0.5
+
+
 def test_regression_beats_the_training_mean(spark, sf001):
     prs = tables.pull_requests(spark, sf001)
     out = models.lead_time_regression(prs)

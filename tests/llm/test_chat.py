@@ -51,6 +51,16 @@ def test_places_of_turns_under_any_template():
     assert [piece[start:end] for piece, start, end in found] == [text for _, text in turns]
 
 
+def test_long_conversations_are_rendered_like_short_ones():
+    def numbered(messages):
+        """Says how many turns there were, and what the third one was."""
+        return "".join(f"{i} {messages[2]['content'] if i > 2 else ''} {m['content']}\n" for i, m in enumerate(messages))
+
+    turns = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(60)]
+    renderer = chat.Renderer(numbered)
+    assert "".join(renderer.add(*turn)[0] for turn in turns) == numbered([{"role": r, "content": t} for r, t in turns])
+
+
 def test_templates_that_rewrite_earlier_turns(spark):
     def forgetful(messages):
         """Drops what an assistant said as soon as another turn follows."""

@@ -56,7 +56,12 @@ def store_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, as_of:
         if name == ROWS:
             layers.replace(spark, f"{path}/{name}", marts.process_time_by_team_name(prs, bridge), "mergedAt")
         else:
-            layers.replace(spark, f"{path}/{name}", SERIES[name].build(prs, bridge, None, None if SERIES[name].ended_by else as_of), "date")
+            _store_series(spark, f"{path}/{name}", SERIES[name].build(prs, bridge, None, None if SERIES[name].ended_by else as_of))
+
+
+def _store_series(spark: SparkSession, table: str, rows: DataFrame, low: dt.date | None = None, high: dt.date | None = None) -> None:
+    """Store dates of a series, in no order: Spark computes rows twice to sort them, once for a sample."""
+    layers.replace(spark, table, rows.hint("rebalance"), "date", low, high)
 
 
 def merged_on(prs: DataFrame, first: dt.date, last: dt.date | None = None) -> DataFrame:
@@ -109,6 +114,6 @@ def refresh_metrics(spark: SparkSession, prs: DataFrame, bridge: DataFrame, star
             low, high = (first, last) if ended == ends else (min(first, ended + DAY, ends + DAY), max(last, ended, ends))
             until = min(high, ends)
             fresh = series.build(merged_on(prs, low - marts.LOOKBACK_DAYS * DAY, until), bridge, low, until)
-        layers.replace(spark, table, fresh, "date", low, high)
+        _store_series(spark, table, fresh, low, high)
         written[name] = (low, high)
     return written

@@ -57,6 +57,23 @@ def test_refreshed_tables_equal_rebuilt_ones(spark, tmp_path, start, end, new, a
     same_as_rebuilt(spark, str(tmp_path), after if written else stored_df(spark, before), bridge, as_of)
 
 
+def test_no_series_is_sorted_to_be_stored(spark, tmp_path, monkeypatch):
+    plans = []
+    replace = layers.replace
+
+    def watched(session, path, rows, *bounds):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        replace(session, path, rows, *bounds)
+
+    monkeypatch.setattr(layers, "replace", watched)
+    prs = stored_df(spark, [stored_row("a", t(2024, 5, 2), repo="orbitfox/app", title="Release 1")])
+    bridge = spark.createDataFrame([("A", "orbitfox/app")], "teamName string, repositoryNameWithOwner string")
+    refresh.store_metrics(spark, prs, bridge, AS_OF, str(tmp_path))
+    refresh.refresh_metrics(spark, prs, bridge, t(2024, 5, 1), t(2024, 5, 3), AS_OF, str(tmp_path))
+    assert len(plans) == 10
+    assert not [plan for plan in plans if "Sort [" in plan]
+
+
 def files(path) -> dict:
     return {os.path.join(at, name): os.path.getmtime(os.path.join(at, name)) for at, _, names in os.walk(path) for name in names if name.endswith(".parquet")}
 

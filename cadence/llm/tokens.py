@@ -15,6 +15,7 @@ import re
 from array import array
 from hashlib import sha1
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from cadence.llm.common import worker_store
@@ -28,6 +29,7 @@ _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
 _SPACED = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]++| ?[0-9]++| ?[{_MARKS}']++|\n(?=\S|\Z)")
 # White space is dropped, case is ignored, and digits stand alone.
 _FOLDED = re.compile(rf" ?'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])| ?[{_LETTERS}]++| ?[0-9]| ?[{_MARKS}']++|[ \n]++")
+_BETWEEN = "\x00"
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 # How a tokenizer prepares and cuts texts, for each rule. Texts for any other tokenizer go to the library whole.
 _RULES = (
@@ -49,16 +51,25 @@ class Encoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(definition)
         self.rule = next((rule for rule, *made in _RULES if made == [parts["normalizer"], parts["pre_tokenizer"]]), None)
-        # The same tokenizer for single words, which need no cutting.
-        self.single = Tokenizer.from_str(json.dumps(parts | {"post_processor": None, "pre_tokenizer": _BYTES | {"use_regex": False}}))
+        # The same tokenizer for words that are cut already. One text holds many of them, with a character between that no word has.
+        apart = {"type": "Split", "pattern": {"String": _BETWEEN}, "behavior": "Isolated", "invert": False}
+        self.cut = Tokenizer.from_str(json.dumps(parts | {"post_processor": None, "pre_tokenizer": {
+            "type": "Sequence", "pretokenizers": [apart, _BYTES | {"use_regex": False}]}}))
+        between = self.cut.encode(_BETWEEN, add_special_tokens=False)
+        self.between = between.ids[0] if between.ids else None
+        if [token.removesuffix("</w>") for token in between.tokens] != ["\u0100"]:  # the vocabulary's name of a zero byte
+            self.rule = None
         self.known: dict[str, bytes] = {}
 
-    def _library(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _library(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str], rule: re.Pattern) -> list[bytes]:
-        return self._library(words if rule is _SPACED else [word.strip(" \n") for word in words], self.single)
+    def _words(self, words: list[str]) -> list[bytes]:
+        bare = words if self.rule is _SPACED else [word.strip(" \n") for word in words]
+        ids = np.array(self.cut.encode_batch_fast([_BETWEEN.join(bare)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+        held = ids.tobytes()
+        return [held[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(held)])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.rule is None:
@@ -72,7 +83,7 @@ class Encoder:
             # A text is whole again unless it has characters or runs of white space that the rule leaves out.
             ruled = ["".join(cut) == text and not any(s in text for s in self.special) for text, cut in zip(group, words)]
             new = list(set().union(*(cut for cut, fits in zip(words, ruled) if fits)).difference(self.known))
-            self.known.update(zip(new, self._words(new, self.rule)))
+            self.known.update(zip(new, self._words(new)))
             found += [b"".join(map(self.known.__getitem__, cut)) if fits else self._library([text])[0]
                       for text, cut, fits in zip(group, words, ruled)]
         return found

@@ -32,3 +32,19 @@ def test_other_tokenizers_use_the_library():
     own = tokens.Encoder(json.dumps(parts))
     assert own.rule is None
     assert own.encode(["1234 a"])[0] == array("I", Tokenizer.from_str(json.dumps(parts)).encode("1234 a").ids).tobytes()
+
+
+def test_new_words_go_to_the_library_in_one_text():
+    own, given = tokens.Encoder(tokens.definition(name="word_bpe_49k.json")), []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    own.cut = Watched(own.cut)
+    own.encode(["one two three", "two four", ""])
+    assert given == [1]

@@ -5,6 +5,10 @@ worker remembers the ids of the words it has met and asks the library for new
 ones only. Texts are cut into the words that the tokenizer itself would cut
 them into. That rule is stated here for common characters; a text with any
 other goes to the library whole, so the ids are always those of the library.
+
+Preparing and cutting a text takes the library longer than finding the ids. New
+words therefore reach it ready: lower-cased where the tokenizer does that, and
+spelt in the characters that stand for bytes in its vocabulary.
 """
 
 from __future__ import annotations
@@ -26,10 +30,10 @@ GROUP = 200  # texts looked up at once
 # Letters, and punctuation other than the apostrophe, that every Unicode version puts in the same class.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
 # Words take the space before them along.
-_SPACED = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTERS}]++| ?[0-9]++| ?[{_MARKS}']++|\n(?=\S|\Z)")
+_SPACED = re.compile(rf" ?[{_LETTERS}]++|'(?:[stmd]|re|ve|ll)| ?[0-9]++| ?[{_MARKS}']++|\n(?=\S|\Z)")
 # White space is dropped, case is ignored, and digits stand alone.
-_FOLDED = re.compile(rf" ?'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])| ?[{_LETTERS}]++| ?[0-9]| ?[{_MARKS}']++|[ \n]++")
-_BETWEEN = "\x00"
+_FOLDED = re.compile(rf" ?[{_LETTERS}]++| ?'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])| ?[0-9]| ?[{_MARKS}']++|[ \n]++")
+_END = "\x00"  # closes a word; no word has it
 _BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 # How a tokenizer prepares and cuts texts, for each rule. Texts for any other tokenizer go to the library whole.
 _RULES = (
@@ -40,6 +44,10 @@ _RULES = (
          {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
          _BYTES | {"use_regex": False}]}),
 )
+# The character that stands for each byte in byte-level vocabularies.
+_UNSEEN = np.r_[0:33, 127:161, 173]
+_SIGNS = np.arange(256, dtype="<u2")
+_SIGNS[_UNSEEN] = 256 + np.arange(len(_UNSEEN))
 
 
 class Encoder:
@@ -51,13 +59,19 @@ class Encoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(definition)
         self.rule = next((rule for rule, *made in _RULES if made == [parts["normalizer"], parts["pre_tokenizer"]]), None)
-        # The same tokenizer for words that are cut already. One text holds many of them, with a character between that no word has.
-        apart = {"type": "Split", "pattern": {"String": _BETWEEN}, "behavior": "Isolated", "invert": False}
-        self.cut = Tokenizer.from_str(json.dumps(parts | {"post_processor": None, "pre_tokenizer": {
-            "type": "Sequence", "pretokenizers": [apart, _BYTES | {"use_regex": False}]}}))
-        between = self.cut.encode(_BETWEEN, add_special_tokens=False)
-        self.between = between.ids[0] if between.ids else None
-        if [token.removesuffix("</w>") for token in between.tokens] != ["\u0100"]:  # the vocabulary's name of a zero byte
+        # The same vocabulary for words that are ready. One text holds many of them, with spaces between.
+        self.cut = Tokenizer.from_str(json.dumps(parts | {
+            "added_tokens": [], "normalizer": None, "post_processor": None, "pre_tokenizer": {"type": "CharDelimiterSplit", "delimiter": " "}}))
+        self.signs = _SIGNS.copy()
+        self.signs[[ord(c) for c in (_END if self.rule is _SPACED else _END + " \n")]] = ord(" ")
+        # How many bytes each token stands for tells which tokens make up a word.
+        model, vocabulary = parts["model"], self.cut.get_vocab()
+        suffix = model.get("end_of_word_suffix") or ""
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.sizes[i] = len(token.removesuffix(suffix))
+        complete = all(chr(sign) + end in vocabulary for sign in _SIGNS for end in ("", suffix))
+        if model.get("type") != "BPE" or model.get("continuing_subword_prefix") or not complete:
             self.rule = None
         self.known: dict[str, bytes] = {}
 
@@ -65,11 +79,15 @@ class Encoder:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        bare = words if self.rule is _SPACED else [word.strip(" \n") for word in words]
-        ids = np.array(self.cut.encode_batch_fast([_BETWEEN.join(bare)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+        line = "".join([word + _END for word in words])
+        given = np.frombuffer((line if self.rule is _SPACED else line.lower()).encode(), np.uint8)
+        signs = self.signs[given]
+        text = signs.tobytes().decode("utf-16-le")
+        ids = np.array(self.cut.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum(signs != ord(" "))[given == ord(_END)]
+        ends = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends, side="right")).tolist()
         held = ids.tobytes()
-        return [held[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(held)])]
+        return [held[a:b] for a, b in zip([0, *ends], ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.rule is None:

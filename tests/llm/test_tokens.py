@@ -48,3 +48,22 @@ def test_new_words_go_to_the_library_in_one_text():
     own.cut = Watched(own.cut)
     own.encode(["one two three", "two four", ""])
     assert given == [1]
+
+
+@pytest.mark.parametrize(("name", "ready"), [
+    ("word_bpe_49k.json", ["four", "one", "three", "two"]),
+])
+def test_new_words_are_ready_for_the_vocabulary(name, ready):
+    own, given = tokens.Encoder(tokens.definition(name=name)), []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    own.cut = Watched(own.cut)
+    own.encode(["One two three", "two four"])
+    assert sorted(set(" ".join(given).split())) == ready

@@ -52,6 +52,7 @@ def test_new_words_go_to_the_library_in_one_text():
 
 @pytest.mark.parametrize(("name", "ready"), [
     ("word_bpe_49k.json", ["four", "one", "three", "two"]),
+    ("byte_bpe_50k.json", ["One", "two", "Ġfour", "Ġthree", "Ġtwo"]),
 ])
 def test_new_words_are_ready_for_the_vocabulary(name, ready):
     own, given = tokens.Encoder(tokens.definition(name=name)), []

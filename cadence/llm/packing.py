@@ -8,8 +8,9 @@ the least value among all places up to one sequence length before it, and a
 monotone queue keeps that value at hand, so time grows with the number of
 places.
 
-Each task packs what it reads. The last, unfinished sequence of a batch is
-carried to the next, so only the last one of a task can hold much padding.
+Each task packs what it reads, a group of documents at a time. The last,
+unfinished sequence of a group is carried to the next, so only the last one of
+a task can hold much padding.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.common import worker_store
+from cadence.llm.common import in_small_batches, worker_store
 from cadence.llm.tokens import encoder
 
 LENGTH = 2048
 SENTENCE, INSIDE = 4, 12  # penalties, in tokens of padding, for cutting after a sentence and within one
 STEP = 24  # a longer sentence may be cut wherever so many of its tokens have passed
+GROUP, GROUP_BYTES = 1000, 16 << 20  # documents packed at once; fewer if their ids take so many bytes
 
 SCHEMA = "id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
@@ -66,7 +68,7 @@ def cuts(places: np.ndarray, penalty: np.ndarray, length: int = LENGTH) -> list[
 
 def allowed(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a stream may be cut, and their penalties. closes: which token ids end a sentence."""
-    penalty = np.full(len(ids) + 1, np.inf)
+    penalty = np.full(len(ids) + 1, np.inf, np.float32)
     penalty[1:][closes[ids]] = SENTENCE
     penalty[doc_ends] = 0
     penalty[0] = 0
@@ -88,7 +90,8 @@ def sentence_ends(tokenizer) -> np.ndarray:
 
 def _packed(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end: int, length: int) -> Iterator[pa.RecordBatch]:
     encode = encoder(tokenizer.value)
-    closes = worker_store().setdefault(("sentence ends", id(encode)), sentence_ends(encode.tokenizer))
+    store, key = worker_store(), ("sentence ends", id(encode))
+    closes = store[key] = store[key] if key in store else sentence_ends(encode.tokenizer)
     tail = np.uint32(end).tobytes()
     sequence = TaskContext.get().partitionId() << 33  # as monotonically_increasing_id numbers rows
     held: list[tuple[int | None, int, int, bytes]] = []  # document, start within it, its tokens, ids
@@ -117,11 +120,21 @@ def _packed(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, end: int, l
             ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
         sequence += len(chosen) - (chosen[-1] == total or not last)
 
+    group: list[tuple[int | None, int, int, bytes]] = []
+    size = 0
     for batch in batches:
         keys, texts = batch.column(0).to_pylist(), batch.column(1)
-        for at in range(0, len(keys), 1000):
-            found = [x + tail for x in encode.encode(texts.slice(at, 1000).to_pylist())]
-            yield from pack(held + [(key, 0, len(x) // 4, x) for key, x in zip(keys[at:], found)], False)
+        at = 0
+        while at < len(keys):
+            found = encode.encode(texts.slice(at, GROUP - len(group)).to_pylist())
+            group += [(key, 0, len(x) // 4 + 1, x + tail) for key, x in zip(keys[at:at + len(found)], found)]
+            at += len(found)
+            size += sum(map(len, found))
+            if len(group) == GROUP or size >= GROUP_BYTES:
+                yield from pack(held + group, False)
+                group, size = [], 0
+    if group:
+        yield from pack(held + group, False)
     if held:
         yield from pack(held, True)
 
@@ -141,4 +154,4 @@ def pack_documents(docs: DataFrame, id_column: str, text_column: str, tokenizer:
     given = docs.sparkSession.sparkContext.broadcast(tokenizer)
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text"))
-    return rows.mapInArrow(lambda batches: _packed(batches, given, end, length), SCHEMA)
+    return in_small_batches(rows).mapInArrow(lambda batches: _packed(batches, given, end, length), SCHEMA)

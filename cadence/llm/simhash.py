@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.common import stored
+from cadence.llm.common import in_small_batches, stored
 from cadence.llm.components import components
 
 SEED = 42
@@ -64,7 +64,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
 def fingerprints(docs: DataFrame, id_column: str, text_column: str, width: int = 3) -> DataFrame:
     """``id, fingerprint`` (signed bigint) of every document."""
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return rows.mapInArrow(partial(_fingerprints, width=width), "id bigint, fingerprint bigint")
+    return in_small_batches(rows).mapInArrow(partial(_fingerprints, width=width), "id bigint, fingerprint bigint")
 
 
 def gray_rank(bits: Column) -> Column:

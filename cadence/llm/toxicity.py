@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.common import stored
+from cadence.llm.common import in_small_batches, stored
 
 RARE = 300  # a feature must occur in one of so many texts, and in three at least
 MAX_TEXTS = 8_000
@@ -205,4 +205,4 @@ def scored(docs: DataFrame, text_column: str, model: ToxicityModel, score_column
                 known.clear()
             yield pd.Series([given.value.score(text, known) for text in texts], dtype="float64")
 
-    return docs.withColumn(score_column, score(F.col(text_column).cast("string")))
+    return in_small_batches(docs).withColumn(score_column, score(F.col(text_column).cast("string")))
